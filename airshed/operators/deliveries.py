@@ -16,6 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STATISTIC_KEY = ["SamplingPointLocalId", "Pollutant", "AggregationType", "ReportingYear"]
+# Columns of the current-delivery table: the statistic, its delivery time, and what the reports use.
+SNAPSHOT_COLUMNS = [
+    *STATISTIC_KEY,
+    "UpdateTime",
+    "CountryOrTerritory",
+    "SamplingPoint_Latitude",
+    "SamplingPoint_Longitude",
+    "Validity",
+    "Verification",
+    "DataCoverage",
+    "AQValue",
+]
 
 
 def exact_duplicate_rows(df: DataFrame) -> DataFrame:
@@ -28,15 +40,17 @@ def exact_duplicate_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_delivery_snapshot(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+def latest_delivery_snapshot(df: DataFrame, columns: list[str] | None = None, key: list[str] | None = None) -> DataFrame:
     """One current row per statistic: the rows with its greatest ``UpdateTime``.
 
-    A null time is older than any time; when every time is null, all rows
-    count as latest. Identical rows are kept once; different rows sharing the
-    latest time are each kept. Applying it to its own output changes nothing.
+    Rows are reduced to ``columns`` (by default :data:`SNAPSHOT_COLUMNS`)
+    first. A null time is older than any time; when every time is null, all
+    rows count as latest. Identical rows are kept once; different rows
+    sharing the latest time are each kept. Applying it to its own output
+    changes nothing.
     """
     k = key or STATISTIC_KEY
-    distinct_rows = df.dropDuplicates()
+    distinct_rows = df.select(*(columns or SNAPSHOT_COLUMNS)).dropDuplicates()
     latest = distinct_rows.groupBy(*k).agg(F.max("UpdateTime").alias("_latest"))
     cond = [distinct_rows[c] == latest[c] for c in k] + [distinct_rows["UpdateTime"].eqNullSafe(latest["_latest"])]
     return distinct_rows.join(latest, cond, "left_semi")

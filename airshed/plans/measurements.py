@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import cleaning as cl
 from airshed.operators import deliveries as dl
+from airshed.operators.deliveries import SNAPSHOT_COLUMNS
 from airshed.operators.containment import containment_join
 from airshed.operators.regions import point_cells as grid_counts
 from airshed.operators.reports import region_stats
@@ -68,14 +69,8 @@ def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.exact_duplicate_rows(common.statistics(spark, data_dir))
 
 
-SNAPSHOT_COLUMNS = [
-    "SamplingPointLocalId", "Pollutant", "AggregationType", "ReportingYear", "UpdateTime", "CountryOrTerritory",
-    "SamplingPoint_Latitude", "SamplingPoint_Longitude", "Validity", "Verification", "DataCoverage", "AQValue",
-]
-
-
 def latest_delivery_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dl.latest_delivery_snapshot(common.statistics(spark, data_dir)).select(*SNAPSHOT_COLUMNS)
+    return dl.latest_delivery_snapshot(common.statistics(spark, data_dir))
 
 
 def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from airshed.jobs.tables import LINE_KEY
 from airshed.operators import delivered
 from airshed.operators.cleaning import clean_measurements, for_year, rejected_measurements
 from airshed.operators.containment import RegionIndex, containment_join
-from airshed.operators.deliveries import STATISTIC_KEY, latest_delivery_snapshot
+from airshed.operators.deliveries import SNAPSHOT_COLUMNS, STATISTIC_KEY, latest_delivery_snapshot
 from airshed.sources.sinks import append_new, table_exists
 
 
@@ -83,7 +83,7 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch
     The merge keeps, per statistic, the rows with the greatest time, so it is
     order-independent and a replayed batch changes nothing.
     """
-    keyed = batch.withColumn("_bucket", F.pmod(F.xxhash64(*STATISTIC_KEY), F.lit(buckets)))
+    keyed = batch.select(*SNAPSHOT_COLUMNS).withColumn("_bucket", F.pmod(F.xxhash64(*STATISTIC_KEY), F.lit(buckets)))
     touched = [r["_bucket"] for r in keyed.select("_bucket").distinct().collect()]
     if not touched:
         return
@@ -92,7 +92,7 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch
         current = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
         combined = current.unionByName(keyed)
     staging = f"{target.rstrip('/')}.staging/epoch={epoch_id}"
-    latest_delivery_snapshot(combined).write.mode("overwrite").parquet(staging)
+    latest_delivery_snapshot(combined, columns=[*SNAPSHOT_COLUMNS, "_bucket"]).write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket").parquet(target)
