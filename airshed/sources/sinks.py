@@ -12,7 +12,13 @@ def write_report_csv(df: DataFrame, path: str) -> None:
 
     Writing into an existing folder fails and leaves it unchanged.
     """
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

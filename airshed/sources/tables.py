@@ -36,6 +36,8 @@ def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", False)
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
