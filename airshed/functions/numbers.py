@@ -24,7 +24,9 @@ def _col(c: str | Column) -> Column:
 def parse_decimal(c: str | Column) -> Column:
     """The text read as a finite double, or null when it is not a number."""
     text = _col(c)
-    value = F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double")
+    # The cast trims surrounding white space itself; the pattern rules out the
+    # other spellings it would accept (``1.5d``, hexadecimal, ``NaN``, ...).
+    value = text.try_cast("double")
     finite = F.abs(value) < F.lit(float("inf"))
     return F.when(text.rlike(DECIMAL_TEXT) & finite, value)
 

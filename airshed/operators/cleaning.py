@@ -107,13 +107,14 @@ def rejection_reason(pollutant: str | None = CARBON_MONOXIDE, min_coverage: floa
 
 
 def keep_condition(pollutant: str | None = CARBON_MONOXIDE, min_coverage: float = MIN_COVERAGE) -> Column:
+    """All cleaning rules; exact label comparisons come first so most rows skip the number checks."""
     return (
-        coverage_ok(min_coverage)
+        pollutant_ok(pollutant)
         & quality_ok()
-        & pollutant_ok(pollutant)
+        & year_ok()
+        & coverage_ok(min_coverage)
         & value_ok()
         & location_ok()
-        & year_ok()
     )
 
 

@@ -99,6 +99,21 @@ def build_region_index(
     return RegionIndex(cells, float(cell_width), float(cell_height), tuple(region_columns), estimated <= limit, estimated)
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer partitions than the session has cores.
+
+    The containment test is CPU-bound. A large input already arrives in many
+    splits and is left alone; a small one (a single unsplittable file) would
+    otherwise be tested by one task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def containment_join(
     points: DataFrame,
     regions: DataFrame | RegionIndex,
@@ -115,7 +130,7 @@ def containment_join(
     """
     index = regions if isinstance(regions, RegionIndex) else build_region_index(regions)
     cells = F.broadcast(index.cells) if index.broadcast else index.cells
-    keyed = points.withColumn("_px_cell", F.floor(F.col(x) / F.lit(index.cell_width))).withColumn(
+    keyed = spread_over_cores(points).withColumn("_px_cell", F.floor(F.col(x) / F.lit(index.cell_width))).withColumn(
         "_py_cell", F.floor(F.col(y) / F.lit(index.cell_height))
     )
     condition = (
