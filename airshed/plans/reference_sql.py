@@ -330,3 +330,5 @@ clean AS ({_clean_from('parsed')}),
 SELECT p.CountryOrTerritory, i.NUTS_ID, avg(p.AQValue) AS avg_pollution, min(p.AQValue) AS min_pollution,
        max(p.AQValue) AS max_pollution
 FROM inside i JOIN pts p USING (rid) WHERE p.ReportingYear = 2019 GROUP BY ALL"""
+MALFORMED_REPORT_LINES_SQL = f"""{_LINES}
+SELECT file_name, line_no, line, problem AS reason FROM judged WHERE problem IS NOT NULL"""

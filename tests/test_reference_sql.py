@@ -49,6 +49,7 @@ CASES = {
     "region_shape_summary": (regions.region_shape_summary, ref.REGION_SHAPE_SUMMARY_SQL),
     "scan_measurements_csv": (delivered.scan_measurements_csv, ref.SCAN_MEASUREMENTS_CSV_SQL),
     "report_file_validation": (delivered.report_file_validation, ref.REPORT_FILE_VALIDATION_SQL),
+    "malformed_report_lines": (delivered.malformed_report_lines, ref.MALFORMED_REPORT_LINES_SQL),
 }
 
 
