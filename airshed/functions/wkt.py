@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.numbers import DECIMAL_TEXT
 
-_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-# One vertex: two numbers separated by white space.
-VERTEX_TEXT = rf"^\s*{_NUM}\s+{_NUM}\s*$"
+# Characters a ring's coordinate list may contain.
+RING_CHARACTERS = r"^[0-9eE+\-.\s,]+$"
 # Bracket skeletons of the two supported types once all other characters are removed.
 POLYGON_SKELETON = r"^\((?:\(\))+\)$"
 MULTIPOLYGON_SKELETON = r"^\((?:\((?:\(\))+\))+\)$"
@@ -64,53 +63,75 @@ def _polygon_texts(wkt: Column) -> Column:
     )
 
 
-def _vertex_texts(wkt: Column) -> Column:
-    """array<array<array<string>>>: polygons -> rings -> vertex texts."""
-    return F.transform(
-        _polygon_texts(wkt),
-        lambda poly: F.transform(
-            F.split(poly, r"\)\s*,\s*\("),
-            lambda ring: F.split(F.trim(ring), r"\s*,\s*"),
-        ),
+def _ring_texts(wkt: Column) -> Column:
+    """array<array<string>>: polygons -> ring texts ``x y, x y, ...``."""
+    return F.transform(_polygon_texts(wkt), lambda poly: F.split(poly, r"\)\s*,\s*\("))
+
+
+def _ring_parts(ring: Column) -> Column:
+    """A ring text read as one flat number array, with what is needed to check it.
+
+    ``chars_ok``: only digits, signs, points, exponents, white space and commas;
+    ``vertices``: number of comma-separated pairs; ``nums``: every number in
+    order, null where a token is not a number. The array cast handles all
+    numbers at once, so no expression runs per vertex.
+    """
+    trimmed = F.regexp_replace(ring, r"^\s+|\s+$", "")
+    return F.struct(
+        ring.rlike(RING_CHARACTERS).alias("chars_ok"),
+        F.size(F.split(ring, ",")).alias("vertices"),
+        F.split(trimmed, r"\s*,\s*|\s+").try_cast("array<double>").alias("nums"),
     )
 
 
-def _to_numbers(vertex_texts: Column) -> Column:
-    return F.transform(
-        vertex_texts,
-        lambda poly: F.transform(
-            poly,
-            lambda ring: F.transform(
-                ring,
-                lambda v: F.transform(
-                    F.split(F.trim(v), r"\s+"), lambda n: n.try_cast("double")
-                ),
-            ),
-        ),
+def _ring_ok(parts: Column) -> Column:
+    nums = parts["nums"]
+    return (
+        parts["chars_ok"]
+        & (F.size(nums) == parts["vertices"] * 2)
+        & (F.size(F.array_compact(nums)) == F.size(nums))
+        & (F.array_max(nums) < F.lit(float("inf")))
+        & (F.array_min(nums) > F.lit(float("-inf")))
     )
 
 
+def _pairs(nums: Column) -> Column:
+    """[[x, y], ...] from a flat [x, y, x, y, ...] array."""
+    last = (F.size(nums) / 2).cast("int") - 1
+    return F.when(
+        last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(nums, i * 2 + 1, 2))
+    ).otherwise(F.array().cast("array<array<double>>"))
+
+
+def _parts_of(wkt: Column) -> Column:
+    return F.transform(_ring_texts(wkt), lambda poly: F.transform(poly, _ring_parts))
+
+
+def _geometry_from_parts(parts: Column) -> Column:
+    return F.transform(parts, lambda poly: F.transform(poly, lambda r: _pairs(r["nums"])))
+
+
 def parse_geometry(wkt: str | Column) -> Column:
     """Nested polygon arrays for well-formed POLYGON/MULTIPOLYGON text.
 
     The result is only meaningful where :func:`wkt_problem` is null; callers
     either fail on a problem (see ``operators.regions``) or report it.
     """
-    return _to_numbers(_vertex_texts(_col(wkt)))
+    return _geometry_from_parts(_parts_of(_col(wkt)))
 
 
-def _problem_from_parts(wkt: Column, kind: Column, skeleton: Column, vertex_texts: Column, geometry: Column) -> Column:
+def _problem_from_parts(wkt: Column, kind: Column, skeleton: Column, parts: Column, geometry: Column) -> Column:
     shape_ok = F.when(kind == "POLYGON", skeleton.rlike(POLYGON_SKELETON)).when(
         kind == "MULTIPOLYGON", skeleton.rlike(MULTIPOLYGON_SKELETON)
     )
-    numbers_ok = F.forall(F.flatten(F.flatten(vertex_texts)), lambda v: v.rlike(VERTEX_TEXT))
+    numbers_ok = F.forall(F.flatten(parts), _ring_ok)
     rings = F.flatten(geometry)
     unclosed = F.exists(rings, lambda r: F.get(r, 0) != F.get(r, F.size(r) - 1))
     short = F.exists(rings, lambda r: F.size(r) < 4)
     return (
         F.when(wkt.isNull() | ~wkt.rlike(GENERIC_WKT), F.lit("syntax"))
         .when(~kind.isin(*SUPPORTED_TYPES), F.lit("type"))
-        .when(~F.coalesce(shape_ok, F.lit(False)) | ~numbers_ok, F.lit("syntax"))
+        .when(~F.coalesce(shape_ok, F.lit(False)) | ~F.coalesce(numbers_ok, F.lit(False)), F.lit("syntax"))
         .when(unclosed, F.lit("unclosed"))
         .when(short, F.lit("short"))
     )
@@ -126,8 +147,8 @@ def wkt_problem(wkt: str | Column) -> Column:
     counting the closing one).
     """
     w = _col(wkt)
-    texts = _vertex_texts(w)
-    return _problem_from_parts(w, wkt_type(w), _skeleton(w), texts, _to_numbers(texts))
+    parts = _parts_of(w)
+    return _problem_from_parts(w, wkt_type(w), _skeleton(w), parts, _geometry_from_parts(parts))
 
 
 def parse_checked(df: DataFrame, wkt_col: str = "WKT") -> DataFrame:
@@ -138,14 +159,14 @@ def parse_checked(df: DataFrame, wkt_col: str = "WKT") -> DataFrame:
     """
     w = F.col(wkt_col)
     staged = df.withColumn("_wkt_kind", wkt_type(w)).withColumn("_wkt_skeleton", _skeleton(w)).withColumn(
-        "_wkt_texts", _vertex_texts(w)
+        "_wkt_parts", _parts_of(w)
     )
-    typed = staged.withColumn("geometry", _to_numbers(F.col("_wkt_texts")))
+    typed = staged.withColumn("geometry", _geometry_from_parts(F.col("_wkt_parts")))
     checked = typed.withColumn(
         "wkt_problem",
-        _problem_from_parts(w, F.col("_wkt_kind"), F.col("_wkt_skeleton"), F.col("_wkt_texts"), F.col("geometry")),
+        _problem_from_parts(w, F.col("_wkt_kind"), F.col("_wkt_skeleton"), F.col("_wkt_parts"), F.col("geometry")),
     )
-    return checked.drop("_wkt_kind", "_wkt_skeleton", "_wkt_texts")
+    return checked.drop("_wkt_kind", "_wkt_skeleton", "_wkt_parts")
 
 
 def parse_point(wkt: str | Column) -> Column:

@@ -52,7 +52,20 @@ class RegionIndex:
 
 def _index_cells(prepared: DataFrame, region_columns: tuple[str, ...], cell_width: float, cell_height: float) -> DataFrame:
     keyed = prepared.withColumn("_region_key", F.monotonically_increasing_id())
-    e = keyed.select("_region_key", *region_columns, "xmin", F.explode(geo.edges("geometry")).alias("edge"))
+    rings = keyed.select("_region_key", *region_columns, "xmin", F.explode(geo.all_rings("geometry")).alias("_ring"))
+    # One row per edge: vertex i to vertex i + 1 of each closed ring.
+    starts = rings.where(F.size("_ring") >= 2).select(
+        "_region_key", *region_columns, "xmin", "_ring",
+        F.explode(F.sequence(F.lit(0), F.size("_ring") - 2)).alias("_i"),
+    )
+    ring = F.col("_ring")
+    edge = F.struct(
+        ring[F.col("_i")][0].alias("x1"),
+        ring[F.col("_i")][1].alias("y1"),
+        ring[F.col("_i") + 1][0].alias("x2"),
+        ring[F.col("_i") + 1][1].alias("y2"),
+    )
+    e = starts.select("_region_key", *region_columns, "xmin", edge.alias("edge"))
     lo_y = F.least(F.col("edge.y1"), F.col("edge.y2"))
     hi_y = F.greatest(F.col("edge.y1"), F.col("edge.y2"))
     hi_x = F.greatest(F.col("edge.x1"), F.col("edge.x2"))
@@ -84,7 +97,8 @@ def build_region_index(
     if cell_width <= 0 or cell_height <= 0:
         raise ValueError("cell sizes must be positive")
     extra = tuple(c for c in region_columns if c != "NUTS_ID")
-    shapes = regions if prepared else prepare_regions(regions, keep=extra)
+    # Boundaries are few but costly to parse: spread them over the cores first.
+    shapes = spread_over_cores(regions) if prepared else prepare_regions(spread_over_cores(regions), keep=extra)
     spark = regions.sparkSession
     checkpoint_root(spark)
     # Materialised once in the shared checkpoint folder: measured, then reused by every join.
