@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import reports as rep
-from airshed.operators.cleaning import CARBON_MONOXIDE, for_year, for_years
+from airshed.operators.cleaning import CARBON_MONOXIDE, for_year, for_years, location_ok, with_point
 from airshed.operators.containment import containment_join
 from airshed.plans import common
 
@@ -152,8 +152,6 @@ def multi_region_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampling_point_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup from each distinct sampling-point location to the regions containing it."""
-    from airshed.operators.cleaning import location_ok, with_point
-
     points = (
         with_point(common.statistics(spark, data_dir).where(location_ok()))
         .select("SamplingPointLocalId", "x", "y")
