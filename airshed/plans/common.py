@@ -30,8 +30,33 @@ def clean(spark: SparkSession, data_dir: str, pollutant: str | None = CARBON_MON
     return clean_measurements(statistics(spark, data_dir), pollutant, min_coverage, extra_columns)
 
 
+_INDEXES: dict[tuple, RegionIndex] = {}
+
+
+def _file_identity(spark: SparkSession, df: DataFrame) -> tuple:
+    """Paths, sizes and modification times of the files behind a DataFrame."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm = spark.sparkContext._jvm
+    out = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(out)
+
+
 def region_index(spark: SparkSession, data_dir: str, region_columns: tuple[str, ...] = ("NUTS_ID",)) -> RegionIndex:
-    return build_region_index(regions(spark, data_dir), region_columns=region_columns)
+    """The region index of the folder's boundaries, built once per session and boundary files.
+
+    Boundaries change rarely while many reports run over them, so a built
+    (checkpointed) index is reused by later queries of the same application
+    as long as the boundary files keep their size and modification time.
+    """
+    table = regions(spark, data_dir)
+    key = (spark.sparkContext.applicationId, _file_identity(spark, table), tuple(region_columns))
+    if key not in _INDEXES:
+        _INDEXES[key] = build_region_index(table, region_columns=region_columns)
+    return _INDEXES[key]
 
 
 def joined(spark: SparkSession, data_dir: str, pollutant: str | None = CARBON_MONOXIDE,

@@ -24,9 +24,14 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "airshed") -> SparkSession:
-    """A local session with the settings the library is tuned for."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "airshed",
+                  memory: str = "8g") -> SparkSession:
+    """A local session with the settings the library is tuned for.
+
+    In local mode every task runs inside the driver, so its heap is the only
+    memory setting that matters.
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
