@@ -29,8 +29,8 @@ from airshed.functions import geometry as geo
 from airshed.operators.regions import cell_range, prepare_regions
 from airshed.session import checkpoint_root
 
-DEFAULT_CELL_WIDTH = 1.0
-DEFAULT_CELL_HEIGHT = 0.25
+DEFAULT_CELL_WIDTH = 0.5
+DEFAULT_CELL_HEIGHT = 0.1
 # Upper bound on the estimated in-memory size of a region index sent to every executor.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 _BYTES_PER_EDGE = 40
