@@ -332,3 +332,14 @@ SELECT p.CountryOrTerritory, i.NUTS_ID, avg(p.AQValue) AS avg_pollution, min(p.A
 FROM inside i JOIN pts p USING (rid) WHERE p.ReportingYear = 2019 GROUP BY ALL"""
 MALFORMED_REPORT_LINES_SQL = f"""{_LINES}
 SELECT file_name, line_no, line, problem AS reason FROM judged WHERE problem IS NOT NULL"""
+STATION_TYPE_REGION_STATS_SQL = f"""WITH clean AS (
+  SELECT {_X} AS x, {_Y} AS y, CountryOrTerritory, {_year('ReportingYear')} AS ReportingYear, {_V} AS AQValue,
+         AirQualityStationType
+  FROM aq_statistics
+  WHERE {_COV} >= 90 AND Validity = 'Valid' AND Verification = 'Verified' AND Pollutant = 'Carbon monoxide (air)'
+    AND {_V} > 0 AND {_X} IS NOT NULL AND {_Y} IS NOT NULL AND {_year('ReportingYear')} IS NOT NULL
+),
+{_contained('clean')}
+SELECT p.AirQualityStationType, p.CountryOrTerritory, i.NUTS_ID, avg(p.AQValue) AS avg_pollution,
+       min(p.AQValue) AS min_pollution, max(p.AQValue) AS max_pollution
+FROM inside i JOIN pts p USING (rid) WHERE p.ReportingYear = 2019 GROUP BY ALL"""

@@ -182,3 +182,13 @@ def approx_region_sampling_points(spark: SparkSession, data_dir: str, lg_config_
     return joined.groupBy("ReportingYear", "NUTS_ID").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("SamplingPointLocalId", lg_config_k)).alias("sampling_points")
     )
+
+
+def station_type_region_stats(spark: SparkSession, data_dir: str, year: int | str = 2019) -> DataFrame:
+    """Region statistics of one year split by station type (background, traffic, industrial).
+
+    Traffic stations read higher than background ones, so a region's figure
+    depends on its mix of stations; this report shows the mix's effect.
+    """
+    joined = _joined_year(spark, data_dir, year, extra_columns=["AirQualityStationType"])
+    return rep.region_stats_by(joined, "AirQualityStationType", "CountryOrTerritory", "NUTS_ID")

@@ -39,6 +39,7 @@ CASES = {
     "yearly_change_all_years": (reports.yearly_change_all_years, ref.YEARLY_CHANGE_ALL_YEARS_SQL),
     "regions_without_data": (reports.regions_without_data, ref.REGIONS_WITHOUT_DATA_SQL),
     "region_station_counts": (reports.region_station_counts, ref.REGION_STATION_COUNTS_SQL),
+    "station_type_region_stats": (reports.station_type_region_stats, ref.STATION_TYPE_REGION_STATS_SQL),
     "cross_border_measurements": (reports.cross_border_measurements, ref.CROSS_BORDER_MEASUREMENTS_SQL),
     "unmatched_measurements": (reports.unmatched_measurements, ref.UNMATCHED_MEASUREMENTS_SQL),
     "multi_region_measurements": (reports.multi_region_measurements, ref.MULTI_REGION_MEASUREMENTS_SQL),
