@@ -11,7 +11,8 @@ followed by an exact even-odd test (a partition-based spatial join):
 * Each point gets exactly one cell, so a (point, region) pair appears at most
   once and no de-duplication is needed.
 * The region side, the *region index*, depends only on the boundaries, never
-  on the number of readings. Its size is measured before it is broadcast;
+  on the number of readings. It is written once as a table in the shared
+  checkpoint folder, and its size is measured before it is broadcast;
   above the limit the join falls back to a shuffle join on the cell keys,
   where adaptive execution splits crowded cells.
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import geometry as geo
 from airshed.operators.regions import cell_range, prepare_regions
-from airshed.session import checkpoint_root
+from airshed.session import scratch_path
 
 DEFAULT_CELL_WIDTH = 0.5
 DEFAULT_CELL_HEIGHT = 0.1
@@ -100,9 +101,10 @@ def build_region_index(
     # Boundaries are few but costly to parse: spread them over the cores first.
     shapes = spread_over_cores(regions) if prepared else prepare_regions(spread_over_cores(regions), keep=extra)
     spark = regions.sparkSession
-    checkpoint_root(spark)
-    # Materialised once in the shared checkpoint folder: measured, then reused by every join.
-    cells = _index_cells(shapes, tuple(region_columns), cell_width, cell_height).checkpoint(eager=True)
+    # Written once as a table in the shared checkpoint folder: measured, then read by every join.
+    path = scratch_path(spark, "region-index")
+    _index_cells(shapes, tuple(region_columns), cell_width, cell_height).write.parquet(path)
+    cells = spark.read.parquet(path)
     limit = max_broadcast_bytes
     if limit is None:
         limit = int(spark.conf.get(MAX_BROADCAST_CONF, str(DEFAULT_MAX_BROADCAST_BYTES)))
