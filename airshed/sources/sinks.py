@@ -57,12 +57,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str]) -> None:
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str],
+               stored_filter=None) -> None:
     """Append the rows whose key is not yet stored at ``path`` (one atomic job commit).
 
     Rerunning with the same rows, or after a stop, adds nothing twice.
+    ``stored_filter`` restricts the stored keys compared against (for example
+    to the partitions the new rows can fall in), so the check reads only those.
     """
     fresh = rows
     if table_exists(spark, path):
-        fresh = rows.join(spark.read.parquet(path).select(*key), key, "left_anti")
+        stored = spark.read.parquet(path)
+        if stored_filter is not None:
+            stored = stored.where(stored_filter)
+        fresh = rows.join(stored.select(*key), key, "left_anti")
     fresh.write.mode("append").partitionBy(*partition_by).parquet(path)

@@ -112,24 +112,42 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop("_bucket")
 
 
+FILE_BUCKETS = 64
+
+
+def _file_bucket(buckets: int = FILE_BUCKETS):
+    return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
+
+
 def ingest_arrived_lines(spark: SparkSession, batch: DataFrame, epoch_id: int, staging: str, table: str,
-                         quarantine: str) -> None:
+                         quarantine: str, buckets: int = FILE_BUCKETS) -> None:
     """Stage a batch of delivered lines, then ingest every file the batch touched.
 
     Lines may arrive before their file's header; they wait in the staging
-    table and are parsed once the header has arrived. Stored lines are
-    skipped, so a replayed batch adds nothing.
+    table and are parsed once the header has arrived. Staging and target are
+    split into buckets by a hash of the file name, and a batch reads only the
+    buckets of the files it touched, so the work per batch does not grow with
+    everything ingested before. Stored lines are skipped, so a replayed batch
+    adds nothing.
     """
-    batch.select("file_name", "line_no", "line").write.mode("overwrite").parquet(f"{staging}/epoch={epoch_id}")
-    files = batch.select("file_name").distinct()
+    arrived = batch.select("file_name", "line_no", "line").withColumn("_file_bucket", _file_bucket(buckets))
+    arrived.write.mode("overwrite").partitionBy("_file_bucket").parquet(f"{staging}/epoch={epoch_id}")
+    touched = [r["_file_bucket"] for r in arrived.select("_file_bucket").distinct().collect()]
+    if not touched:
+        return
+    in_touched = F.col("_file_bucket").isin(touched)
+    files = arrived.select("file_name").distinct()
     staged = (
-        spark.read.parquet(staging).select("file_name", "line_no", "line")
+        spark.read.parquet(staging).where(in_touched).select("file_name", "line_no", "line")
         .join(files, "file_name", "left_semi").dropDuplicates(LINE_KEY)
     )
     with_header = staged.join(staged.where(F.col("line_no") == 1).select("file_name"), "file_name", "left_semi")
-    typed = delivered.typed_deliveries(delivered.parse_report_lines(with_header))
-    append_new(spark, typed, table, LINE_KEY, ["ReportingYear"])
-    append_new(spark, delivered.malformed_lines(with_header), quarantine, LINE_KEY, [])
+    typed = delivered.typed_deliveries(delivered.parse_report_lines(with_header)).withColumn(
+        "_file_bucket", _file_bucket(buckets)
+    )
+    append_new(spark, typed, table, LINE_KEY, ["ReportingYear", "_file_bucket"], stored_filter=in_touched)
+    rejected = delivered.malformed_lines(with_header).withColumn("_file_bucket", _file_bucket(buckets))
+    append_new(spark, rejected, quarantine, LINE_KEY, ["_file_bucket"], stored_filter=in_touched)
 
 
 def start_ingest_stream(lines: DataFrame, staging: str, table: str, quarantine: str, checkpoint: str,
