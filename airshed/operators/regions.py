@@ -113,3 +113,23 @@ def validate_region_boundaries(regions: DataFrame) -> DataFrame:
     )
     problem = F.coalesce(F.col("shape_problem"), F.when(F.col("copies") > 1, F.lit("duplicate_id")))
     return checked.select("NUTS_ID", problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
+def shape_differences(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Regions whose shapes differ between two parsed sources (``NUTS_ID, geometry`` each).
+
+    Shapes are equal when they have the same parts with the same rings over the
+    same vertex sets, whatever the ring direction, start vertex or part order.
+    Status: ``only_wkt`` (only in ``first``), ``only_geojson`` (only in
+    ``second``) or ``shape_differs``; equal regions give no row.
+    """
+    a = first.select("NUTS_ID", geo.canonical_shape("geometry").alias("_a"))
+    b = second.select("NUTS_ID", geo.canonical_shape("geometry").alias("_b"))
+    status = (
+        F.when(F.col("_b").isNull(), F.lit("only_wkt"))
+        .when(F.col("_a").isNull(), F.lit("only_geojson"))
+        .when(F.col("_a") != F.col("_b"), F.lit("shape_differs"))
+    )
+    return a.join(b, "NUTS_ID", "full_outer").select("NUTS_ID", status.alias("status")).where(
+        F.col("status").isNotNull()
+    )

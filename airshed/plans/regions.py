@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airshed.functions.geometry import canonical_shape
 from airshed.operators import regions as rg
 from airshed.plans import common
 from airshed.sources.geojson import features_to_regions
@@ -45,12 +43,6 @@ def scan_regions_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_sources_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions whose WKT and GeoJSON shapes differ, or that only one source has."""
-    wkt = rg.parse_regions(common.regions(spark, data_dir)).select("NUTS_ID", canonical_shape("geometry").alias("a"))
-    geo = scan_regions_geojson(spark, data_dir).select("NUTS_ID", canonical_shape("geometry").alias("b"))
-    both = wkt.join(geo, "NUTS_ID", "full_outer")
-    status = (
-        F.when(F.col("b").isNull(), F.lit("only_wkt"))
-        .when(F.col("a").isNull(), F.lit("only_geojson"))
-        .when(F.col("a") != F.col("b"), F.lit("shape_differs"))
+    return rg.shape_differences(
+        rg.parse_regions(common.regions(spark, data_dir)), scan_regions_geojson(spark, data_dir)
     )
-    return both.select("NUTS_ID", status.alias("status")).where(F.col("status").isNotNull())
