@@ -64,48 +64,36 @@ def bounds(geometry: str | Column) -> list[Column]:
     ]
 
 
-def _orientation(e: Column, x: Column, y: Column) -> Column:
-    """Twice the signed area of (edge start, edge end, point); zero when collinear."""
-    return (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
-
-
-def on_edge(e: Column, x: Column, y: Column) -> Column:
-    """True when the point lies on the closed segment."""
-    return (
-        (_orientation(e, x, y) == 0)
-        & (x >= F.least(e["x1"], e["x2"]))
-        & (x <= F.greatest(e["x1"], e["x2"]))
-        & (y >= F.least(e["y1"], e["y2"]))
-        & (y <= F.greatest(e["y1"], e["y2"]))
-    )
-
-
-def ray_crosses(e: Column, x: Column, y: Column) -> Column:
-    """True when a ray from the point towards +x crosses the edge (half-open in y)."""
-    straddles = (e["y1"] > y) != (e["y2"] > y)
-    return straddles & ((_orientation(e, x, y) > 0) == (e["y2"] > e["y1"]))
-
+def strictly_inside(edges: str, x: str, y: str) -> Column:
+    """True when the point ``(x, y)`` lies strictly inside the area bounded by ``edges``.
 
-def crossing_state(edge_list: Column, x: Column, y: Column) -> Column:
-    """Crossing count of the point's ray over the edges, or -1 if it is on an edge."""
-    return F.aggregate(
-        edge_list,
-        F.lit(0),
-        lambda acc, e: F.when(acc < 0, acc)
-        .when(on_edge(e, x, y), F.lit(-1))
-        .otherwise(acc + ray_crosses(e, x, y).cast("int")),
-    )
+    Arguments are column names. ``edges`` must hold every edge that the
+    point's rightward ray could meet or that could pass through the point;
+    edges that can do neither are harmless.
+    """
+    return F.expr(strictly_inside_sql(f"`{edges}`", f"`{x}`", f"`{y}`"))
 
 
-def strictly_inside(edge_list: Column, x: str | Column, y: str | Column) -> Column:
-    """True when the point lies strictly inside the area bounded by the edges.
+def strictly_inside_sql(edges_sql: str, x_sql: str, y_sql: str) -> str:
+    """SQL text of the strict even-odd test for columns given by SQL expressions.
 
-    ``edge_list`` must hold every edge that the point's rightward ray could
-    meet or that could pass through the point; edges that cannot do either
-    are harmless.
+    ``o`` is twice the signed area of (edge start, edge end, point): zero when
+    the three are collinear. A point on a segment makes the running state -1
+    for good; otherwise each edge whose y-range straddles the point (half-open)
+    and which lies to its right adds one crossing. Written as one SQL
+    expression, it is parsed in a single step when a query is planned.
     """
-    state = crossing_state(edge_list, _col(x), _col(y))
-    return (state >= 0) & (state % 2 == 1)
+    o = f"((e.x2 - e.x1) * ({y_sql} - e.y1) - (e.y2 - e.y1) * ({x_sql} - e.x1))"
+    on_edge = (
+        f"({o} = 0 AND {x_sql} >= least(e.x1, e.x2) AND {x_sql} <= greatest(e.x1, e.x2) "
+        f"AND {y_sql} >= least(e.y1, e.y2) AND {y_sql} <= greatest(e.y1, e.y2))"
+    )
+    crosses = f"((e.y1 > {y_sql}) <> (e.y2 > {y_sql}) AND (({o} > 0) = (e.y2 > e.y1)))"
+    state = (
+        f"aggregate({edges_sql}, 0, (acc, e) -> CASE WHEN acc < 0 THEN acc WHEN {on_edge} THEN -1 "
+        f"ELSE acc + CAST({crosses} AS INT) END)"
+    )
+    return f"(({state}) % 2 = 1)"
 
 
 def canonical_shape(geometry: str | Column) -> Column:

@@ -21,14 +21,30 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def decimal_sql(column_sql: str) -> str:
+    """SQL text of :func:`parse_decimal` for a column given by name or expression."""
+    value = f"try_cast({column_sql} AS DOUBLE)"
+    return (
+        f"CASE WHEN {column_sql} RLIKE {_sql_literal(DECIMAL_TEXT)} "
+        f"AND abs({value}) < double('infinity') THEN {value} END"
+    )
+
+
 def parse_decimal(c: str | Column) -> Column:
-    """The text read as a finite double, or null when it is not a number."""
-    text = _col(c)
-    # The cast trims surrounding white space itself; the pattern rules out the
-    # other spellings it would accept (``1.5d``, hexadecimal, ``NaN``, ...).
-    value = text.try_cast("double")
+    """The text read as a finite double, or null when it is not a number.
+
+    The cast trims surrounding white space itself; the pattern rules out the
+    other spellings it would accept (``1.5d``, hexadecimal, ``NaN``, ...).
+    """
+    if isinstance(c, str):
+        return F.expr(decimal_sql(f"`{c}`"))
+    value = c.try_cast("double")
     finite = F.abs(value) < F.lit(float("inf"))
-    return F.when(text.rlike(DECIMAL_TEXT) & finite, value)
+    return F.when(c.rlike(DECIMAL_TEXT) & finite, value)
 
 
 def is_decimal(c: str | Column) -> Column:

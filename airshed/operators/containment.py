@@ -152,7 +152,7 @@ def containment_join(
     condition = (
         (F.col("_px_cell") == F.col("_cell_x"))
         & (F.col("_py_cell") == F.col("_cell_y"))
-        & geo.strictly_inside(F.col("_edges"), F.col(x), F.col(y))
+        & geo.strictly_inside("_edges", x, y)
     )
     joined = keyed.join(cells, condition, how)
     if how in ("left_anti", "left_semi"):
