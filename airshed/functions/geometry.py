@@ -14,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EDGE_TYPE = "struct<x1:double,y1:double,x2:double,y2:double>"
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -31,26 +28,6 @@ def all_vertices(geometry: str | Column) -> Column:
     return F.flatten(all_rings(geometry))
 
 
-def ring_edges(ring: Column) -> Column:
-    """array<edge>: consecutive vertex pairs of one closed ring."""
-    n = F.greatest(F.size(ring) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(ring, 1, n),
-        F.slice(ring, 2, n),
-        lambda a, b: F.struct(
-            F.get(a, 0).alias("x1"),
-            F.get(a, 1).alias("y1"),
-            F.get(b, 0).alias("x2"),
-            F.get(b, 1).alias("y2"),
-        ),
-    )
-
-
-def edges(geometry: str | Column) -> Column:
-    """array<edge>: all edges of all rings of a boundary."""
-    return F.flatten(F.transform(all_rings(geometry), ring_edges))
-
-
 def bounds(geometry: str | Column) -> list[Column]:
     """[xmin, ymin, xmax, ymax] over every vertex."""
     verts = all_vertices(geometry)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airshed.functions.sqltext import literal, name
+
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 FOUR_DIGIT_YEAR = r"^[0-9]{4}$"
@@ -21,15 +23,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _sql_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def decimal_sql(column_sql: str) -> str:
     """SQL text of :func:`parse_decimal` for a column given by name or expression."""
     value = f"try_cast({column_sql} AS DOUBLE)"
     return (
-        f"CASE WHEN {column_sql} RLIKE {_sql_literal(DECIMAL_TEXT)} "
+        f"CASE WHEN {column_sql} RLIKE {literal(DECIMAL_TEXT)} "
         f"AND abs({value}) < double('infinity') THEN {value} END"
     )
 
@@ -41,7 +39,7 @@ def parse_decimal(c: str | Column) -> Column:
     other spellings it would accept (``1.5d``, hexadecimal, ``NaN``, ...).
     """
     if isinstance(c, str):
-        return F.expr(decimal_sql(f"`{c}`"))
+        return F.expr(decimal_sql(name(c)))
     value = c.try_cast("double")
     finite = F.abs(value) < F.lit(float("inf"))
     return F.when(c.rlike(DECIMAL_TEXT) & finite, value)

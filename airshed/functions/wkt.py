@@ -6,11 +6,12 @@ vertices in text order with the closing vertex kept. ``POLYGON`` gives one
 polygon and ``MULTIPOLYGON`` keeps its parts in order. Spacing around brackets
 and commas is free and the type word is case-insensitive.
 
-Parsing is split into a structural check of the bracket skeleton, a split into
-polygons, rings and vertices, and a check that every vertex is a pair of
-numbers. Each step is a plain regular expression over a short piece of text,
-so even boundaries of tens of kilobytes never need backtracking across the
-whole string.
+Parsing checks the bracket skeleton, splits the text into polygons and rings,
+and reads each ring as one flat array of numbers with a single array cast.
+Every step is a plain regular expression over a piece of text or a cast, so
+boundaries of tens of kilobytes need no backtracking across the whole string
+and no expression runs per number. The expressions are written as SQL text
+(see :mod:`airshed.functions.sqltext`).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.numbers import DECIMAL_TEXT
+from airshed.functions.sqltext import literal, name
 
 # Characters a ring's coordinate list may contain.
 RING_CHARACTERS = r"^[0-9eE+\-.\s,]+$"
@@ -27,117 +29,100 @@ POLYGON_SKELETON = r"^\((?:\(\))+\)$"
 MULTIPOLYGON_SKELETON = r"^\((?:\((?:\(\))+\))+\)$"
 # Any geometry text: a type word followed by a bracketed body.
 GENERIC_WKT = r"(?s)^\s*[A-Za-z]+\s*\(.*\)\s*$"
+TYPE_WORD = r"^\s*([A-Za-z]+)"
+BODY = r"(?s)^\s*[A-Za-z]+\s*(\(.*\))\s*$"
+# Inside of a MULTIPOLYGON body and of a POLYGON body, without their enclosing brackets.
+MULTI_CORE = r"(?s)^\(\s*\(\s*\((.*)\)\s*\)\s*\)$"
+SINGLE_CORE = r"(?s)^\(\s*\((.*)\)\s*\)$"
+POLYGON_SEPARATOR = r"\)\s*\)\s*,\s*\(\s*\("
+RING_SEPARATOR = r"\)\s*,\s*\("
+TRIM = r"^\s+|\s+$"
+NUMBER_SEPARATOR = r"\s*,\s*|\s+"
 
 SUPPORTED_TYPES = ("POLYGON", "MULTIPOLYGON")
 
 GEOMETRY_TYPE = "array<array<array<array<double>>>>"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _type_sql(w: str) -> str:
+    return f"upper(regexp_extract({w}, {literal(TYPE_WORD)}, 1))"
 
 
-def wkt_type(wkt: str | Column) -> Column:
-    """Upper-case geometry type word, or empty text when there is none."""
-    return F.upper(F.regexp_extract(_col(wkt), r"^\s*([A-Za-z]+)", 1))
+def _body_sql(w: str) -> str:
+    return f"regexp_extract({w}, {literal(BODY)}, 1)"
 
 
-def _body(wkt: Column) -> Column:
-    """Text between the first opening and the last closing bracket, brackets kept."""
-    return F.regexp_extract(wkt, r"(?s)^\s*[A-Za-z]+\s*(\(.*\))\s*$", 1)
+def _skeleton_sql(w: str) -> str:
+    return f"regexp_replace({_body_sql(w)}, '[^()]', '')"
 
 
-def _skeleton(wkt: Column) -> Column:
-    return F.regexp_replace(_body(wkt), r"[^()]", "")
+def _parts_sql(w: str) -> str:
+    """array<array<struct<chars_ok, vertices, nums>>>: each ring read as one flat number array.
 
-
-def _polygon_texts(wkt: Column) -> Column:
-    """array<string>: one text per polygon, holding its rings as ``x y, ...), (x y, ...``."""
-    body = _body(wkt)
-    is_multi = wkt_type(wkt) == F.lit("MULTIPOLYGON")
-    # Strip the brackets that enclose the whole polygon list (multi) or ring list (single).
-    multi_core = F.regexp_extract(body, r"(?s)^\(\s*\(\s*\((.*)\)\s*\)\s*\)$", 1)
-    single_core = F.regexp_extract(body, r"(?s)^\(\s*\((.*)\)\s*\)$", 1)
-    return F.when(is_multi, F.split(multi_core, r"\)\s*\)\s*,\s*\(\s*\(")).otherwise(
-        F.array(single_core)
+    ``chars_ok``: only digits, signs, points, exponents, white space and
+    commas; ``vertices``: number of comma-separated pairs; ``nums``: every
+    number in order, null where a token is not a number.
+    """
+    body = _body_sql(w)
+    polygons = (
+        f"CASE WHEN {_type_sql(w)} = 'MULTIPOLYGON' "
+        f"THEN split(regexp_extract({body}, {literal(MULTI_CORE)}, 1), {literal(POLYGON_SEPARATOR)}) "
+        f"ELSE array(regexp_extract({body}, {literal(SINGLE_CORE)}, 1)) END"
     )
+    tokens = f"split(regexp_replace(r, {literal(TRIM)}, ''), {literal(NUMBER_SEPARATOR)})"
+    ring = (
+        f"named_struct('chars_ok', r RLIKE {literal(RING_CHARACTERS)}, "
+        f"'vertices', size(split(r, ',')), 'nums', try_cast({tokens} AS ARRAY<DOUBLE>))"
+    )
+    return f"transform({polygons}, p -> transform(split(p, {literal(RING_SEPARATOR)}), r -> {ring}))"
 
 
-def _ring_texts(wkt: Column) -> Column:
-    """array<array<string>>: polygons -> ring texts ``x y, x y, ...``."""
-    return F.transform(_polygon_texts(wkt), lambda poly: F.split(poly, r"\)\s*,\s*\("))
-
-
-def _ring_parts(ring: Column) -> Column:
-    """A ring text read as one flat number array, with what is needed to check it.
-
-    ``chars_ok``: only digits, signs, points, exponents, white space and commas;
-    ``vertices``: number of comma-separated pairs; ``nums``: every number in
-    order, null where a token is not a number. The array cast handles all
-    numbers at once, so no expression runs per vertex.
-    """
-    trimmed = F.regexp_replace(ring, r"^\s+|\s+$", "")
-    return F.struct(
-        ring.rlike(RING_CHARACTERS).alias("chars_ok"),
-        F.size(F.split(ring, ",")).alias("vertices"),
-        F.split(trimmed, r"\s*,\s*|\s+").try_cast("array<double>").alias("nums"),
+def _geometry_sql(parts: str) -> str:
+    pairs = (
+        "CASE WHEN size(r.nums) >= 2 THEN transform(sequence(0, CAST(size(r.nums) / 2 AS INT) - 1), "
+        "i -> slice(r.nums, i * 2 + 1, 2)) ELSE CAST(array() AS ARRAY<ARRAY<DOUBLE>>) END"
     )
+    return f"transform({parts}, p -> transform(p, r -> {pairs}))"
 
 
-def _ring_ok(parts: Column) -> Column:
-    nums = parts["nums"]
+def _problem_sql(w: str, kind: str, skeleton: str, parts: str, geometry: str) -> str:
+    shape_ok = (
+        f"CASE WHEN {kind} = 'POLYGON' THEN {skeleton} RLIKE {literal(POLYGON_SKELETON)} "
+        f"WHEN {kind} = 'MULTIPOLYGON' THEN {skeleton} RLIKE {literal(MULTIPOLYGON_SKELETON)} END"
+    )
+    ring_ok = (
+        "r.chars_ok AND size(r.nums) = r.vertices * 2 AND size(array_compact(r.nums)) = size(r.nums) "
+        "AND array_max(r.nums) < double('infinity') AND array_min(r.nums) > double('-infinity')"
+    )
+    numbers_ok = f"forall(flatten({parts}), r -> {ring_ok})"
+    rings = f"flatten({geometry})"
+    unclosed = f"exists({rings}, r -> NOT (get(r, 0) <=> get(r, size(r) - 1)))"
+    short = f"exists({rings}, r -> size(r) < 4)"
+    types = ", ".join(literal(t) for t in SUPPORTED_TYPES)
     return (
-        parts["chars_ok"]
-        & (F.size(nums) == parts["vertices"] * 2)
-        & (F.size(F.array_compact(nums)) == F.size(nums))
-        & (F.array_max(nums) < F.lit(float("inf")))
-        & (F.array_min(nums) > F.lit(float("-inf")))
+        f"CASE WHEN {w} IS NULL OR NOT {w} RLIKE {literal(GENERIC_WKT)} THEN 'syntax' "
+        f"WHEN NOT {kind} IN ({types}) THEN 'type' "
+        f"WHEN NOT coalesce({shape_ok}, false) OR NOT coalesce({numbers_ok}, false) THEN 'syntax' "
+        f"WHEN {unclosed} THEN 'unclosed' "
+        f"WHEN {short} THEN 'short' END"
     )
 
 
-def _pairs(nums: Column) -> Column:
-    """[[x, y], ...] from a flat [x, y, x, y, ...] array."""
-    last = (F.size(nums) / 2).cast("int") - 1
-    return F.when(
-        last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(nums, i * 2 + 1, 2))
-    ).otherwise(F.array().cast("array<array<double>>"))
+def wkt_type(wkt: str) -> Column:
+    """Upper-case geometry type word of a WKT column, or empty text when there is none."""
+    return F.expr(_type_sql(name(wkt)))
 
 
-def _parts_of(wkt: Column) -> Column:
-    return F.transform(_ring_texts(wkt), lambda poly: F.transform(poly, _ring_parts))
-
-
-def _geometry_from_parts(parts: Column) -> Column:
-    return F.transform(parts, lambda poly: F.transform(poly, lambda r: _pairs(r["nums"])))
-
-
-def parse_geometry(wkt: str | Column) -> Column:
-    """Nested polygon arrays for well-formed POLYGON/MULTIPOLYGON text.
+def parse_geometry(wkt: str) -> Column:
+    """Nested polygon arrays of a WKT column holding POLYGON/MULTIPOLYGON text.
 
     The result is only meaningful where :func:`wkt_problem` is null; callers
     either fail on a problem (see ``operators.regions``) or report it.
     """
-    return _geometry_from_parts(_parts_of(_col(wkt)))
-
-
-def _problem_from_parts(wkt: Column, kind: Column, skeleton: Column, parts: Column, geometry: Column) -> Column:
-    shape_ok = F.when(kind == "POLYGON", skeleton.rlike(POLYGON_SKELETON)).when(
-        kind == "MULTIPOLYGON", skeleton.rlike(MULTIPOLYGON_SKELETON)
-    )
-    numbers_ok = F.forall(F.flatten(parts), _ring_ok)
-    rings = F.flatten(geometry)
-    unclosed = F.exists(rings, lambda r: F.get(r, 0) != F.get(r, F.size(r) - 1))
-    short = F.exists(rings, lambda r: F.size(r) < 4)
-    return (
-        F.when(wkt.isNull() | ~wkt.rlike(GENERIC_WKT), F.lit("syntax"))
-        .when(~kind.isin(*SUPPORTED_TYPES), F.lit("type"))
-        .when(~F.coalesce(shape_ok, F.lit(False)) | ~F.coalesce(numbers_ok, F.lit(False)), F.lit("syntax"))
-        .when(unclosed, F.lit("unclosed"))
-        .when(short, F.lit("short"))
-    )
+    return F.expr(_geometry_sql(_parts_sql(name(wkt))))
 
 
-def wkt_problem(wkt: str | Column) -> Column:
+def wkt_problem(wkt: str) -> Column:
     """First reason the text cannot serve as a region boundary, or null.
 
     Reasons, checked in this order: ``syntax`` (not well-formed geometry text
@@ -146,9 +131,9 @@ def wkt_problem(wkt: str | Column) -> Column:
     from its first) and ``short`` (a ring of fewer than four vertices,
     counting the closing one).
     """
-    w = _col(wkt)
-    parts = _parts_of(w)
-    return _problem_from_parts(w, wkt_type(w), _skeleton(w), parts, _geometry_from_parts(parts))
+    w = name(wkt)
+    parts = _parts_sql(w)
+    return F.expr(_problem_sql(w, _type_sql(w), _skeleton_sql(w), parts, _geometry_sql(parts)))
 
 
 def parse_checked(df: DataFrame, wkt_col: str = "WKT") -> DataFrame:
@@ -157,21 +142,23 @@ def parse_checked(df: DataFrame, wkt_col: str = "WKT") -> DataFrame:
     The text is split in one projection and typed in the next, so the costly
     splitting is not repeated for each check.
     """
-    w = F.col(wkt_col)
-    staged = df.withColumn("_wkt_kind", wkt_type(w)).withColumn("_wkt_skeleton", _skeleton(w)).withColumn(
-        "_wkt_parts", _parts_of(w)
+    w = name(wkt_col)
+    staged = df.select(
+        "*",
+        F.expr(_type_sql(w)).alias("_wkt_kind"),
+        F.expr(_skeleton_sql(w)).alias("_wkt_skeleton"),
+        F.expr(_parts_sql(w)).alias("_wkt_parts"),
     )
-    typed = staged.withColumn("geometry", _geometry_from_parts(F.col("_wkt_parts")))
-    checked = typed.withColumn(
-        "wkt_problem",
-        _problem_from_parts(w, F.col("_wkt_kind"), F.col("_wkt_skeleton"), F.col("_wkt_parts"), F.col("geometry")),
+    typed = staged.select("*", F.expr(_geometry_sql("_wkt_parts")).alias("geometry"))
+    checked = typed.select(
+        "*", F.expr(_problem_sql(w, "_wkt_kind", "_wkt_skeleton", "_wkt_parts", "geometry")).alias("wkt_problem")
     )
     return checked.drop("_wkt_kind", "_wkt_skeleton", "_wkt_parts")
 
 
 def parse_point(wkt: str | Column) -> Column:
     """``struct<x double, y double>`` from ``POINT (x y)`` text, null otherwise."""
-    w = _col(wkt)
+    w = F.col(wkt) if isinstance(wkt, str) else wkt
     m = r"(?i)^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$"
     x_txt = F.regexp_extract(w, m, 1)
     y_txt = F.regexp_extract(w, m, 2)

@@ -19,10 +19,6 @@ MIN_COVERAGE = 90.0
 
 CLEAN_COLUMNS = ["x", "y", "CountryOrTerritory", "ReportingYear", "Pollutant", "AQValue"]
 
-# The order in which a dropped row's reason is chosen.
-REJECTION_REASONS = ("coverage", "quality", "pollutant", "value", "location", "year")
-
-
 def coverage_ok(min_coverage: float = MIN_COVERAGE) -> Column:
     cov = parse_decimal("DataCoverage")
     return F.coalesce(cov >= F.lit(float(min_coverage)), F.lit(False))

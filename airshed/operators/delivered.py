@@ -38,9 +38,6 @@ FIELD = r'"[^"]*(?:""[^"]*)*"|[^,"]*'
 WELL_FORMED_LINE = rf"^(?:{FIELD})(?:,(?:{FIELD}))*$"
 _FIELD_AFTER_COMMA = rf",({FIELD})"
 
-PARSED_COLUMNS = ["file_name", "line_no", *REQUIRED_COLUMNS]
-
-
 def clean_line(line: Column) -> Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
