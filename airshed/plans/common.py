@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.operators.cleaning import CARBON_MONOXIDE, MIN_COVERAGE, clean_measurements
 from airshed.operators.containment import RegionIndex, build_region_index, containment_join
@@ -33,16 +34,14 @@ def clean(spark: SparkSession, data_dir: str, pollutant: str | None = CARBON_MON
 _INDEXES: dict[tuple, RegionIndex] = {}
 
 
-def _file_identity(spark: SparkSession, df: DataFrame) -> tuple:
-    """Paths, sizes and modification times of the files behind a DataFrame."""
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jvm = spark.sparkContext._jvm
-    out = []
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        out.append((f, status.getLen(), status.getModificationTime()))
-    return tuple(out)
+def _file_identity(df: DataFrame) -> tuple:
+    """Paths, sizes and modification times of the files behind a file-based DataFrame."""
+    files = df.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    ).distinct()
+    return tuple(sorted((r["path"], r["size"], str(r["modified"])) for r in files.collect()))
 
 
 def region_index(spark: SparkSession, data_dir: str, region_columns: tuple[str, ...] = ("NUTS_ID",)) -> RegionIndex:
@@ -53,7 +52,7 @@ def region_index(spark: SparkSession, data_dir: str, region_columns: tuple[str,
     as long as the boundary files keep their size and modification time.
     """
     table = regions(spark, data_dir)
-    key = (spark.sparkContext.applicationId, _file_identity(spark, table), tuple(region_columns))
+    key = (spark.sparkContext.applicationId, _file_identity(table), tuple(region_columns))
     if key not in _INDEXES:
         _INDEXES[key] = build_region_index(table, region_columns=region_columns)
     return _INDEXES[key]
