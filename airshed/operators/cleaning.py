@@ -57,12 +57,12 @@ def filter_coverage(df: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFr
 
 def filter_quality(df: DataFrame) -> DataFrame:
     """Rows that are exactly ``Valid`` and exactly ``Verified``."""
-    return df.where(quality_ok())
+    return df.where((F.col("Validity") == F.lit("Valid")) & (F.col("Verification") == F.lit("Verified")))
 
 
 def filter_pollutant(df: DataFrame, pollutant: str = CARBON_MONOXIDE) -> DataFrame:
     """Rows of one pollutant label, compared exactly."""
-    return df.where(pollutant_ok(pollutant))
+    return df.where(F.col("Pollutant") == F.lit(pollutant))
 
 
 def filter_positive(df: DataFrame) -> DataFrame:
@@ -103,10 +103,17 @@ def rejection_reason(pollutant: str | None = CARBON_MONOXIDE, min_coverage: floa
 
 
 def keep_condition(pollutant: str | None = CARBON_MONOXIDE, min_coverage: float = MIN_COVERAGE) -> Column:
-    """All cleaning rules; exact label comparisons come first so most rows skip the number checks."""
+    """All cleaning rules as a filter condition.
+
+    Exact label comparisons come first so most rows skip the number checks,
+    and they are plain equalities (a null drops the row in a filter anyway),
+    so they reach the Parquet reader as pushed filters.
+    """
+    label = F.col("Pollutant").isNotNull() if pollutant is None else F.col("Pollutant") == F.lit(pollutant)
     return (
-        pollutant_ok(pollutant)
-        & quality_ok()
+        label
+        & (F.col("Validity") == F.lit("Valid"))
+        & (F.col("Verification") == F.lit("Verified"))
         & year_ok()
         & coverage_ok(min_coverage)
         & value_ok()
