@@ -34,9 +34,10 @@ FIFTH_SCHEMA = "CountryOrTerritory string, NUTS_ID string, avg_pollution double"
 REPORT_LINE_COLUMNS = ["report", "CountryOrTerritory", "NUTS_ID", "avg_pollution", "min_pollution", "max_pollution", "diff"]
 
 
-def _inputs(spark: SparkSession, regions_path: str, measurements_path: str) -> tuple[RegionIndex, DataFrame]:
+def _inputs(spark: SparkSession, regions_path: str, measurements_path: str,
+            years: list[int]) -> tuple[RegionIndex, DataFrame]:
     index = build_region_index(read_regions(spark, regions_path).select("NUTS_ID", "WKT"))
-    return index, clean_measurements(read_measurements(spark, measurements_path))
+    return index, clean_measurements(read_measurements(spark, measurements_path), years=years)
 
 
 def joined_for_years(index: RegionIndex, clean: DataFrame, *years: int) -> DataFrame:
@@ -79,7 +80,7 @@ def run_co_report(spark: SparkSession, regions_path: str, measurements_path: str
     """All report lines of the combined job (lazy)."""
     y = check_year(year)
     base, nxt = check_year_pair(base_year, next_year)
-    index, clean = _inputs(spark, regions_path, measurements_path)
+    index, clean = _inputs(spark, regions_path, measurements_path, [y, base, nxt])
     return report_lines(joined_for_years(index, clean, y, base, nxt), y, base, nxt)
 
 
@@ -87,7 +88,7 @@ def run_region_stats(spark: SparkSession, regions_path: str, measurements_path:
                      year: int = 2019) -> DataFrame:
     """Write region statistics of one year as CSV into a new folder; return it read back."""
     y = check_year(year)
-    index, clean = _inputs(spark, regions_path, measurements_path)
+    index, clean = _inputs(spark, regions_path, measurements_path, [y])
     write_report_csv(rep.region_stats(containment_join(for_year(clean, y), index)), output)
     return read_report_csv(spark, output, STATS_SCHEMA)
 
@@ -96,7 +97,7 @@ def run_fifth_region(spark: SparkSession, regions_path: str, measurements_path:
                      year: int = 2019, n: int = 5) -> DataFrame:
     """Write each country's regions at ascending dense rank ``n`` as CSV; return it read back."""
     y = check_year(year)
-    index, clean = _inputs(spark, regions_path, measurements_path)
+    index, clean = _inputs(spark, regions_path, measurements_path, [y])
     averages = rep.region_country_average(containment_join(for_year(clean, y), index))
     write_report_csv(rep.nth_region(averages, n, descending=False), output)
     return read_report_csv(spark, output, FIFTH_SCHEMA)
@@ -106,7 +107,7 @@ def run_top_reduction(spark: SparkSession, regions_path: str, measurements_path:
                       base_year: int = 2018, next_year: int = 2019) -> DataFrame:
     """Zero or one row: the region whose average fell most (``NUTS_ID``)."""
     base, nxt = check_year_pair(base_year, next_year)
-    index, clean = _inputs(spark, regions_path, measurements_path)
+    index, clean = _inputs(spark, regions_path, measurements_path, [base, nxt])
     averages = rep.region_year_average(joined_for_years(index, clean, base, nxt))
     return rep.top_reduction(rep.yearly_change(averages, base, nxt)).select("NUTS_ID")
 
@@ -117,7 +118,7 @@ def run_geojson_region_stats(spark: SparkSession, features_path: str, measuremen
     y = check_year(year)
     index = build_region_index(read_regions_geojson(spark, features_path).select("NUTS_ID", "geometry")
                                .transform(with_bounds), prepared=True)
-    clean = clean_measurements(read_measurements(spark, measurements_path))
+    clean = clean_measurements(read_measurements(spark, measurements_path), years=[y])
     write_report_csv(rep.region_stats(containment_join(for_year(clean, y), index)), output)
     return read_report_csv(spark, output, STATS_SCHEMA)
 
@@ -137,7 +138,7 @@ def _usage(argv: list[str], names: list[str], optional: list[str] | None = None)
 def main_co_report(argv: list[str] | None = None) -> None:
     regions_path, measurements_path = _usage(list(sys.argv[1:] if argv is None else argv), ["regions", "measurements"])
     spark = _session()
-    index, clean = _inputs(spark, regions_path, measurements_path)
+    index, clean = _inputs(spark, regions_path, measurements_path, [2018, 2019])
     joined = joined_for_years(index, clean, 2018, 2019).persist()
     try:
         lines = report_lines(joined, 2019, 2018, 2019)

@@ -126,14 +126,19 @@ def clean_measurements(
     pollutant: str | None = CARBON_MONOXIDE,
     min_coverage: float = MIN_COVERAGE,
     extra_columns: list[str] | None = None,
+    years: list[int] | None = None,
 ) -> DataFrame:
     """Valid, verified, well-covered positive readings of one pollutant with a point.
 
     Output columns: ``x, y, CountryOrTerritory, ReportingYear (int), Pollutant,
     AQValue (double)`` plus any ``extra_columns`` copied unchanged.
     ``pollutant=None`` keeps every label, each reading keeping its own.
+    ``years`` keeps only those reporting years, compared on the raw text (a
+    year is four digits, so its text is exact), which lets the scan skip data.
     """
     extra = [F.col(c) for c in (extra_columns or [])]
+    if years:
+        df = df.where(F.col("ReportingYear").isin([str(check_year(y)) for y in years]))
     return df.where(keep_condition(pollutant, min_coverage)).select(
         parse_decimal("SamplingPoint_Longitude").alias("x"),
         parse_decimal("SamplingPoint_Latitude").alias("y"),

@@ -27,8 +27,9 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str, pollutant: str | None = CARBON_MONOXIDE,
-          min_coverage: float = MIN_COVERAGE, extra_columns: list[str] | None = None) -> DataFrame:
-    return clean_measurements(statistics(spark, data_dir), pollutant, min_coverage, extra_columns)
+          min_coverage: float = MIN_COVERAGE, extra_columns: list[str] | None = None,
+          years: list[int] | None = None) -> DataFrame:
+    return clean_measurements(statistics(spark, data_dir), pollutant, min_coverage, extra_columns, years)
 
 
 _INDEXES: dict[tuple, RegionIndex] = {}

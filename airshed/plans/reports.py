@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.numbers import check_year, check_year_pair
 from airshed.operators import reports as rep
 from airshed.operators.cleaning import CARBON_MONOXIDE, for_year, for_years, location_ok, with_point
 from airshed.operators.containment import containment_join
@@ -18,12 +19,14 @@ from airshed.plans import common
 
 def _joined_year(spark: SparkSession, data_dir: str, year: int | str, extra_columns: list[str] | None = None,
                  pollutant: str | None = CARBON_MONOXIDE) -> DataFrame:
-    readings = for_year(common.clean(spark, data_dir, pollutant, extra_columns=extra_columns), year)
+    y = check_year(year)
+    readings = for_year(common.clean(spark, data_dir, pollutant, extra_columns=extra_columns, years=[y]), y)
     return containment_join(readings, common.region_index(spark, data_dir))
 
 
 def _joined_years(spark: SparkSession, data_dir: str, base_year: int | str, next_year: int | str) -> DataFrame:
-    readings = for_years(common.clean(spark, data_dir), base_year, next_year)
+    base, nxt = check_year_pair(base_year, next_year)
+    readings = for_years(common.clean(spark, data_dir, years=[base, nxt]), base, nxt)
     return containment_join(readings, common.region_index(spark, data_dir))
 
 
