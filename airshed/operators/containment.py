@@ -8,6 +8,9 @@ followed by an exact even-odd test (a partition-based spatial join):
   the cell of the edge's right end (width ``cell_width``). A cell thus holds
   every edge of the region that a point of the cell could lie on or that the
   point's rightward ray could cross.
+* A cell that no edge crosses lies wholly inside or outside its region; it is
+  decided once by its centre, so points there need no edge test, and outside
+  cells are dropped from the index.
 * Each point gets exactly one cell, so a (point, region) pair appears at most
   once and no de-duplication is needed.
 * The region side, the *region index*, depends only on the boundaries, never
@@ -77,9 +80,38 @@ def _index_cells(prepared: DataFrame, region_columns: tuple[str, ...], cell_widt
         cell_range(F.col("xmin"), hi_x, cell_width).alias("_cells_x"),
         "edge",
     ).select("_region_key", *region_columns, "_cell_y", F.explode("_cells_x").alias("_cell_x"), "edge")
-    return spread.groupBy("_region_key", *region_columns, "_cell_x", "_cell_y").agg(
+    cells = spread.groupBy("_region_key", *region_columns, "_cell_x", "_cell_y").agg(
         F.collect_list("edge").alias("_edges")
     )
+    return _classify_cells(cells, cell_width, cell_height)
+
+
+def _classify_cells(cells: DataFrame, cell_width: float, cell_height: float) -> DataFrame:
+    """Drop the edge lists of cells that no edge crosses.
+
+    Such a cell lies wholly inside or wholly outside its region, so testing
+    its centre once decides every point in it: inside cells keep an empty
+    edge list and ``_inside`` set, outside cells are dropped. A cell counts as
+    crossed when an edge's bounding box meets the cell widened by 1% on each
+    side, which errs towards testing points rather than trusting the centre.
+    """
+    w, h = float(cell_width), float(cell_height)
+    x0, x1 = f"((_cell_x - 0.01) * {w!r})", f"((_cell_x + 1.01) * {w!r})"
+    y0, y1 = f"((_cell_y - 0.01) * {h!r})", f"((_cell_y + 1.01) * {h!r})"
+    crossed = F.expr(
+        f"exists(_edges, e -> greatest(e.x1, e.x2) >= {x0} AND least(e.x1, e.x2) <= {x1} "
+        f"AND greatest(e.y1, e.y2) >= {y0} AND least(e.y1, e.y2) <= {y1})"
+    )
+    centre_inside = F.expr(
+        geo.strictly_inside_sql("_edges", f"((_cell_x + 0.5) * {w!r})", f"((_cell_y + 0.5) * {h!r})")
+    )
+    empty = F.array().cast(cells.schema["_edges"].dataType.simpleString())
+    judged = cells.select("*", crossed.alias("_crossed"), centre_inside.alias("_centre_inside"))
+    return judged.where(F.col("_crossed") | F.col("_centre_inside")).select(
+        *[c for c in cells.columns if c != "_edges"],
+        F.when(F.col("_crossed"), F.col("_edges")).otherwise(empty).alias("_edges"),
+        (~F.col("_crossed")).alias("_inside"),
+    )
 
 
 def build_region_index(
@@ -152,7 +184,7 @@ def containment_join(
     condition = (
         (F.col("_px_cell") == F.col("_cell_x"))
         & (F.col("_py_cell") == F.col("_cell_y"))
-        & geo.strictly_inside("_edges", x, y)
+        & (F.col("_inside") | geo.strictly_inside("_edges", x, y))
     )
     joined = keyed.join(cells, condition, how)
     if how in ("left_anti", "left_semi"):
