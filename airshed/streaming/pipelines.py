@@ -61,7 +61,7 @@ def start_region_stats_stream(raw: DataFrame, index: RegionIndex, target: str, c
     reading of the year counts however late it arrives. Each batch rewrites
     the whole small result table.
     """
-    joined = containment_join(for_year(clean_measurements(raw), year), index)
+    joined = containment_join(for_year(clean_measurements(raw, years=[year]), year), index)
     running = joined.groupBy("CountryOrTerritory", "NUTS_ID").agg(
         F.avg("AQValue").alias("avg_pollution"),
         F.min("AQValue").alias("min_pollution"),
