@@ -343,3 +343,28 @@ STATION_TYPE_REGION_STATS_SQL = f"""WITH clean AS (
 SELECT p.AirQualityStationType, p.CountryOrTerritory, i.NUTS_ID, avg(p.AQValue) AS avg_pollution,
        min(p.AQValue) AS min_pollution, max(p.AQValue) AS max_pollution
 FROM inside i JOIN pts p USING (rid) WHERE p.ReportingYear = 2019 GROUP BY ALL"""
+
+# Boundaries as nested lists: polygons -> rings -> vertices -> [x, y].
+_GEOMETRY = r"""list_transform(
+    CASE WHEN upper(regexp_extract(WKT, '^\s*([A-Za-z]+)', 1)) = 'MULTIPOLYGON'
+         THEN string_split_regex(regexp_extract(regexp_extract(WKT, '^\s*[A-Za-z]+\s*(\(.*\))\s*$', 1),
+                                                '^\(\s*\(\s*\((.*)\)\s*\)\s*\)$', 1), '\)\s*\)\s*,\s*\(\s*\(')
+         ELSE [regexp_extract(regexp_extract(WKT, '^\s*[A-Za-z]+\s*(\(.*\))\s*$', 1), '^\(\s*\((.*)\)\s*\)$', 1)]
+    END,
+    lambda p: list_transform(string_split_regex(p, '\)\s*,\s*\('),
+        lambda r: list_transform(string_split_regex(trim(r), '\s*,\s*'),
+            lambda v: list_transform(string_split_regex(trim(v), '\s+'), lambda n: CAST(n AS DOUBLE)))))"""
+PARSE_REGION_WKT_SQL = f"SELECT NUTS_ID, {_GEOMETRY} AS geometry FROM nuts_regions"
+PREPARE_REGIONS_SQL = f"""WITH g AS ({PARSE_REGION_WKT_SQL}),
+v AS (SELECT NUTS_ID, unnest(flatten(flatten(geometry))) AS xy FROM g)
+SELECT g.NUTS_ID, g.geometry, b.xmin, b.ymin, b.xmax, b.ymax
+FROM g JOIN (SELECT NUTS_ID, min(xy[1]) AS xmin, min(xy[2]) AS ymin, max(xy[1]) AS xmax, max(xy[2]) AS ymax
+             FROM v GROUP BY NUTS_ID) b USING (NUTS_ID)"""
+SCAN_REGIONS_CSV_SQL = "SELECT NUTS_ID, WKT FROM nuts_regions"
+PARSE_POINT_WKT_SQL = f"""SELECT SamplingPointLocalId, {_X} AS x, {_Y} AS y FROM aq_statistics
+WHERE {_X} IS NOT NULL AND {_Y} IS NOT NULL"""
+SCAN_REGIONS_GEOJSON_SQL = """SELECT json_extract_string(feature, '$.properties.NUTS_ID') AS NUTS_ID,
+       CASE json_extract_string(feature, '$.geometry.type')
+            WHEN 'Polygon' THEN [CAST(json_extract(feature, '$.geometry.coordinates') AS DOUBLE[][][])]
+            ELSE CAST(json_extract(feature, '$.geometry.coordinates') AS DOUBLE[][][][]) END AS geometry
+FROM nuts_features"""
