@@ -103,7 +103,9 @@ def validate_region_boundaries(regions: DataFrame) -> DataFrame:
     """Boundary rows the jobs cannot use, with the first failing check.
 
     Checks in order: ``syntax``, ``type``, ``unclosed``, ``short`` and
-    ``duplicate_id`` (every row of a code that appears more than once).
+    ``duplicate_id`` (every row of a code that appears more than once). The
+    window counting rows per code runs over the boundary table, which is
+    small and does not grow with the readings.
     """
     per_code = Window.partitionBy("NUTS_ID")
     checked = parse_checked(regions.select("NUTS_ID", "WKT")).select(

@@ -45,7 +45,8 @@ def region_country_average(joined: DataFrame) -> DataFrame:
 def region_ranks(averages: DataFrame, descending: bool = False) -> DataFrame:
     """Dense rank of each region within its country by average (1 = lowest unless descending).
 
-    Equal averages share a rank; there is deliberately no tie-break.
+    Equal averages share a rank; there is deliberately no tie-break. The input
+    is already aggregated to one row per country and region.
     """
     order = F.col("avg_pollution").desc() if descending else F.col("avg_pollution").asc()
     w = Window.partitionBy("CountryOrTerritory").orderBy(order)
@@ -93,7 +94,11 @@ def yearly_change_all_years(year_averages: DataFrame) -> DataFrame:
 
 
 def reduction_ranking(changes: DataFrame) -> DataFrame:
-    """All regions ordered by change, largest fall first; ties ordered by region code."""
+    """All regions ordered by change, largest fall first; ties ordered by region code.
+
+    The input holds one row per region, so the single ordered window that
+    numbers the positions runs over a table bounded by the boundary set.
+    """
     w = Window.orderBy(F.col("diff").asc(), F.col("NUTS_ID").asc())
     return changes.select(F.row_number().over(w).alias("position"), "NUTS_ID", "diff")
 
