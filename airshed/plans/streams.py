@@ -26,8 +26,8 @@ def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "clean-stream")
     raw = _table_stream(spark, data_dir, MEASUREMENTS)
-    for q in sp.start_clean_stream(raw, f"{base}/clean", f"{base}/rejected", f"{base}/checkpoint", available_now=True):
-        q.awaitTermination()
+    sp.start_clean_stream(raw, f"{base}/clean", f"{base}/rejected", f"{base}/checkpoint",
+                          available_now=True).awaitTermination()
     return spark.read.parquet(f"{base}/clean").select(*CLEAN_COLUMNS)
 
 

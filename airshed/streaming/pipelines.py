@@ -36,20 +36,28 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def write_cleaned_batch(batch: DataFrame, epoch_id: int, target: str, quarantine: str) -> None:
+    """Write one batch's clean readings and rejected rows into folders of that batch.
+
+    A replayed batch overwrites its own folders, so each row lands exactly
+    once. The batch is cached while both outputs are written, so the source
+    files are read once.
+    """
+    batch.persist()
+    try:
+        clean_measurements(batch).write.mode("overwrite").parquet(f"{target}/batch={epoch_id}")
+        rejected_measurements(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={epoch_id}")
+    finally:
+        batch.unpersist()
+
+
 def start_clean_stream(raw: DataFrame, target: str, quarantine: str, checkpoint: str,
-                       available_now: bool = False, interval: str = "1 minute") -> list[StreamingQuery]:
+                       available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Append clean readings to ``target`` and rejected rows (with reason) to ``quarantine``."""
-    clean = _trigger(
-        clean_measurements(raw).writeStream.format("parquet").option("path", target)
-        .option("checkpointLocation", f"{checkpoint}/clean").outputMode("append"),
-        available_now, interval,
-    ).start()
-    rejected = _trigger(
-        rejected_measurements(raw).writeStream.format("parquet").option("path", quarantine)
-        .option("checkpointLocation", f"{checkpoint}/rejected").outputMode("append"),
-        available_now, interval,
-    ).start()
-    return [clean, rejected]
+    writer = raw.writeStream.foreachBatch(
+        lambda batch, epoch_id: write_cleaned_batch(batch, epoch_id, target, quarantine)
+    ).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_region_stats_stream(raw: DataFrame, index: RegionIndex, target: str, checkpoint: str, year: int = 2019,

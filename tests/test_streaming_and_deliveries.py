@@ -74,15 +74,14 @@ def test_clean_stream_survives_restart(spark, workdir):
     all_rows = raw.collect()
     _split_into_files(raw, f"{workdir}/in", 3, seed=1, rows=all_rows[:7])
     target, quarantine, ckpt = f"{workdir}/clean", f"{workdir}/rejected", f"{workdir}/ckpt"
-    first = sp.start_clean_stream(_stream(spark, f"{workdir}/in", raw.schema), target, quarantine, ckpt)
-    for q in first:
-        q.processAllAvailable()
-        q.stop()
+    first = sp.start_clean_stream(_stream(spark, f"{workdir}/in", raw.schema), target, quarantine, ckpt,
+                                  interval="0 seconds")
+    first.processAllAvailable()
+    first.stop()
     # More files arrive while the job is stopped; it restarts from its saved progress.
     _split_into_files(raw, f"{workdir}/in", 2, seed=2, rows=all_rows[7:])
-    for q in sp.start_clean_stream(_stream(spark, f"{workdir}/in", raw.schema), target, quarantine, ckpt,
-                                   available_now=True):
-        q.awaitTermination()
+    sp.start_clean_stream(_stream(spark, f"{workdir}/in", raw.schema), target, quarantine, ckpt,
+                          available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(target).select("x", "y", "AQValue").collect())
     want = sorted(tuple(r) for r in clean_measurements(raw).select("x", "y", "AQValue").collect())
     assert got == want
