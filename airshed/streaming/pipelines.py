@@ -1,10 +1,10 @@
 """Structured Streaming versions of cleaning, region statistics, merging and ingest.
 
 Every query keeps its progress in a checkpoint folder, so a stopped query
-resumes where it left off. Exactly-once results come from Spark's file sink
-(appends are recorded in its own log) or from ``foreachBatch`` bodies that
-are idempotent for a replayed batch: they overwrite what that batch wrote, or
-skip keys already stored.
+resumes where it left off. Exactly-once results come from ``foreachBatch``
+bodies that are idempotent for a replayed batch: they overwrite what that
+batch wrote, rewrite only the partitions it touches, or skip keys already
+stored.
 """
 
 from __future__ import annotations
