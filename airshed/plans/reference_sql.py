@@ -368,3 +368,15 @@ SCAN_REGIONS_GEOJSON_SQL = """SELECT json_extract_string(feature, '$.properties.
             WHEN 'Polygon' THEN [CAST(json_extract(feature, '$.geometry.coordinates') AS DOUBLE[][][])]
             ELSE CAST(json_extract(feature, '$.geometry.coordinates') AS DOUBLE[][][][]) END AS geometry
 FROM nuts_features"""
+
+# A shape as sorted vertex sets: each ring's distinct vertices sorted, holes sorted after the outer ring,
+# parts sorted; equal for the same shape whatever the ring direction, start vertex or part order.
+_CANONICAL = """list_sort(list_transform({g}, lambda p: list_concat(
+    [list_sort(list_distinct(p[1]))],
+    list_sort(list_transform(p[2:], lambda r: list_sort(list_distinct(r)))))))"""
+REGION_SOURCES_DIFF_SQL = f"""WITH a AS (SELECT NUTS_ID, {_CANONICAL.format(g='geometry')} AS a FROM ({PARSE_REGION_WKT_SQL})),
+b AS (SELECT NUTS_ID, {_CANONICAL.format(g='geometry')} AS b FROM ({SCAN_REGIONS_GEOJSON_SQL}))
+SELECT NUTS_ID, CASE WHEN b.NUTS_ID IS NULL THEN 'only_wkt' WHEN a.NUTS_ID IS NULL THEN 'only_geojson'
+                     ELSE 'shape_differs' END AS status
+FROM a FULL OUTER JOIN b USING (NUTS_ID)
+WHERE a.NUTS_ID IS NULL OR b.NUTS_ID IS NULL OR a.a <> b.b"""
