@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from airshed.plans import common, reports
 
 
-def test_quantiles_are_values_at_nearly_the_exact_rank(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_are_values_at_nearly_the_exact_rank(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
     approx = {(r[0], r[1]): r for r in reports.approx_region_quantiles(spark, data_dir).collect()}
     values = defaultdict(list)
     joined = common.joined(spark, data_dir).where(F.col("ReportingYear") == 2019)
@@ -29,8 +31,9 @@ def test_quantiles_are_values_at_nearly_the_exact_rank(spark, data_root):
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= slack, (key, col)
 
 
-def test_distinct_sampling_points_within_bounds(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_sampling_points_within_bounds(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
     approx = {(r[0], r[1]): r[2] for r in reports.approx_region_sampling_points(spark, data_dir).collect()}
     exact_df = (
         common.joined(spark, data_dir, extra_columns=["SamplingPointLocalId"])
