@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import delivered
 from airshed.plans import common
+from airshed.session import scratch_path
 
 
 def scan_measurements_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivered.parse_report_lines(common.report_lines(spark, data_dir))
+    """Delivered lines parsed by header; malformed lines and per-file checks are written aside."""
+    lines = common.report_lines(spark, data_dir)
+    base = scratch_path(spark, "scan-csv")
+    delivered.malformed_lines(lines).write.parquet(f"{base}/quarantine")
+    delivered.report_file_validation(lines).write.parquet(f"{base}/files")
+    return delivered.parse_report_lines(lines)
 
 
 def malformed_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from airshed.operators.deliveries import SNAPSHOT_COLUMNS
 from airshed.operators.containment import containment_join
 from airshed.operators.regions import point_cells as grid_counts
 from airshed.operators.reports import region_stats
+from airshed.jobs.tables import write_latest_snapshot
 from airshed.plans import common
+from airshed.session import scratch_path
 
 RAW_FILTER_COLUMNS = ["CountryOrTerritory", "ReportingYear", "SamplingPointLocalId", "Pollutant", "AggregationType"]
 
@@ -52,9 +54,16 @@ def filter_years(spark: SparkSession, data_dir: str, base_year: int | str = 2018
     return cl.for_years(common.clean(spark, data_dir), base_year, next_year)
 
 
+REJECTED_COLUMNS = [*RAW_FILTER_COLUMNS, "DataCoverage", "AQValue", "reason"]
+
+
 def rejected_measurements(spark: SparkSession, data_dir: str, pollutant: str = cl.CARBON_MONOXIDE,
                           min_coverage: float = cl.MIN_COVERAGE) -> DataFrame:
-    return cl.rejected_measurements(common.statistics(spark, data_dir), pollutant, min_coverage)
+    """Rows that cleaning drops, written to a quarantine table (one folder per reason) and read back."""
+    path = scratch_path(spark, "quarantine")
+    rejected = cl.rejected_measurements(common.statistics(spark, data_dir), pollutant, min_coverage)
+    rejected.write.mode("errorifexists").partitionBy("reason").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path).select(*REJECTED_COLUMNS)
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +79,11 @@ def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_delivery_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dl.latest_delivery_snapshot(common.statistics(spark, data_dir))
+    """The current row of every statistic, stored as a table clustered by the statistic key and read back."""
+    path = scratch_path(spark, "snapshot")
+    snapshot = dl.latest_delivery_snapshot(common.statistics(spark, data_dir))
+    write_latest_snapshot(snapshot, path)
+    return spark.read.schema(snapshot.schema).parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
 def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
