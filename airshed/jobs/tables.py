@@ -12,7 +12,7 @@
 * ``delivered_files_region_stats``: region statistics straight from delivered
   CSV lines: parse by header, clean, match to regions, aggregate, write CSV.
 * ``latest_snapshot``: the current row of every statistic, written clustered
-  by the statistic key.
+  and sorted by the statistic key.
 * ``clean``: clean readings and quarantined rejects of a raw statistics table.
 """
 
@@ -94,14 +94,17 @@ def run_delivered_files_region_stats(spark: SparkSession, lines_path: str, regio
     )
 
 
-def write_latest_snapshot(snapshot: DataFrame, path: str, buckets: int = 64) -> None:
-    """Store the snapshot hash-clustered and sorted by the statistic key, one folder per year."""
+def write_latest_snapshot(snapshot: DataFrame, path: str) -> None:
+    """Store the snapshot as a table keyed by the statistic: hash-clustered and sorted by the key.
+
+    Rows of one statistic share a file and files are sorted by the key, so
+    lookups and later merges by statistic read little. The number of files
+    follows the session's shuffle partitions (coalesced when small).
+    """
     (
-        snapshot.repartition(buckets, *STATISTIC_KEY)
+        snapshot.repartition(*STATISTIC_KEY)
         .sortWithinPartitions(*STATISTIC_KEY)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ReportingYear")
         .parquet(path)
     )
 
