@@ -50,10 +50,16 @@ def is_decimal(c: str | Column) -> Column:
     return F.coalesce(parse_decimal(c).isNotNull(), F.lit(False))
 
 
+def year_sql(column_sql: str) -> str:
+    """SQL text of :func:`parse_year` for a column given by name or expression."""
+    return f"CASE WHEN {column_sql} RLIKE {literal(FOUR_DIGIT_YEAR)} THEN CAST({column_sql} AS INT) END"
+
+
 def parse_year(c: str | Column) -> Column:
     """A four-digit year as an integer, else null."""
-    text = _col(c)
-    return F.when(text.rlike(FOUR_DIGIT_YEAR), text.cast("int"))
+    if isinstance(c, str):
+        return F.expr(year_sql(name(c)))
+    return F.when(c.rlike(FOUR_DIGIT_YEAR), c.cast("int"))
 
 
 def check_year(year: int | str) -> int:

@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.numbers import check_year, check_year_pair, is_decimal, parse_decimal, parse_year
+from airshed.functions.numbers import (
+    check_year,
+    check_year_pair,
+    decimal_sql,
+    is_decimal,
+    parse_decimal,
+    parse_year,
+    year_sql,
+)
+from airshed.functions.sqltext import literal
 
 CARBON_MONOXIDE = "Carbon monoxide (air)"
 MIN_COVERAGE = 90.0
@@ -109,16 +118,18 @@ def keep_condition(pollutant: str | None = CARBON_MONOXIDE, min_coverage: float
     and they are plain equalities (a null drops the row in a filter anyway),
     so they reach the Parquet reader as pushed filters.
     """
-    label = F.col("Pollutant").isNotNull() if pollutant is None else F.col("Pollutant") == F.lit(pollutant)
-    return (
-        label
-        & (F.col("Validity") == F.lit("Valid"))
-        & (F.col("Verification") == F.lit("Verified"))
-        & year_ok()
-        & coverage_ok(min_coverage)
-        & value_ok()
-        & location_ok()
-    )
+    label = "Pollutant IS NOT NULL" if pollutant is None else f"Pollutant = {literal(pollutant)}"
+    rules = [
+        label,
+        "Validity = 'Valid'",
+        "Verification = 'Verified'",
+        f"({year_sql('ReportingYear')}) IS NOT NULL",
+        f"({decimal_sql('DataCoverage')}) >= {float(min_coverage)!r}",
+        f"({decimal_sql('AQValue')}) > 0",
+        f"({decimal_sql('SamplingPoint_Longitude')}) IS NOT NULL",
+        f"({decimal_sql('SamplingPoint_Latitude')}) IS NOT NULL",
+    ]
+    return F.expr(" AND ".join(rules))
 
 
 def clean_measurements(
