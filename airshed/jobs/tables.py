@@ -11,8 +11,8 @@
   after a stop, adds no line twice. Each run's append is one atomic job commit.
 * ``delivered_files_region_stats``: region statistics straight from delivered
   CSV lines: parse by header, clean, match to regions, aggregate, write CSV.
-* ``latest_snapshot``: the current row of every statistic, written clustered
-  and sorted by the statistic key.
+* ``latest_snapshot``: the current row of every statistic, written as a new
+  table clustered and sorted by the statistic key.
 * ``clean``: clean readings and quarantined rejects of a raw statistics table.
 """
 
@@ -55,9 +55,9 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine:
     append_new(spark, typed, table, LINE_KEY, ["ReportingYear"])
     append_new(spark, delivered.malformed_lines(lines), quarantine, LINE_KEY, [])
     if file_report is not None:
-        write_partitioned(
-            delivered.report_file_validation(lines).withColumn("_part", F.lit(0)), file_report, ["_part"], mode="overwrite"
-        )
+        # One report per run, appended with the run's time, so earlier reports stay.
+        report = delivered.report_file_validation(lines).withColumn("checked_at", F.current_timestamp())
+        report.write.mode("append").parquet(file_report)
 
 
 def run_ingest_deliveries(spark: SparkSession, lines_path: str, table: str, quarantine: str,
@@ -99,12 +99,13 @@ def write_latest_snapshot(snapshot: DataFrame, path: str) -> None:
 
     Rows of one statistic share a file and files are sorted by the key, so
     lookups and later merges by statistic read little. The number of files
-    follows the session's shuffle partitions (coalesced when small).
+    follows the session's shuffle partitions (coalesced when small). The
+    table is new: an existing folder at ``path`` is an error and stays as it is.
     """
     (
         snapshot.repartition(*STATISTIC_KEY)
         .sortWithinPartitions(*STATISTIC_KEY)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )
 

@@ -37,7 +37,7 @@ def stream_region_stats(spark: SparkSession, data_dir: str, year: int = 2019) ->
     q = sp.start_region_stats_stream(raw, common.region_index(spark, data_dir), f"{base}/stats", f"{base}/checkpoint",
                                      year, available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/stats")
+    return sp.read_latest_stats(spark, f"{base}/stats")
 
 
 def merge_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:

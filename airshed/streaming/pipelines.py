@@ -66,8 +66,9 @@ def start_region_stats_stream(raw: DataFrame, index: RegionIndex, target: str, c
 
     The running aggregate lives in the query's state store (one entry per
     country and region, so it stays small); there is no watermark, so a
-    reading of the year counts however late it arrives. Each batch rewrites
-    the whole small result table.
+    reading of the year counts however late it arrives. Each batch publishes
+    the whole small result into its own folder ``batch=N`` under ``target``;
+    :func:`read_latest_stats` reads the newest one.
     """
     joined = containment_join(for_year(clean_measurements(raw, years=[year]), year), index)
     running = joined.groupBy("CountryOrTerritory", "NUTS_ID").agg(
@@ -77,12 +78,19 @@ def start_region_stats_stream(raw: DataFrame, index: RegionIndex, target: str, c
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(f"{target}/batch={epoch_id}")
 
     writer = running.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
+def read_latest_stats(spark: SparkSession, target: str) -> DataFrame:
+    """The newest published result of :func:`start_region_stats_stream`."""
+    published = spark.read.parquet(target)
+    newest = published.agg(F.max("batch")).first()[0]
+    return published.where(F.col("batch") == newest).drop("batch")
+
+
 def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch_id: int, buckets: int = 16) -> None:
     """Merge arriving statistics into the keyed current table, the latest delivery winning.
 

@@ -106,7 +106,7 @@ def test_region_stats_stream_counts_every_row_once(spark, workdir):
                                                      "NUTS_ID string, WKT string"))
     sp.start_region_stats_stream(_stream(spark, f"{workdir}/in", raw.schema), index, f"{workdir}/s", f"{workdir}/ck",
                                  available_now=True).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{workdir}/s").collect())
+    got = sorted(tuple(r) for r in sp.read_latest_stats(spark, f"{workdir}/s").collect())
     assert got == [("Country_1", "R1", 2.0, 1.0, 4.0), ("Country_1", "R2", 8.0, 8.0, 8.0)]
 
 

@@ -35,13 +35,15 @@ def test_clean_job_writes_clean_and_rejected_tables(spark, workdir):
         table_jobs.run_clean(spark, src, f"{workdir}/clean", f"{workdir}/rejected")
 
 
-def test_snapshot_job_is_rerunnable(spark, workdir):
+def test_snapshot_job_writes_a_new_table(spark, workdir):
     a = raw_row(1, 11, SamplingPointLocalId="A")
     rows = [dict(a, UpdateTime=T0), dict(a, UpdateTime=T0), dict(a, AQValue="3", UpdateTime=T0 + dt.timedelta(days=2))]
     src = _stats_parquet(spark, f"{workdir}/stats.parquet", rows)
-    first = [r["AQValue"] for r in table_jobs.run_latest_snapshot(spark, src, f"{workdir}/snap").collect()]
-    again = [r["AQValue"] for r in table_jobs.run_latest_snapshot(spark, src, f"{workdir}/snap").collect()]
-    assert first == again == ["3"]
+    assert [r["AQValue"] for r in table_jobs.run_latest_snapshot(spark, src, f"{workdir}/snap").collect()] == ["3"]
+    before = sorted(os.listdir(f"{workdir}/snap"))
+    with pytest.raises(PySparkException):
+        table_jobs.run_latest_snapshot(spark, src, f"{workdir}/snap")
+    assert sorted(os.listdir(f"{workdir}/snap")) == before
 
 
 def test_feature_collection_files(spark, workdir):
