@@ -380,3 +380,38 @@ SELECT NUTS_ID, CASE WHEN b.NUTS_ID IS NULL THEN 'only_wkt' WHEN a.NUTS_ID IS NU
                      ELSE 'shape_differs' END AS status
 FROM a FULL OUTER JOIN b USING (NUTS_ID)
 WHERE a.NUTS_ID IS NULL OR b.NUTS_ID IS NULL OR a.a <> b.b"""
+
+# Boundary checks, first failing one per row: syntax, type, unclosed, short, duplicate_id.
+_RING_TEXTS = r"""flatten(list_transform(
+    CASE WHEN upper(regexp_extract(WKT, '^\s*([A-Za-z]+)', 1)) = 'MULTIPOLYGON'
+         THEN string_split_regex(regexp_extract(regexp_extract(WKT, '^\s*[A-Za-z]+\s*(\(.*\))\s*$', 1),
+                                                '^\(\s*\(\s*\((.*)\)\s*\)\s*\)$', 1), '\)\s*\)\s*,\s*\(\s*\(')
+         ELSE [regexp_extract(regexp_extract(WKT, '^\s*[A-Za-z]+\s*(\(.*\))\s*$', 1), '^\(\s*\((.*)\)\s*\)$', 1)]
+    END,
+    lambda p: string_split_regex(p, '\)\s*,\s*\(')))"""
+_PAIR = r"'\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s+[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
+VALIDATE_REGION_BOUNDARIES_SQL = f"""WITH s AS (
+  SELECT NUTS_ID, WKT,
+         upper(regexp_extract(WKT, '^\\s*([A-Za-z]+)', 1)) AS kind,
+         regexp_replace(regexp_extract(WKT, '^\\s*[A-Za-z]+\\s*(\\(.*\\))\\s*$', 1), '[^()]', '', 'g') AS skel,
+         {_RING_TEXTS} AS rings,
+         count(*) OVER (PARTITION BY NUTS_ID) AS copies
+  FROM nuts_regions
+),
+c AS (
+  SELECT NUTS_ID, CASE
+    WHEN WKT IS NULL OR NOT regexp_full_match(WKT, '(?s)\\s*[A-Za-z]+\\s*\\(.*\\)\\s*') THEN 'syntax'
+    WHEN kind NOT IN ('POLYGON', 'MULTIPOLYGON') THEN 'type'
+    WHEN NOT (CASE WHEN kind = 'POLYGON' THEN regexp_full_match(skel, '\\((\\(\\))+\\)')
+                   ELSE regexp_full_match(skel, '\\((\\((\\(\\))+\\))+\\)') END)
+      OR NOT list_bool_and(list_transform(rings, lambda r: list_bool_and(list_transform(
+             string_split(r, ','), lambda v: regexp_full_match(v, {_PAIR}))))) THEN 'syntax'
+    WHEN list_bool_or(list_transform(rings, lambda r:
+             string_split_regex(trim(string_split(r, ',')[1]), '\\s+')::DOUBLE[]
+             IS DISTINCT FROM string_split_regex(trim(string_split(r, ',')[-1]), '\\s+')::DOUBLE[])) THEN 'unclosed'
+    WHEN list_bool_or(list_transform(rings, lambda r: len(string_split(r, ',')) < 4)) THEN 'short'
+    WHEN copies > 1 THEN 'duplicate_id'
+  END AS problem
+  FROM s
+)
+SELECT NUTS_ID, problem FROM c WHERE problem IS NOT NULL"""

@@ -52,6 +52,7 @@ CASES = {
     "prepare_regions": (regions.prepare_regions, ref.PREPARE_REGIONS_SQL),
     "scan_regions_geojson": (regions.scan_regions_geojson, ref.SCAN_REGIONS_GEOJSON_SQL),
     "region_sources_diff": (regions.region_sources_diff, ref.REGION_SOURCES_DIFF_SQL),
+    "validate_region_boundaries": (regions.validate_region_boundaries, ref.VALIDATE_REGION_BOUNDARIES_SQL),
     "scan_measurements_csv": (delivered.scan_measurements_csv, ref.SCAN_MEASUREMENTS_CSV_SQL),
     "report_file_validation": (delivered.report_file_validation, ref.REPORT_FILE_VALIDATION_SQL),
     "malformed_report_lines": (delivered.malformed_report_lines, ref.MALFORMED_REPORT_LINES_SQL),
