@@ -11,24 +11,29 @@ from airshed.sources.tables import FEATURES, MEASUREMENTS, REGIONS, REPORT_LINES
 
 
 def statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw air-quality statistics table of the folder."""
     return read_table(spark, data_dir, MEASUREMENTS)
 
 
 def regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region boundaries (WKT) table of the folder."""
     return read_table(spark, data_dir, REGIONS)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region boundaries as GeoJSON feature strings."""
     return read_table(spark, data_dir, FEATURES)
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV files of the folder, one row per text line."""
     return read_table(spark, data_dir, REPORT_LINES)
 
 
 def clean(spark: SparkSession, data_dir: str, pollutant: str | None = CARBON_MONOXIDE,
           min_coverage: float = MIN_COVERAGE, extra_columns: list[str] | None = None,
           years: list[int] | None = None) -> DataFrame:
+    """Clean readings of the folder's statistics (see ``operators.cleaning.clean_measurements``)."""
     return clean_measurements(statistics(spark, data_dir), pollutant, min_coverage, extra_columns, years)
 
 

@@ -19,8 +19,10 @@ def scan_measurements_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered data lines that cannot be parsed, with the reason."""
     return delivered.malformed_lines(common.report_lines(spark, data_dir))
 
 
 def report_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: missing required columns, data lines and malformed lines."""
     return delivered.report_file_validation(common.report_lines(spark, data_dir))

@@ -24,6 +24,7 @@ def write_report_csv_roundtrip(spark: SparkSession, data_dir: str, year: int = 2
 
 
 def geojson_region_stats_job(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """Region statistics with boundaries read from GeoJSON features, written as CSV and read back."""
     return report_jobs.run_geojson_region_stats(
         spark, table_path(data_dir, FEATURES), table_path(data_dir, MEASUREMENTS), scratch_path(spark, "geojson-stats"), year
     )
@@ -46,6 +47,7 @@ def ingest_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_files_region_stats_job(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """Region statistics straight from delivered CSV lines, written as CSV and read back."""
     base = scratch_path(spark, "delivered-stats")
     return table_jobs.run_delivered_files_region_stats(
         spark, table_path(data_dir, REPORT_LINES), table_path(data_dir, REGIONS), f"{base}/report", year,

@@ -41,10 +41,12 @@ def region_stats(spark: SparkSession, data_dir: str, year: int | str = 2019) ->
 
 
 def region_country_average(spark: SparkSession, data_dir: str, year: int | str = 2019) -> DataFrame:
+    """Mean carbon monoxide per reporting country and region for one year."""
     return rep.region_country_average(_joined_year(spark, data_dir, year))
 
 
 def region_ranks(spark: SparkSession, data_dir: str, year: int | str = 2019, descending: bool = False) -> DataFrame:
+    """Dense rank of each region within its country by average for one year."""
     return rep.region_ranks(rep.region_country_average(_joined_year(spark, data_dir, year)), descending)
 
 
@@ -59,10 +61,12 @@ def fifth_highest_region(spark: SparkSession, data_dir: str, year: int | str = 2
 
 
 def region_stats_pooled(spark: SparkSession, data_dir: str, year: int | str = 2019) -> DataFrame:
+    """Statistics per region for one year with reporting countries pooled."""
     return rep.region_stats_pooled(_joined_year(spark, data_dir, year))
 
 
 def region_stats_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics per year, reporting country and region in one pass."""
     return rep.region_stats_by(common.joined(spark, data_dir), "ReportingYear", "CountryOrTerritory", "NUTS_ID")
 
 
@@ -74,26 +78,31 @@ def region_stats_by_pollutant(spark: SparkSession, data_dir: str, year: int | st
 
 def region_year_average(spark: SparkSession, data_dir: str, base_year: int | str = 2018,
                         next_year: int | str = 2019) -> DataFrame:
+    """Mean per region and year for a base year and a later year, countries pooled."""
     return rep.region_year_average(_joined_years(spark, data_dir, base_year, next_year))
 
 
 def yearly_change(spark: SparkSession, data_dir: str, base_year: int | str = 2018,
                   next_year: int | str = 2019) -> DataFrame:
+    """Change of each region's average from the base year to the later year."""
     averages = rep.region_year_average(_joined_years(spark, data_dir, base_year, next_year))
     return rep.yearly_change(averages, int(base_year), int(next_year))
 
 
 def top_reduction(spark: SparkSession, data_dir: str, base_year: int | str = 2018,
                   next_year: int | str = 2019) -> DataFrame:
+    """The region whose average fell the most between the two years."""
     return rep.top_reduction(yearly_change(spark, data_dir, base_year, next_year))
 
 
 def reduction_ranking(spark: SparkSession, data_dir: str, base_year: int | str = 2018,
                       next_year: int | str = 2019) -> DataFrame:
+    """All regions by change between the two years, largest fall first."""
     return rep.reduction_ranking(yearly_change(spark, data_dir, base_year, next_year))
 
 
 def yearly_change_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each region's average between consecutive years."""
     return rep.yearly_change_all_years(rep.region_year_average(common.joined(spark, data_dir)))
 
 

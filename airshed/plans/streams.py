@@ -24,6 +24,7 @@ def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the statistics as a file stream, writing clean and rejected rows per batch."""
     base = scratch_path(spark, "clean-stream")
     raw = _table_stream(spark, data_dir, MEASUREMENTS)
     sp.start_clean_stream(raw, f"{base}/clean", f"{base}/rejected", f"{base}/checkpoint",
@@ -32,6 +33,7 @@ def stream_clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_region_stats(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """Keep a year's region statistics current while statistics arrive as a file stream."""
     base = scratch_path(spark, "stats-stream")
     raw = _table_stream(spark, data_dir, MEASUREMENTS)
     q = sp.start_region_stats_stream(raw, common.region_index(spark, data_dir), f"{base}/stats", f"{base}/checkpoint",
@@ -41,6 +43,7 @@ def stream_region_stats(spark: SparkSession, data_dir: str, year: int = 2019) ->
 
 
 def merge_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge arriving statistics into a current table keyed by statistic, latest delivery winning."""
     base = scratch_path(spark, "merge-stream")
     raw = _table_stream(spark, data_dir, MEASUREMENTS)
     sp.start_merge_stream(raw, f"{base}/current", f"{base}/checkpoint", available_now=True).awaitTermination()
@@ -48,6 +51,7 @@ def merge_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest delivered CSV lines as they arrive, into the typed table and the quarantine."""
     base = scratch_path(spark, "ingest-stream")
     lines = _table_stream(spark, data_dir, REPORT_LINES)
     sp.start_ingest_stream(lines, f"{base}/staging", f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
