@@ -124,7 +124,7 @@ def spans_of(rule: Rule, order: int) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
-    """Documents of ``id`` and ``text`` with ``spans``, the secrets in order of start and then rule.
+    """The documents (``id``, ``text`` and others) with ``spans``, the secrets in order of start and then rule.
 
     Spans are structs ``start``, ``rank`` (place of the rule), ``stop``
     (exclusive) and ``kind``, counted in code points. Spans of different rules
@@ -132,12 +132,12 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """
     indexed = [rule for rule in rules if frozenset() not in trigram_query(rule.pattern)]
     candidates = candidate_rules(docs, indexed).withColumnRenamed("id", "candidate")
-    joined = docs.join(candidates, docs["id"].eqNullSafe(candidates["candidate"]), "left")
+    joined = docs.join(candidates, docs["id"].eqNullSafe(F.col("candidate")), "left")
     spans = [
         F.when(F.array_contains("kinds", rule.kind), spans_of(rule, i)) if rule in indexed else spans_of(rule, i)
         for i, rule in enumerate(rules)
     ]
-    return joined.select("id", "text", F.array_sort(F.flatten(F.array_compact(F.array(*spans)))).alias("spans"))
+    return joined.select(*docs.columns, F.array_sort(F.flatten(F.array_compact(F.array(*spans)))).alias("spans"))
 
 
 def redacted(mask: str = "[SECRET]") -> Column:
@@ -153,6 +153,14 @@ def redacted(mask: str = "[SECRET]") -> Column:
     return F.when(F.size("spans") == 0, F.col("text")).otherwise(F.aggregate("spans", start, add, rest))
 
 
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """The documents with every secret in ``text`` masked and ``n_chars`` counted anew; null texts stay null."""
+    rest = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("rest")
+    found = find_secrets(docs.select(F.col("doc_id").alias("id"), "text", rest)).withColumn("text", redacted())
+    columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*[columns.get(c, F.col("rest").getField(c)).alias(c) for c in docs.columns])
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds secrets, with counts and a digest of the long-established kinds."""
     found = find_secrets(texts(documents(spark, data_dir)))
