@@ -16,7 +16,7 @@ from airshed.functions.sqltext import literal, name
 
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-FOUR_DIGIT_YEAR = r"^[0-9]{4}$"
+FOUR_DIGIT_YEAR = r"^[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

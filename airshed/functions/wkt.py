@@ -37,6 +37,7 @@ SINGLE_CORE = r"(?s)^\(\s*\((.*)\)\s*\)$"
 POLYGON_SEPARATOR = r"\)\s*\)\s*,\s*\(\s*\("
 RING_SEPARATOR = r"\)\s*,\s*\("
 TRIM = r"^\s+|\s+$"
+COORDINATE_PAIR = r"^\s*+\S++\s++\S++\s*+$"
 NUMBER_SEPARATOR = r"\s*,\s*|\s+"
 
 SUPPORTED_TYPES = ("POLYGON", "MULTIPOLYGON")
@@ -57,10 +58,10 @@ def _skeleton_sql(w: str) -> str:
 
 
 def _parts_sql(w: str) -> str:
-    """array<array<struct<chars_ok, vertices, nums>>>: each ring read as one flat number array.
+    """array<array<struct<chars_ok, pairs, nums>>>: each ring read as one flat number array.
 
     ``chars_ok``: only digits, signs, points, exponents, white space and
-    commas; ``vertices``: number of comma-separated pairs; ``nums``: every
+    commas; ``pairs``: two tokens between commas throughout; ``nums``: every
     number in order, null where a token is not a number.
     """
     body = _body_sql(w)
@@ -72,7 +73,7 @@ def _parts_sql(w: str) -> str:
     tokens = f"split(regexp_replace(r, {literal(TRIM)}, ''), {literal(NUMBER_SEPARATOR)})"
     ring = (
         f"named_struct('chars_ok', r RLIKE {literal(RING_CHARACTERS)}, "
-        f"'vertices', size(split(r, ',')), 'nums', try_cast({tokens} AS ARRAY<DOUBLE>))"
+        f"'pairs', forall(split(r, ','), v -> v RLIKE {literal(COORDINATE_PAIR)}), 'nums', try_cast({tokens} AS ARRAY<DOUBLE>))"
     )
     return f"transform({polygons}, p -> transform(split(p, {literal(RING_SEPARATOR)}), r -> {ring}))"
 
@@ -91,7 +92,7 @@ def _problem_sql(w: str, kind: str, skeleton: str, parts: str, geometry: str) ->
         f"WHEN {kind} = 'MULTIPOLYGON' THEN {skeleton} RLIKE {literal(MULTIPOLYGON_SKELETON)} END"
     )
     ring_ok = (
-        "r.chars_ok AND size(r.nums) = r.vertices * 2 AND size(array_compact(r.nums)) = size(r.nums) "
+        "r.chars_ok AND r.pairs AND size(array_compact(r.nums)) = size(r.nums) "
         "AND array_max(r.nums) < double('infinity') AND array_min(r.nums) > double('-infinity')"
     )
     numbers_ok = f"forall(flatten({parts}), r -> {ring_ok})"

@@ -130,9 +130,10 @@ def build_region_index(
     if cell_width <= 0 or cell_height <= 0:
         raise ValueError("cell sizes must be positive")
     extra = tuple(c for c in region_columns if c != "NUTS_ID")
-    # Boundaries are few but costly to parse: spread them over the cores first.
-    shapes = spread_over_cores(regions) if prepared else prepare_regions(spread_over_cores(regions), keep=extra)
     spark = regions.sparkSession
+    # Boundaries are few but costly to parse: spread them over the cores first.
+    spread = regions.repartition(spark.sparkContext.defaultParallelism)
+    shapes = spread if prepared else prepare_regions(spread, keep=extra)
     # Written once as a table in the shared checkpoint folder: measured, then read by every join.
     path = scratch_path(spark, "region-index")
     _index_cells(shapes, tuple(region_columns), cell_width, cell_height).write.parquet(path)
@@ -147,21 +148,6 @@ def build_region_index(
     return RegionIndex(cells, float(cell_width), float(cell_height), tuple(region_columns), estimated <= limit, estimated)
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that has fewer partitions than the session has cores.
-
-    The containment test is CPU-bound. A large input already arrives in many
-    splits and is left alone; a small one (a single unsplittable file) would
-    otherwise be tested by one task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def containment_join(
     points: DataFrame,
     regions: DataFrame | RegionIndex,
@@ -178,7 +164,7 @@ def containment_join(
     """
     index = regions if isinstance(regions, RegionIndex) else build_region_index(regions)
     cells = F.broadcast(index.cells) if index.broadcast else index.cells
-    keyed = spread_over_cores(points).withColumn("_px_cell", F.floor(F.col(x) / F.lit(index.cell_width))).withColumn(
+    keyed = points.withColumn("_px_cell", F.floor(F.col(x) / F.lit(index.cell_width))).withColumn(
         "_py_cell", F.floor(F.col(y) / F.lit(index.cell_height))
     )
     condition = (

@@ -34,8 +34,9 @@ REQUIRED_COLUMNS = [
 ]
 
 # A quoted field (doubled quotes inside) or an unquoted field without quotes or commas.
-FIELD = r'"[^"]*(?:""[^"]*)*"|[^,"]*'
-WELL_FORMED_LINE = rf"^(?:{FIELD})(?:,(?:{FIELD}))*$"
+# Possessive repeats never step back, so a line's length is not limited by the matcher's stack.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+WELL_FORMED_LINE = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+$"
 _FIELD_AFTER_COMMA = rf",({FIELD})"
 
 def clean_line(line: Column) -> Column:

@@ -108,7 +108,7 @@ def yearly_change_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regions_without_data(spark: SparkSession, data_dir: str, year: int | str = 2019) -> DataFrame:
     """Regions left out of a year's reports because no clean reading lies inside them."""
-    present = _joined_year(spark, data_dir, year).select("NUTS_ID")
+    present = _joined_year(spark, data_dir, year).select("NUTS_ID").distinct()
     return (
         common.regions(spark, data_dir)
         .select("NUTS_ID", "CNTR_CODE")

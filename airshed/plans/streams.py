@@ -19,8 +19,8 @@ from airshed.streaming import pipelines as sp
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    pattern = f"{data_dir.rstrip('/')}/{name}*.parquet"
-    return sp.stream_files(spark, pattern, schema, base_path=data_dir, max_files_per_trigger=1)
+    pattern = f"{data_dir.rstrip('/')}/{name}[.]parquet"
+    return sp.stream_files(spark, pattern, schema, base_path=data_dir)
 
 
 def stream_clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,12 +27,17 @@ def _typed_geometry(kind, coords):
 
 
 def _geometry_problem(kind, geometry):
-    bad_vertex = F.exists(
-        F.flatten(F.flatten(geometry)), lambda v: (F.size(v) != 2) | F.exists(v, lambda n: n.isNull())
-    )
+    bad_vertex = lambda v: v.isNull() | (F.size(v) != 2) | F.exists(v, lambda n: n.isNull())
+    broken_ring = lambda r: r.isNull() | F.exists(r, bad_vertex)
+    rings = F.flatten(geometry)
+    broken = F.exists(geometry, lambda p: p.isNull() | (F.size(p) == 0)) | F.exists(rings, broken_ring)
+    unclosed = F.exists(rings, lambda r: ~F.get(r, F.lit(0)).eqNullSafe(F.get(r, F.size(r) - 1)))
+    short = F.exists(rings, lambda r: F.size(r) < 4)
     return (
         F.when(~F.coalesce(kind.isin("Polygon", "MultiPolygon"), F.lit(False)), F.concat(F.lit("unsupported geometry type "), F.coalesce(kind, F.lit("<none>"))))
-        .when(geometry.isNull() | (F.size(geometry) == 0) | bad_vertex, F.lit("broken coordinates"))
+        .when(geometry.isNull() | (F.size(geometry) == 0) | broken, F.lit("broken coordinates"))
+        .when(unclosed, F.lit("unclosed ring"))
+        .when(short, F.lit("ring of fewer than four vertices"))
     )
 
 

@@ -15,6 +15,7 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -23,7 +24,7 @@ def write_report_csv(df: DataFrame, path: str) -> None:
 
 def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV report folder back by its header, with the given column types."""
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     columns = [c.strip().split(" ", 1) for c in schema.split(",")]
     return raw.select(*[F.col(name).cast(kind).alias(name) for name, kind in columns])
 
@@ -72,3 +73,9 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
             stored = stored.where(stored_filter)
         fresh = rows.join(stored.select(*key), key, "left_anti")
     fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def write_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to this folder came to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

@@ -18,7 +18,7 @@ from airshed.operators import delivered
 from airshed.operators.cleaning import clean_measurements, for_year, rejected_measurements
 from airshed.operators.containment import RegionIndex, containment_join
 from airshed.operators.deliveries import SNAPSHOT_COLUMNS, STATISTIC_KEY, latest_delivery_snapshot
-from airshed.sources.sinks import append_new, table_exists
+from airshed.sources.sinks import append_new, table_exists, write_finished
 
 
 def stream_files(spark: SparkSession, pattern: str, schema, base_path: str | None = None,
@@ -103,12 +103,14 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch
     touched = [r["_bucket"] for r in keyed.select("_bucket").distinct().collect()]
     if not touched:
         return
-    combined = keyed
-    if table_exists(spark, target):
-        current = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
-        combined = current.unionByName(keyed)
     staging = f"{target.rstrip('/')}.staging/epoch={epoch_id}"
-    latest_delivery_snapshot(combined, columns=[*SNAPSHOT_COLUMNS, "_bucket"]).write.mode("overwrite").parquet(staging)
+    # A batch that stopped while replacing buckets left the merged rows complete in staging, and perhaps only there.
+    if not write_finished(spark, staging):
+        combined = keyed
+        if table_exists(spark, target):
+            current = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
+            combined = current.unionByName(keyed)
+        latest_delivery_snapshot(combined, columns=[*SNAPSHOT_COLUMNS, "_bucket"]).write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket").parquet(target)

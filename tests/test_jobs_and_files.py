@@ -11,11 +11,12 @@ from pyspark.errors import PySparkException
 from airshed.jobs import reports as report_jobs
 from airshed.jobs import tables as table_jobs
 from airshed.operators import delivered
+from airshed.operators.regions import prepare_regions
 from airshed.sources.geojson import features_to_regions
-from tests.helpers import RAW_COLUMNS, raw_row, square
+from airshed.sources.sinks import read_report_csv, write_report_csv
+from tests.helpers import OUTSIDE, RAW_COLUMNS, raw_row, reading, shaped, square
 
-FIVE = [("R1", square(10, 14)), ("R2", square(15, 19)), ("R3", square(20, 24)), ("R4", square(25, 29)),
-        ("R5", square(30, 34))]
+FIVE = shaped("KA", "KB", "KC", "KD", "KE")
 
 
 def _csv_field(value) -> str:
@@ -42,15 +43,16 @@ def write_inputs(workdir: str, rows: list[dict], regions=FIVE, reorder: bool = F
     return regions_path, stats
 
 
-FIFTH_ROWS = [raw_row(10, 11), raw_row(20, 16), raw_row(30, 21), raw_row(40, 26), raw_row(60, 31), raw_row(50, 99)]
+FIFTH_ROWS = [reading(v, code, i) for code, values in {"KE": [3], "KA": [7, 9], "KD": [4, 5], "KC": [1], "KB": [6]}.items()
+              for i, v in enumerate(values)] + [raw_row(80, OUTSIDE)]
 
 
 def test_region_stats_job_writes_statistics_and_refuses_existing_output(spark, workdir):
-    regions, stats = write_inputs(workdir, FIFTH_ROWS + [raw_row("9.5", 12), raw_row("10.2", 13)], reorder=True)
+    regions, stats = write_inputs(workdir, FIFTH_ROWS + [reading("9.5", "KC", 1), reading("10.2", "KC", 2)], reorder=True)
     out = report_jobs.run_region_stats(spark, regions, stats, f"{workdir}/out")
     assert out.columns == ["CountryOrTerritory", "NUTS_ID", "avg_pollution", "min_pollution", "max_pollution"]
-    r1 = out.where("NUTS_ID = 'R1'").first()
-    assert (r1["min_pollution"], r1["max_pollution"]) == (9.5, 10.2)
+    row = out.where("NUTS_ID = 'KC'").first()
+    assert (row["min_pollution"], row["max_pollution"]) == (1.0, 10.2)
     before = sorted(os.listdir(f"{workdir}/out"))
     with pytest.raises(PySparkException):
         report_jobs.run_region_stats(spark, regions, stats, f"{workdir}/out")
@@ -60,15 +62,15 @@ def test_region_stats_job_writes_statistics_and_refuses_existing_output(spark, w
 def test_fifth_region_job_reads_back_ascending_rank(spark, workdir):
     regions, stats = write_inputs(workdir, FIFTH_ROWS)
     out = report_jobs.run_fifth_region(spark, regions, stats, f"{workdir}/fifth")
-    assert [(r["NUTS_ID"], r["avg_pollution"]) for r in out.collect()] == [("R5", 60.0)]
+    assert [(r["NUTS_ID"], r["avg_pollution"]) for r in out.collect()] == [("KA", 8.0)]
 
 
 def test_top_reduction_job_exit_status(spark, workdir, capsys):
-    rows = [raw_row(10, 11, year=2018), raw_row(9, 11, year=2019), raw_row(20, 16, year=2018), raw_row(25, 16, year=2019)]
+    rows = [reading(v, code, year=y) for code, y, v in [("KD", 2018, 3), ("KD", 2019, 1), ("KE", 2018, 2), ("KE", 2019, 5)]]
     regions, stats = write_inputs(f"{workdir}/a", rows)
     assert report_jobs.main_top_reduction([regions, stats]) == 0
-    assert "Highest CO reduction in: R1" in capsys.readouterr().out
-    regions, stats = write_inputs(f"{workdir}/b", [raw_row(10, 11, year=2018)])
+    assert "Highest CO reduction in: KD" in capsys.readouterr().out
+    regions, stats = write_inputs(f"{workdir}/b", [reading(3, "KD", year=2018)])
     assert report_jobs.main_top_reduction([regions, stats]) == 1
     assert capsys.readouterr().err.strip()
     with pytest.raises(SystemExit):
@@ -76,16 +78,16 @@ def test_top_reduction_job_exit_status(spark, workdir, capsys):
 
 
 def test_co_report_lines(spark, workdir, capsys):
-    rows = FIFTH_ROWS + [raw_row(5, 11, year=2018), raw_row(70, 31, year=2018)]
+    rows = FIFTH_ROWS + [reading(5, "KC", year=2018), reading(14, "KB", year=2018)]
     regions, stats = write_inputs(workdir, rows)
     lines = report_jobs.run_co_report(spark, regions, stats).collect()
     kinds = sorted({r["report"] for r in lines})
     assert kinds == ["fifth_region", "region_stats", "top_reduction"]
     top = [r for r in lines if r["report"] == "top_reduction"][0]
-    assert (top["NUTS_ID"], top["diff"]) == ("R5", -10.0)
+    assert (top["NUTS_ID"], top["diff"]) == ("KB", -8.0)
     report_jobs.main_co_report([regions, stats])
     printed = capsys.readouterr().out
-    assert "Highest CO reduction in: R5" in printed and "|R5" in printed
+    assert "Highest CO reduction in: KB" in printed and "|KA" in printed
     with pytest.raises(SystemExit):
         report_jobs.main_co_report([regions])
 
@@ -132,6 +134,34 @@ def test_delivered_lines_parse_by_header(spark):
     assert (files["a.csv"]["data_lines"], files["a.csv"]["bad_lines"]) == (3, 1)
 
 
+def test_long_lines_are_judged_like_short_ones(spark):
+    header = DELIVERED[0][2]
+    rows = [("long.csv", 1, header), ("long.csv", 2, "," * 200_000), ("long.csv", 3, '"' + '""' * 50_000 + '"'), ("long.csv", 4, DELIVERED[1][2])]
+    bad = {r["line_no"]: r["reason"] for r in delivered.malformed_lines(lines_frame(spark, rows)).collect()}
+    assert bad == {2: "field_count", 3: "field_count"}
+    assert [r["line_no"] for r in delivered.parse_report_lines(lines_frame(spark, rows)).collect()] == [4]
+
+
+def test_report_text_with_quotes_and_line_breaks_comes_back(spark, workdir):
+    names = ['plain', 'with, comma', 'with "quotes"', "two\nlines"]
+    write_report_csv(spark.createDataFrame([(n,) for n in names], "name string"), f"{workdir}/report")
+    assert sorted(r["name"] for r in read_report_csv(spark, f"{workdir}/report", "name string").collect()) == sorted(names)
+
+
+@pytest.mark.parametrize("ring", [[[0, 0], [4, 0], [4, 4], [0, 4]], [[0, 0], [4, 4], [0, 0]], None])
+def test_broken_geojson_rings_are_named(spark, ring):
+    good = [[0, 0], [4, 0], [4, 4], [0, 0]]
+    feature = _feature("B", {"type": "Polygon", "coordinates": [good, ring]})
+    with pytest.raises(PySparkException, match="feature 3"):
+        features_to_regions(spark.createDataFrame([(3, feature)], "feature_id bigint, feature string")).collect()
+
+
+@pytest.mark.parametrize("wkt", ["POLYGON ((0 0 4, 0, 4 4, 0 0))", "POLYGON ((0 0, 4 0 4, 4, 0 0))"])
+def test_misplaced_commas_in_boundaries_are_named(spark, wkt):
+    with pytest.raises(PySparkException, match="COMMA"):
+        prepare_regions(spark.createDataFrame([("COMMA", wkt)], "NUTS_ID string, WKT string")).collect()
+
+
 def test_ingest_is_idempotent_and_typed(spark, workdir):
     lines_path = f"{workdir}/lines.parquet"
     lines_frame(spark).write.parquet(lines_path)
@@ -151,11 +181,11 @@ def test_delivered_files_region_stats(spark):
 
 
 def test_history_job_rerun_leaves_the_same_table(spark, workdir):
-    rows = [raw_row(1, 11, year=2018), raw_row(3, 11, year=2018), raw_row(5, 16, year=2019)]
-    regions, stats = write_inputs(workdir, rows)
+    rows = [reading(1, "KC", 0, year=2018), reading(3, "KC", 2, year=2018), reading(5, "KF", year=2019)]
+    regions, stats = write_inputs(workdir, rows, shaped("KC", "KF"))
     first = sorted(tuple(r) for r in table_jobs.run_region_stats_history(spark, regions, stats, f"{workdir}/h").collect())
     again = sorted(tuple(r) for r in table_jobs.run_region_stats_history(spark, regions, stats, f"{workdir}/h").collect())
-    assert first == again == [(2018, "Country_1", "R1", 2.0, 1.0, 3.0), (2019, "Country_1", "R2", 5.0, 5.0, 5.0)]
+    assert first == again == [(2018, "Norland", "KC", 2.0, 1.0, 3.0), (2019, "Norland", "KF", 5.0, 5.0, 5.0)]
 
 
 def _feature(nuts_id, geometry, name="Zenartø"):

@@ -9,26 +9,22 @@ from airshed.operators import reports as rep
 from airshed.operators.cleaning import clean_measurements, for_year, for_years, rejected_measurements
 from airshed.operators.containment import build_region_index, containment_join
 from airshed.operators.regions import parse_regions
-from tests.helpers import raw_frame, raw_row, regions_frame, square
+from tests.helpers import OUTSIDE, raw_frame, raw_row, reading, regions_frame, shaped, square
 
-FIVE_SQUARES = [("R1", square(10, 14)), ("R2", square(15, 19)), ("R3", square(20, 24)), ("R4", square(25, 29)),
-                ("R5", square(30, 34))]
+FIVE_REGIONS = shaped("KA", "KB", "KC", "KD", "KE")
 
 
 def joined(spark, regions, rows):
     return containment_join(clean_measurements(raw_frame(spark, rows)), build_region_index(regions_frame(spark, regions)))
 
 
-def test_cleaning_keeps_only_valid_verified_covered_rows(spark):
-    rows = [
-        raw_row(5.0, (19.4, 51.7), "Country_1", DataCoverage="91"),
-        raw_row(5.0, (19.4, 51.7), "Country_2", Validity="Not valid", DataCoverage="91"),
-        raw_row(5.0, (19.4, 51.7), "Country_3", Verification="Not verified", DataCoverage="91"),
-        raw_row(5.0, (19.4, 51.7), "Country_4", DataCoverage="89"),
-    ]
-    out = clean_measurements(raw_frame(spark, rows)).collect()
-    assert len(out) == 1
-    assert (out[0]["CountryOrTerritory"], out[0]["x"], out[0]["y"]) == ("Country_1", 19.4, 51.7)
+def test_cleaning_asks_for_every_quality_mark_at_once(spark):
+    marks = {"Validity": "Not valid", "Verification": "Preliminary verified", "DataCoverage": "12.5"}
+    rows = [reading(0.7, "KB", 1, "all good")]
+    rows += [reading(0.7, "KB", 1, f"bad {name}", **{name: value}) for name, value in marks.items()]
+    rows += [reading(0.7, "KB", 1, "all bad", **marks)]
+    assert [(r["CountryOrTerritory"], r["x"], r["y"]) for r in clean_measurements(raw_frame(spark, rows)).collect()] == [
+        ("all good", 17.0, 1.0)]
 
 
 def test_cleaning_edge_values(spark):
@@ -57,17 +53,17 @@ def test_cleaning_edge_values(spark):
     assert len(reasons) + len(kept) == len(rows)
 
 
-def test_region_parsing_keeps_closing_vertex(spark):
-    geometry = parse_regions(regions_frame(spark, [("R1", square(10, 14))])).first()["geometry"]
-    assert len(geometry) == 1 and len(geometry[0]) == 1 and len(geometry[0][0]) == 5
+def test_region_parsing_keeps_parts_holes_and_closing_vertices(spark):
+    shapes = {r["NUTS_ID"]: r["geometry"] for r in parse_regions(regions_frame(spark, shaped("KB", "KC", "KD"))).collect()}
+    vertices = {code: [[len(ring) for ring in part] for part in parts] for code, parts in shapes.items()}
+    assert vertices == {"KB": [[7]], "KC": [[5, 5]], "KD": [[4], [5]]}
 
 
 def test_statistics_per_country_and_region(spark):
-    regions = [("R1", square(10, 20)), ("R2", square(30, 40))]
-    rows = [raw_row(10, 11), raw_row(20, 12), raw_row(30, 13), raw_row(1, 31, "Country_2"), raw_row(3, 32, "Country_2"),
-            raw_row(99, 99, "Country_X")]
-    got = {(r[0], r[1]): tuple(r[2:]) for r in rep.region_stats(joined(spark, regions, rows)).collect()}
-    assert got == {("Country_1", "R1"): (20.0, 10.0, 30.0), ("Country_2", "R2"): (2.0, 1.0, 3.0)}
+    rows = [reading(v, "KD", i) for i, v in enumerate([0.25, 1.5, 4.25])]
+    rows += [reading(8, "KD", 1, "Sudmark"), reading(2, "KC", 2, "Sudmark"), raw_row(99, OUTSIDE, "Sudmark")]
+    got = {(r[0], r[1]): tuple(r[2:]) for r in rep.region_stats(joined(spark, FIVE_REGIONS, rows)).collect()}
+    assert got == {("Norland", "KD"): (2.0, 0.25, 4.25), ("Sudmark", "KD"): (8.0, 8.0, 8.0), ("Sudmark", "KC"): (2.0, 2.0, 2.0)}
 
 
 def test_statistics_compare_numbers_not_text(spark):
@@ -82,48 +78,43 @@ def test_empty_input_gives_no_rows(spark):
 
 
 def test_fifth_region_ascending_and_descending(spark):
-    rows = [raw_row(10, 11), raw_row(20, 16), raw_row(30, 21), raw_row(40, 26), raw_row(60, 31), raw_row(50, 99)]
-    averages = rep.region_country_average(joined(spark, FIVE_SQUARES, rows))
-    assert [r["NUTS_ID"] for r in rep.nth_region(averages, 5, descending=False).collect()] == ["R5"]
-    assert [r["NUTS_ID"] for r in rep.nth_region(averages, 5, descending=True).collect()] == ["R1"]
+    averages = {"KE": [1, 2], "KC": [3], "KA": [2, 8], "KF": [6], "KB": [7, 9], "KD": [11]}
+    rows = [reading(v, code, i) for code, values in averages.items() for i, v in enumerate(values)]
+    means = rep.region_country_average(joined(spark, shaped(*averages), rows))
+    assert [r["NUTS_ID"] for r in rep.nth_region(means, 5, descending=False).collect()] == ["KB"]
+    assert [r["NUTS_ID"] for r in rep.nth_region(means, 5, descending=True).collect()] == ["KC"]
 
 
 def test_fifth_region_ties_and_short_countries(spark):
-    tied = [raw_row(10, 11), raw_row(20, 16), raw_row(30, 21), raw_row(40, 26), raw_row(50, 31)]
-    extra = [("R6", square(35, 39))]
-    rows = tied + [raw_row(50, 36)] + [raw_row(1, 11, "Short"), raw_row(2, 16, "Short"), raw_row(3, 21, "Short"),
-                                       raw_row(4, 26, "Short")]
-    averages = rep.region_country_average(joined(spark, FIVE_SQUARES + extra, rows))
-    fifth = sorted((r[0], r[1]) for r in rep.nth_region(averages, 5).collect())
-    assert fifth == [("Country_1", "R5"), ("Country_1", "R6")]
+    rows = [reading(v, code) for code, v in {"KF": 4, "KE": 3, "KD": 2, "KC": 1, "KB": 5, "KA": 5}.items()]
+    rows += [reading(v, code, 0, "Fourland") for code, v in {"KA": 4, "KB": 3, "KC": 2, "KD": 1}.items()]
+    means = rep.region_country_average(joined(spark, [*FIVE_REGIONS, *shaped("KF")], rows))
+    assert sorted((r[0], r[1]) for r in rep.nth_region(means, 5).collect()) == [("Norland", "KA"), ("Norland", "KB")]
 
 
 def test_largest_reduction(spark):
-    rows = [raw_row(10, 11, year=2018), raw_row(20, 16, year=2018), raw_row(30, 21, year=2018),
-            raw_row(9, 11, year=2019), raw_row(25, 16, year=2019), raw_row(25, 21, year=2019)]
-    averages = rep.region_year_average(joined(spark, FIVE_SQUARES[:3], rows))
-    change = rep.yearly_change(averages, 2018, 2019)
-    assert rep.top_reduction(change).first()["NUTS_ID"] == "R3"
+    levels = {"KB": (6.0, 2.5), "KC": (9.0, 8.0), "KE": (1.0, 4.0), "KA": (5.0, None)}
+    rows = [reading(v, code, i, year=2018 + i) for code, pair in levels.items() for i, v in enumerate(pair) if v]
+    change = rep.yearly_change(rep.region_year_average(joined(spark, FIVE_REGIONS, rows)), 2018, 2019)
+    assert rep.top_reduction(change).first()["NUTS_ID"] == "KB"
     ranking = [(r["position"], r["NUTS_ID"]) for r in rep.reduction_ranking(change).orderBy("position").collect()]
-    assert ranking == [(1, "R3"), (2, "R1"), (3, "R2")]
+    assert ranking == [(1, "KB"), (2, "KC"), (3, "KE")]
 
 
-def test_reduction_ties_single_years_and_all_rising(spark):
-    rows = [raw_row(10, 11, year=2016), raw_row(10, 16, year=2016), raw_row(7, 21, year=2016),
-            raw_row(12, 11, year=2017), raw_row(12, 16, year=2017), raw_row(50, 26, year=2017)]
-    averages = rep.region_year_average(joined(spark, FIVE_SQUARES, rows))
-    change = rep.yearly_change(averages, 2016, 2017)
-    assert sorted(r["NUTS_ID"] for r in change.collect()) == ["R1", "R2"]
+def test_smallest_rise_is_reported_when_every_region_rose(spark):
+    rows = [reading(v, code, i, year=2018 + i) for code, pair in {"KC": (1, 7), "KA": (2, 2.5)}.items() for i, v in enumerate(pair)]
+    change = rep.yearly_change(rep.region_year_average(joined(spark, FIVE_REGIONS, rows)), 2018, 2019)
     top = rep.top_reduction(change).first()
-    assert (top["NUTS_ID"], top["diff"]) == ("R1", 2.0)
+    assert (change.count(), top["NUTS_ID"], top["diff"]) == (2, "KA", 0.5)
 
 
 def test_no_region_in_both_years_gives_no_row(spark):
-    rows = [raw_row(10, 11, year=2018), raw_row(9, 16, year=2019)]
-    change = rep.yearly_change(rep.region_year_average(joined(spark, FIVE_SQUARES, rows)), 2018, 2019)
+    rows = [reading(3, "KD", year=2018), reading(2, "KE", year=2019)]
+    change = rep.yearly_change(rep.region_year_average(joined(spark, FIVE_REGIONS, rows)), 2018, 2019)
     assert rep.top_reduction(change).count() == 0
 
 
+
 @pytest.mark.parametrize("years", [(19, 2019), (2019, 2018), (2019, 2019), ("20a9", 2020)])
 def test_bad_years_are_rejected_before_reading(spark, years):
     clean = clean_measurements(raw_frame(spark, []))
@@ -137,8 +128,8 @@ def test_single_year_must_have_four_digits(spark):
 
 
 def test_yearly_change_all_years_breaks_on_gaps(spark):
-    rows = [raw_row(1, 11, year=2013), raw_row(2, 11, year=2014), raw_row(4, 11, year=2016)]
-    out = rep.yearly_change_all_years(rep.region_year_average(joined(spark, FIVE_SQUARES, rows))).collect()
+    rows = [reading(v, "KB", year=y) for y, v in {2013: 1, 2014: 2, 2016: 4}.items()]
+    out = rep.yearly_change_all_years(rep.region_year_average(joined(spark, FIVE_REGIONS, rows))).collect()
     assert [(r["ReportingYear"], r["diff"]) for r in out] == [(2014, 1.0)]
 
 
