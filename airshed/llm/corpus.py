@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from airshed.session import scratch_path
 
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
+
 
 def texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Columns ``id`` and ``text`` of the documents, a null text counting as empty.
@@ -21,11 +26,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once into the shared folder of the session and read it back.
 
     Later steps start from the written files: they neither compute it again
-    nor depend on the executors that did.
+    nor depend on the executors that did. The shuffle files behind it are
+    of no more use and are removed at once. Texts are long, so Python gets
+    them in smaller batches than usual.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    before = {key: spark.conf.get(key) for key in WRITE_SETTINGS}
+    for key, value in WRITE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

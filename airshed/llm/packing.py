@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.corpus import documents, stored, texts
-from airshed.llm.word_encoding import share_encoder, split_words, tokenizer_json, worker_encoder
+from airshed.llm.word_encoding import share_encoder, tokenizer_json, worker_encoder
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
@@ -39,14 +39,14 @@ def token_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS)
         encoder = worker_encoder(*shared)
         for batch in batches:
             rows = []
-            for doc_id, words in zip(batch["id"], batch["words"]):
-                ids = encoder.encode(words.tolist()) + end
+            for doc_id, text in zip(batch["id"], batch["text"]):
+                ids = encoder.encode(text) + end
                 for at in range(0, len(ids), 4 * size):
                     piece = ids[at:at + 4 * size]
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return docs.select("id", split_words(F.col("text")).alias("words")).mapInPandas(cut, PIECES)
+    return docs.select("id", "text").mapInPandas(cut, PIECES)
 
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:

@@ -24,6 +24,10 @@ from airshed.llm.window_anchors import anchored_windows
 #: Bits of the filter that remembers shared anchors. A fuller filter lets more
 #: anchors through, which costs time and changes no result.
 FILTER_BITS = 28
+#: Contexts whose content a task remembers to have given.
+REMEMBERED = 200_000
+#: Contexts that are compared side by side, at least.
+TOGETHER = 20_000
 SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -67,25 +71,32 @@ def shared_anchors(docs: DataFrame, units: Units) -> np.ndarray:
 def find_contexts(docs: DataFrame, units: Units) -> DataFrame:
     """Each place where an anchor shared with another document occurs.
 
-    ``content`` is given once for equal contexts of a batch of documents and is null for the others.
+    ``content`` is given once for equal contexts of a partition, or a few times, and is null for the others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, units))
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = shared.value
+        bits, seen = shared.value, set()
         for batch in batches:
-            rows, seen = [], set()
+            found, digests, contents = [], [], []
             for doc_id, text in zip(batch["id"], batch["text"]):
                 parts, hashes = units.split(text)
                 anchors, first, last = anchored_windows(hashes, units.window, units.gram)
                 bit = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 held = np.flatnonzero((bits[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1))
-                for anchor, a, b in zip(anchors[held].view(np.int64).tolist(), first[held].tolist(), last[held].tolist()):
+                anchors, first, last = anchors[held].view(np.int64), first[held], last[held]
+                found.append((anchors, np.full(len(held), doc_id), first, last - first + 1))
+                for anchor, a, b in zip(anchors.tolist(), first.tolist(), last.tolist()):
                     content = units.cut(parts, a, b + units.window)
                     digest = xxhash.xxh3_64_intdigest(content) - (1 << 63)
-                    rows.append((anchor, digest, doc_id, a, b - a + 1, None if (anchor, digest) in seen else content))
-                    seen.add((anchor, digest))
-            yield pd.DataFrame(rows, columns=["anchor", "digest", "id", "start", "windows", "content"])
+                    digests.append(digest)
+                    contents.append(None if anchor ^ digest in seen else content)
+                    seen.add(anchor ^ digest)
+            if digests:
+                columns = dict(zip(("anchor", "id", "start", "windows"), map(np.concatenate, zip(*found))))
+                yield pd.DataFrame({**columns, "digest": digests, "content": contents})
+            if len(seen) > REMEMBERED:
+                seen = set()
 
     return docs.mapInPandas(contexts, "anchor long, digest long, id long, start int, windows int, content binary")
 
@@ -96,11 +107,11 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataF
     for batch in batches:
         if len(batch):
             last = int(np.searchsorted(batch[key].to_numpy(), batch[key].iloc[-1]))
-            if last or (rest and rest[0][key].iloc[-1] != batch[key].iloc[0]):
-                begun = pd.concat([*rest, batch.iloc[:last]], ignore_index=True)
-                yield begun
-                rest = []
-            rest.append(batch.iloc[last:])
+            whole = last > 0 or (rest and rest[-1][key].iloc[-1] != batch[key].iloc[0])
+            if whole and sum(map(len, rest)) + last >= TOGETHER:
+                yield pd.concat([*rest, batch.iloc[:last]], ignore_index=True)
+                rest, batch = [], batch.iloc[last:]
+            rest.append(batch)
     if rest:
         yield pd.concat(rest, ignore_index=True)
 
@@ -115,6 +126,7 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
     places = stored(find_contexts(docs.where("id is not null"), units), "contexts")
     distinct = places.groupBy("anchor", "digest").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.max("content").alias("content"), F.max("windows").alias("windows"))
+    distinct = stored(distinct, "distinct-contexts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, "anchor"):

@@ -23,7 +23,7 @@ from airshed.llm.corpus import documents, texts
 from airshed.llm.repeated_windows import SPANS, Context, Units, removed_units, repeated_spans
 
 WINDOW_BYTES = 50
-GRAM_BYTES = 20
+GRAM_BYTES = 24
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -15,10 +15,21 @@ PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
 def gram_hashes(units: np.ndarray, gram: int) -> np.ndarray:
-    """Hashes of all runs of ``gram`` units, built from runs of doubling length."""
+    """Hashes of all runs of ``gram`` units, built from runs of doubling length.
+
+    Of bytes, ``gram`` is a multiple of 8 or less than that.
+    """
     n = len(units) - gram + 1
-    total, at, size, run = None, 0, 1, units.astype(np.uint64) * PRIME
+    if units.dtype == np.uint8 and gram >= 8:  # eight bytes are read as one number
+        run, size = np.empty(len(units) - 7, dtype=np.uint64), 8
+        for offset in range(8):
+            whole = units[offset:offset + (len(units) - offset) // 8 * 8]
+            run[offset::8] = np.frombuffer(whole, dtype="<u8")
+        run *= PRIME
+    else:
+        run, size = units.astype(np.uint64) * PRIME, 1
     run ^= run >> np.uint64(32)
+    total, at = None, 0
     while True:
         if gram & size:
             part = run[at:at + n]

@@ -1,30 +1,32 @@
 """Encode texts to token ids word by word, each distinct word once, and decode them again.
 
-Tokenizers with a white-space-free vocabulary treat every word on its own, so
-the ids of a text are the ids of its words in order. Merging byte pairs is
-the slow part and most words repeat, hence a table of distinct words: Spark
-splits and counts them, encodes the repeated ones once each, and every text
-then picks its ids from the table by word position.
+Tokenizers that drop white space treat every word on its own, so the ids of a
+text are the ids of its words in order. Merging byte pairs is the slow part and
+most words repeat. Each Python worker therefore keeps a table of the distinct
+words that it has met in all its partitions: a word is encoded when it is new,
+and texts pick their ids from the table by word position. Decoding looks every
+id up in the table of pieces.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airshed.llm.corpus import documents, stored, texts
+from airshed.llm.corpus import documents, texts
 
-#: Unicode white space, which the tokenizer drops between words.
-WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
-#: Most words a table may hold: about 100 MB in a Python worker.
-TABLE_WORDS = 1 << 19
+#: Words are separated by Unicode white space, which the tokenizer drops.
+WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+#: Words in each of a worker's two tables, about 40 MB.
+TABLE_WORDS = 200_000
 
 
 def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -34,89 +36,56 @@ def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -
 
 
 class WordEncoder:
-    """Ids of white-space-separated words, each as little-endian unsigned 32-bit numbers in bytes.
+    """A table of distinct words with their ids, as little-endian unsigned 32-bit numbers in bytes."""
 
-    ``table`` starts with the words given. A word that it lacks is encoded
-    where it first occurs and kept for later texts; at most ``room`` words
-    are kept this way before they are forgotten and learned anew.
-    """
-
-    def __init__(self, definition: str, table: dict[str, bytes] | None = None, room: int = TABLE_WORDS):
+    def __init__(self, definition: str, room: int = TABLE_WORDS):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.table = {"": b""} | (table or {})
         self.room = room
-        self.learned: list[str] = []
+        self.table: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
-    def encode(self, words: list[str]) -> bytes:
+    def encode(self, text: str) -> bytes:
+        words = WORD.findall(text)
         new = {w for w in words if w not in self.table}
-        if new and len(self.learned) + len(new) > self.room:
-            for word in self.learned:
-                del self.table[word]
-            self.learned = []
-            new = {w for w in words if w not in self.table}
         if new:
+            if len(self.table) + len(new) > self.room:  # words still in use move over from the table before
+                self.earlier, self.table = self.table, {}
+                new = set(words)
             self.learn(new)
         return b"".join([self.table[w] for w in words])
 
     def learn(self, new: set[str]) -> None:
-        # Punctuation that closes a word after a plain letter is a token run of its own: "end.," is "end" and ".,".
-        stems = {w: s for w in new if (s := w.rstrip(".,;:!?")) != w and s[-1:].isascii() and s[-1:].isalpha()}
-        parts = (new - stems.keys()) | set(stems.values()) | {w[len(s):] for w, s in stems.items()}
-        parts = [p for p in parts if p not in self.table]
-        for part, encoding in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+        kept = {w: self.earlier[w] for w in new if w in self.earlier}
+        self.table.update(kept)
+        new = [w for w in new if w not in kept]
+        # The vocabulary is lower case, and punctuation that closes a word after a plain letter is a token run
+        # of its own: "End.," is "end" and ".,".
+        stems = [w.rstrip(".,;:!?") for w in new]
+        stems = [s if s[-1:].isascii() and s[-1:].isalpha() else w for w, s in zip(new, stems)]
+        parts = [(s.lower() if s.isascii() and "<|" not in s else s, w[len(s):]) for w, s in zip(new, stems)]
+        missing = [p for p in {p for pair in parts for p in pair} if p not in self.table and p not in self.earlier]
+        for part, encoding in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
             self.table[part] = np.array(encoding.ids, dtype="<u4").tobytes()
-        self.table.update({w: self.table[s] + self.table[w[len(s):]] for w, s in stems.items()})
-        self.learned += [*parts, *stems]
+        find = lambda part: self.table[part] if part in self.table else self.earlier[part]
+        self.table.update({w: find(stem) + find(end) for w, (stem, end) in zip(new, parts)})
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
 def worker_encoder(key: str, shared) -> WordEncoder:
-    """This Python worker's encoder for a broadcast ``(definition, table)``, kept between its tasks."""
+    """This Python worker's encoder for a broadcast definition, kept between its tasks."""
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(*shared.value)
+        _ENCODERS[key] = WordEncoder(shared.value)
     return _ENCODERS[key]
 
 
-def share_encoder(spark: SparkSession, definition: str, table: dict[str, bytes] | None = None) -> tuple:
+def share_encoder(spark: SparkSession, definition: str) -> tuple:
     """Arguments of :func:`worker_encoder` for tasks of this session."""
-    return uuid.uuid4().hex, spark.sparkContext.broadcast((definition, table))
-
-
-def split_words(text: Column) -> Column:
-    return F.split(text, WHITE_SPACE)
-
-
-def word_table(docs: DataFrame, definition: str, most: int = TABLE_WORDS) -> DataFrame:
-    """``word``, ``ids`` of the words that occur in more than one text, each encoded once.
-
-    Of more than ``most`` such words the table keeps the most frequent: all
-    above the lowest number of texts at which they fit. Words outside the
-    table are encoded where they stand, so the limit bounds memory and
-    changes no result.
-    """
-    words = docs.select(F.explode(F.array_distinct(split_words(F.col("text")))).alias("word"))
-    counted = stored(words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "word-counts")
-    by_count = counted.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("words")).collect()
-    least, room = 10_001, most
-    for row in sorted(by_count, reverse=True):
-        room -= row["words"]
-        if room < 0:
-            break
-        least = row["n"]
-    shared = share_encoder(docs.sparkSession, definition)
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = worker_encoder(*shared)
-        for batch in batches:
-            encoder.encode(batch["word"].tolist())
-            yield pd.DataFrame({"word": batch["word"], "ids": batch["word"].map(encoder.table)})
-
-    return counted.where(F.col("n") >= least).select("word").mapInPandas(encode, "word string, ids binary")
+    return uuid.uuid4().hex, spark.sparkContext.broadcast(definition)
 
 
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
@@ -127,21 +96,18 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     (the tokens' pieces joined by spaces, as this kind of vocabulary has no
     other decoder). Empty texts have no ids and decode to an empty text.
     """
-    known = word_table(docs, definition).toArrow()
-    table = dict(zip(known["word"].to_pylist(), known["ids"].to_pylist()))
-    shared = share_encoder(docs.sparkSession, definition, table)
+    shared = share_encoder(docs.sparkSession, definition)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = worker_encoder(*shared)
         tokenizer = encoder.tokenizer
         pieces = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], dtype=object)
         for batch in batches:
-            ids = [encoder.encode(list(words)) for words in batch["words"]]
+            ids = [encoder.encode(text) for text in batch["text"]]
             decoded = [" ".join(pieces[np.frombuffer(i, dtype="<u4")]) for i in ids]
             yield pd.DataFrame({"id": batch["id"], "ids": ids, "decoded": decoded})
 
-    words = docs.select("id", split_words(F.col("text")).alias("words"))
-    return words.mapInPandas(encode, "id long, ids binary, decoded string")
+    return docs.select("id", "text").mapInPandas(encode, "id long, ids binary, decoded string")
 
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
