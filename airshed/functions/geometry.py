@@ -1,10 +1,10 @@
 """Column expressions over parsed boundaries (polygons -> rings -> [x, y]).
 
 Containment uses the even-odd (crossing number) rule on a horizontal ray cast
-towards +x: a point is inside when the ray crosses the region's edges an odd
-number of times, counting every ring of every part, which handles holes and
-multi-part regions without knowing ring direction. A point on any edge or
-vertex is on the boundary and lies in no region. The test needs only
+towards +x: a point is inside a part when the ray crosses the part's edges an
+odd number of times, counting its outer ring and its holes, whatever their
+direction. It is inside a region when it is inside one of its parts. A point on
+an edge or vertex of a part is not inside that part. The test needs only
 multiplication and comparison, so it is exact for points that lie exactly on
 a vertex or on an axis-parallel edge.
 """
@@ -41,14 +41,14 @@ def bounds(geometry: str | Column) -> list[Column]:
     ]
 
 
-def strictly_inside(edges: str, x: str, y: str) -> Column:
-    """True when the point ``(x, y)`` lies strictly inside the area bounded by ``edges``.
+def strictly_inside(parts: str, x: str, y: str) -> Column:
+    """True when the point ``(x, y)`` lies strictly inside one of the areas in ``parts``, each an array of edges.
 
-    Arguments are column names. ``edges`` must hold every edge that the
-    point's rightward ray could meet or that could pass through the point;
-    edges that can do neither are harmless.
+    Arguments are column names. A part must hold every edge that the point's
+    rightward ray could meet or that could pass through the point; edges that
+    can do neither are harmless.
     """
-    return F.expr(strictly_inside_sql(f"`{edges}`", f"`{x}`", f"`{y}`"))
+    return F.expr(f"exists(`{parts}`, part -> {strictly_inside_sql('part', f'`{x}`', f'`{y}`')})")
 
 
 def strictly_inside_sql(edges_sql: str, x_sql: str, y_sql: str) -> str:

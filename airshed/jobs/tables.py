@@ -34,6 +34,10 @@ from airshed.sources.tables import read_measurements, read_regions
 
 HISTORY_COLUMNS = ["ReportingYear", "CountryOrTerritory", "NUTS_ID", "avg_pollution", "min_pollution", "max_pollution"]
 LINE_KEY = ["file_name", "line_no"]
+INGESTED_SCHEMA = (
+    "file_name string, line_no bigint, CountryOrTerritory string, ReportingYear int, x double, y double, "
+    "Pollutant string, Validity string, Verification string, DataCoverage double, AQValue double"
+)
 
 
 def region_stats_history(regions: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def run_region_stats_history(spark: SparkSession, regions_path: str, measurement
     """Recompute all years and replace their partitions of ``table``; return the table."""
     stats = region_stats_history(read_regions(spark, regions_path), read_measurements(spark, measurements_path))
     write_partitioned(stats, table, ["ReportingYear"], mode="overwrite")
-    return spark.read.parquet(table).select(*HISTORY_COLUMNS)
+    return spark.read.schema(stats.schema).parquet(table).select(*HISTORY_COLUMNS)
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine: str, file_report: str | None = None) -> None:
@@ -68,7 +72,8 @@ def run_ingest_deliveries(spark: SparkSession, lines_path: str, table: str, quar
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(
+    """The typed table; it has no rows while no line could be parsed."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table).select(
         "file_name", "line_no", "CountryOrTerritory", "ReportingYear", "x", "y", "Pollutant",
         "Validity", "Verification", "DataCoverage", "AQValue",
     )

@@ -13,6 +13,8 @@ followed by an exact even-odd test (a partition-based spatial join):
   cells are dropped from the index.
 * Each point gets exactly one cell, so a (point, region) pair appears at most
   once and no de-duplication is needed.
+* The edges of each part of a region stay together: a point is inside a region
+  when it is inside one of its parts, so parts may overlap.
 * The region side, the *region index*, depends only on the boundaries, never
   on the number of readings. It is written once as a table in the shared
   checkpoint folder, and its size is measured before it is broadcast;
@@ -44,7 +46,7 @@ MAX_BROADCAST_CONF = "airshed.join.maxBroadcastBytes"
 
 @dataclass(frozen=True)
 class RegionIndex:
-    """Region edges grouped by grid cell, with the decision whether to broadcast."""
+    """Region edges grouped by grid cell and part, with the decision whether to broadcast."""
 
     cells: DataFrame
     cell_width: float
@@ -56,10 +58,13 @@ class RegionIndex:
 
 def _index_cells(prepared: DataFrame, region_columns: tuple[str, ...], cell_width: float, cell_height: float) -> DataFrame:
     keyed = prepared.withColumn("_region_key", F.monotonically_increasing_id())
-    rings = keyed.select("_region_key", *region_columns, "xmin", F.explode(geo.all_rings("geometry")).alias("_ring"))
+    parts = keyed.select("_region_key", *region_columns, F.posexplode("geometry").alias("_part", "_rings"))
+    # A region's parts are indexed each on its own, from the part's leftmost cell on.
+    rings = parts.withColumn("xmin", geo.bounds(F.array("_rings"))[0]).withColumn("_ring", F.explode("_rings"))
     # One row per edge: vertex i to vertex i + 1 of each closed ring.
+    part = ["_region_key", *region_columns, "_part"]
     starts = rings.where(F.size("_ring") >= 2).select(
-        "_region_key", *region_columns, "xmin", "_ring",
+        *part, "xmin", "_ring",
         F.explode(F.sequence(F.lit(0), F.size("_ring") - 2)).alias("_i"),
     )
     ring = F.col("_ring")
@@ -69,27 +74,26 @@ def _index_cells(prepared: DataFrame, region_columns: tuple[str, ...], cell_widt
         ring[F.col("_i") + 1][0].alias("x2"),
         ring[F.col("_i") + 1][1].alias("y2"),
     )
-    e = starts.select("_region_key", *region_columns, "xmin", edge.alias("edge"))
+    e = starts.select(*part, "xmin", edge.alias("edge"))
     lo_y = F.least(F.col("edge.y1"), F.col("edge.y2"))
     hi_y = F.greatest(F.col("edge.y1"), F.col("edge.y2"))
     hi_x = F.greatest(F.col("edge.x1"), F.col("edge.x2"))
     spread = e.select(
-        "_region_key",
-        *region_columns,
+        *part,
         F.explode(cell_range(lo_y, hi_y, cell_height)).alias("_cell_y"),
         cell_range(F.col("xmin"), hi_x, cell_width).alias("_cells_x"),
         "edge",
-    ).select("_region_key", *region_columns, "_cell_y", F.explode("_cells_x").alias("_cell_x"), "edge")
-    cells = spread.groupBy("_region_key", *region_columns, "_cell_x", "_cell_y").agg(
-        F.collect_list("edge").alias("_edges")
+    ).select(*part, "_cell_y", F.explode("_cells_x").alias("_cell_x"), "edge")
+    cells = spread.groupBy(*part, "_cell_x", "_cell_y").agg(F.collect_list("edge").alias("_edges"))
+    return _classify_cells(cells, cell_width, cell_height).groupBy("_region_key", *region_columns, "_cell_x", "_cell_y").agg(
+        F.collect_list("_edges").alias("_parts"), F.bool_or("_inside").alias("_inside")
     )
-    return _classify_cells(cells, cell_width, cell_height)
 
 
 def _classify_cells(cells: DataFrame, cell_width: float, cell_height: float) -> DataFrame:
     """Drop the edge lists of cells that no edge crosses.
 
-    Such a cell lies wholly inside or wholly outside its region, so testing
+    Such a cell lies wholly inside or wholly outside its part of a region, so testing
     its centre once decides every point in it: inside cells keep an empty
     edge list and ``_inside`` set, outside cells are dropped. A cell counts as
     crossed when an edge's bounding box meets the cell widened by 1% on each
@@ -142,7 +146,7 @@ def build_region_index(
     if limit is None:
         limit = int(spark.conf.get(MAX_BROADCAST_CONF, str(DEFAULT_MAX_BROADCAST_BYTES)))
     size_row = cells.agg(
-        F.count(F.lit(1)).alias("cells"), F.coalesce(F.sum(F.size("_edges")), F.lit(0)).alias("edges")
+        F.count(F.lit(1)).alias("cells"), F.coalesce(F.sum(F.size(F.flatten("_parts"))), F.lit(0)).alias("edges")
     ).first()
     estimated = int(size_row["cells"]) * _BYTES_PER_CELL + int(size_row["edges"]) * _BYTES_PER_EDGE
     return RegionIndex(cells, float(cell_width), float(cell_height), tuple(region_columns), estimated <= limit, estimated)
@@ -170,7 +174,7 @@ def containment_join(
     condition = (
         (F.col("_px_cell") == F.col("_cell_x"))
         & (F.col("_py_cell") == F.col("_cell_y"))
-        & (F.col("_inside") | geo.strictly_inside("_edges", x, y))
+        & (F.col("_inside") | geo.strictly_inside("_parts", x, y))
     )
     joined = keyed.join(cells, condition, how)
     if how in ("left_anti", "left_semi"):

@@ -97,17 +97,24 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch
     The table is split into ``buckets`` partitions by a hash of the statistic
     key; only the partitions a batch touches are read, merged and replaced.
     The merge keeps, per statistic, the rows with the greatest time, so it is
-    order-independent and a replayed batch changes nothing.
+    order-independent and a replayed batch changes nothing. Partition names
+    end with the number of buckets; a table split into another number is
+    refused, as its rows would be looked for in the wrong partitions.
     """
-    keyed = batch.select(*SNAPSHOT_COLUMNS).withColumn("_bucket", F.pmod(F.xxhash64(*STATISTIC_KEY), F.lit(buckets)))
+    number = F.pmod(F.xxhash64(*STATISTIC_KEY), F.lit(buckets))
+    keyed = batch.select(*SNAPSHOT_COLUMNS).withColumn("_bucket", F.concat(number, F.lit(f"-of-{buckets}")))
     touched = [r["_bucket"] for r in keyed.select("_bucket").distinct().collect()]
     if not touched:
         return
+    exists = table_exists(spark, target)
+    stored = spark.read.parquet(target).select("_bucket").first() if exists else None
+    if stored is not None and not str(stored["_bucket"]).endswith(f"-of-{buckets}"):
+        raise ValueError(f"{target} is not split into {buckets} buckets: it has a partition {stored['_bucket']}")
     staging = f"{target.rstrip('/')}.staging/epoch={epoch_id}"
     # A batch that stopped while replacing buckets left the merged rows complete in staging, and perhaps only there.
     if not write_finished(spark, staging):
         combined = keyed
-        if table_exists(spark, target):
+        if exists:
             current = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
             combined = current.unionByName(keyed)
         latest_delivery_snapshot(combined, columns=[*SNAPSHOT_COLUMNS, "_bucket"]).write.mode("overwrite").parquet(staging)

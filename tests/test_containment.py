@@ -48,6 +48,15 @@ def test_overlap_gives_one_row_per_region(spark):
     assert regions_of(spark, [("both", 38.5, 3.0)]) == [("both", "LEFT"), ("both", "RIGHT")]
 
 
+def test_overlapping_parts_of_one_region_match_once(spark):
+    shape = "MULTIPOLYGON (((0 0, 6 0, 6 6, 0 6, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1)), ((4 0, 9 0, 9 6, 4 6, 4 0)))"
+    points = [("both", 5.0, 3.0), ("first", 3.0, 3.0), ("second", 8.0, 3.0), ("hole", 1.5, 1.5), ("edge_inside_other", 6.0, 3.0),
+              ("between", 9.5, 3.0)]
+    for cells in ({}, {"cell_width": 3.0, "cell_height": 2.0}, {"cell_width": 40.0, "cell_height": 40.0}):
+        found = regions_of(spark, points, [("TWO", shape)], **cells)
+        assert found == [("both", "TWO"), ("edge_inside_other", "TWO"), ("first", "TWO"), ("second", "TWO")]
+
+
 def test_null_coordinates_match_nothing(spark):
     pts = spark.createDataFrame([("a", None, 1.0), ("b", 1.0, None)], "id string, x double, y double")
     index = build_region_index(regions_frame(spark, SHAPES))

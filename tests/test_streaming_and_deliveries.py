@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
+import pytest
+
 from airshed.operators import deliveries as dl
 from airshed.operators.cleaning import clean_measurements
 from airshed.operators.containment import build_region_index
@@ -98,6 +101,18 @@ def test_merge_stream_equals_snapshot_in_any_order(spark, workdir):
         assert _values(sp.read_current(spark, f"{base}/cur")) == _values(dl.latest_delivery_snapshot(raw))
 
 
+def test_merge_after_a_stop_between_removing_and_replacing_a_bucket(spark, workdir):
+    raw = deliveries(spark)
+    target = f"{workdir}/cur"
+    sp.merge_into_current(spark, raw, target, 0, buckets=1)
+    # The stop is staged by a table without the bucket, while the batch's staging is complete.
+    os.rename(f"{target}/_bucket=0-of-1", f"{workdir}/removed")
+    sp.merge_into_current(spark, raw.limit(1), target, 0, buckets=1)
+    assert _values(sp.read_current(spark, target)) == _values(dl.latest_delivery_snapshot(raw))
+    with pytest.raises(ValueError, match="buckets"):
+        sp.merge_into_current(spark, raw, target, 1, buckets=2)
+
+
 def test_region_stats_stream_counts_every_row_once(spark, workdir):
     rows = [dict(raw_row(v, 11), UpdateTime=T0) for v in (1, 1, 4)] + [dict(raw_row(8, 16), UpdateTime=T0)]
     raw = stats_frame(spark, rows)

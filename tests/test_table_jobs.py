@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from airshed.jobs import tables as table_jobs
 from airshed.sources.geojson import read_regions_geojson
-from tests.helpers import RAW_COLUMNS, raw_row
+from tests.helpers import RAW_COLUMNS, raw_row, regions_frame, square
 
 
 def _stats_parquet(spark, path, rows):
@@ -64,3 +64,15 @@ def test_feature_collection_files(spark, workdir):
     assert got["A1"]["NUTS_NAME"] == "Værn"
     assert got["A1"]["geometry"] == [[[[0.0, 0.0], [2.0, 0.0], [2.0, 2.0], [0.0, 0.0]]]]
     assert len(got["B1"]["geometry"]) == 1
+
+
+def test_jobs_without_result_rows_give_empty_tables(spark, workdir):
+    src = _stats_parquet(spark, f"{workdir}/stats.parquet", [raw_row("abc", 11, UpdateTime=T0)])
+    regions_frame(spark, [("R1", square(10, 14))]).write.parquet(f"{workdir}/regions.parquet")
+    history = table_jobs.run_region_stats_history(spark, f"{workdir}/regions.parquet", src, f"{workdir}/history")
+    assert (history.columns, history.count()) == (table_jobs.HISTORY_COLUMNS, 0)
+    lines = spark.createDataFrame([("a.csv", 1, ",".join(RAW_COLUMNS))], "file_name string, line_no bigint, line string")
+    lines.write.parquet(f"{workdir}/lines.parquet")
+    for _ in range(2):
+        typed = table_jobs.run_ingest_deliveries(spark, f"{workdir}/lines.parquet", f"{workdir}/typed", f"{workdir}/bad")
+        assert typed.count() == 0
