@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.corpus import documents, texts
-from airshed.llm.repeated_windows import SPANS, Context, Units, removed_units, repeated_spans
+from airshed.llm.repeated_windows import Context, Units, removed_units, repeated_spans
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 6
@@ -100,10 +100,8 @@ def without_repeated_words(docs: DataFrame) -> DataFrame:
     Returns ``id``, ``n_words``, ``n_removed`` and ``kept``, the words left,
     joined by spaces. Words are separated by ASCII white space and compared
     as they are. Documents with a null id stay whole and count for no other;
-    rows that repeat an id are one document.
+    rows that share an id never repeat each other.
     """
-    spans = repeated_spans(docs, WORDS, covered_windows).withColumnRenamed("id", "with_spans")
-
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -113,8 +111,7 @@ def without_repeated_words(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, len(words), int(removed.sum()), " ".join([words[i] for i in np.flatnonzero(~removed)])))
             yield pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept"])
 
-    joined = docs.join(spans, F.col("id") == F.col("with_spans"), "left").select("id", "text", F.col("spans").cast(SPANS))
-    return joined.mapInPandas(remove, "id long, n_words long, n_removed long, kept string")
+    return repeated_spans(docs, WORDS, covered_windows).mapInPandas(remove, "id long, n_words long, n_removed long, kept string")
 
 
 def repeated_word_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def shared_anchors(docs: DataFrame, units: Units) -> np.ndarray:
         F.min("id").alias("least"), F.max("id").alias("greatest")).where("least < greatest")
     bit = F.shiftrightunsigned("anchor", 32 - FILTER_BITS)
     words = twice.groupBy(F.shiftright(bit, 5).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {32 - FILTER_BITS}) & 31 as int))")).alias("bits")).toArrow()
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {32 - FILTER_BITS}) & 31 as int))")).alias("bits"))
+    words = stored(words, "shared-anchors").toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     return bits
@@ -79,13 +80,13 @@ def find_contexts(docs: DataFrame, units: Units) -> DataFrame:
         bits, seen = shared.value, set()
         for batch in batches:
             found, digests, contents = [], [], []
-            for doc_id, text in zip(batch["id"], batch["text"]):
+            for doc_id, version, text in zip(batch["id"], batch["version"], batch["text"]):
                 parts, hashes = units.split(text)
                 anchors, first, last = anchored_windows(hashes, units.window, units.gram)
                 bit = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 held = np.flatnonzero((bits[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1))
                 anchors, first, last = anchors[held].view(np.int64), first[held], last[held]
-                found.append((anchors, np.full(len(held), doc_id), first, last - first + 1))
+                found.append((anchors, np.full(len(held), doc_id), np.full(len(held), version), first, last - first + 1))
                 for anchor, a, b in zip(anchors.tolist(), first.tolist(), last.tolist()):
                     content = units.cut(parts, a, b + units.window)
                     digest = xxhash.xxh3_64_intdigest(content) - (1 << 63)
@@ -93,12 +94,12 @@ def find_contexts(docs: DataFrame, units: Units) -> DataFrame:
                     contents.append(None if anchor ^ digest in seen else content)
                     seen.add(anchor ^ digest)
             if digests:
-                columns = dict(zip(("anchor", "id", "start", "windows"), map(np.concatenate, zip(*found))))
+                columns = dict(zip(("anchor", "id", "version", "start", "windows"), map(np.concatenate, zip(*found))))
                 yield pd.DataFrame({**columns, "digest": digests, "content": contents})
             if len(seen) > REMEMBERED:
                 seen = set()
 
-    return docs.mapInPandas(contexts, "anchor long, digest long, id long, start int, windows int, content binary")
+    return docs.mapInPandas(contexts, "anchor long, digest long, id long, version int, start int, windows int, content binary")
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
@@ -117,16 +118,18 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataF
 
 
 def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[Context]]], list[list[np.ndarray]]]) -> DataFrame:
-    """``id`` and ``spans``, the ranges of units to remove from each document that repeats a smaller one.
+    """``id`` and ``text`` of every row with ``spans``, the ranges of units that repeat a document with a smaller id.
 
+    Spans are null where nothing repeats. Rows with a null id have none and
+    count for no other. Rows that share an id are told apart by their text.
     ``covered`` gets the contexts of many anchors, each list in order of
     ``first``, and returns for each context which of its windows also occur in
     a context whose ``first`` is smaller.
     """
+    docs = docs.select("id", "text", F.hash("text").alias("version"))
     places = stored(find_contexts(docs.where("id is not null"), units), "contexts")
     distinct = places.groupBy("anchor", "digest").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.max("content").alias("content"), F.max("windows").alias("windows"))
-    distinct = stored(distinct, "distinct-contexts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, "anchor"):
@@ -146,9 +149,10 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
     judged = stored(by_anchor.mapInPandas(compare, f"anchor long, digest long, first long, inner {SPANS}"), "judged-contexts")
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") - 1 + units.window).alias("stop")))
     found = places.drop("content").join(judged, ["anchor", "digest"]).select(
-        "id", "start", F.when(F.col("id") > F.col("first"), whole).otherwise(F.col("inner")).alias("inner"))
+        "id", "version", "start", F.when(F.col("id") > F.col("first"), whole).otherwise(F.col("inner")).alias("inner"))
     moved = F.transform("inner", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["stop"] + F.col("start")).alias("stop")))
-    return found.where(F.size("inner") > 0).groupBy("id").agg(F.flatten(F.collect_list(moved)).alias("spans"))
+    spans = found.where(F.size("inner") > 0).groupBy("id", "version").agg(F.flatten(F.collect_list(moved)).alias("spans"))
+    return docs.join(spans, ["id", "version"], "left").select("id", "text", F.col("spans").cast(SPANS))
 
 
 def removed_units(n: int, spans) -> np.ndarray:

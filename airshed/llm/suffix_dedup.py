@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.corpus import documents, texts
-from airshed.llm.repeated_windows import SPANS, Context, Units, removed_units, repeated_spans
+from airshed.llm.repeated_windows import Context, Units, removed_units, repeated_spans
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 24
@@ -161,11 +161,9 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     Returns ``id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
     bytes) and ``kept``, which may begin or end within a character. Documents
-    with a null id stay whole and count for no other; rows that repeat an id
-    are one document.
+    with a null id stay whole and count for no other; rows that share an id
+    never repeat each other.
     """
-    spans = repeated_spans(docs, BYTES, covered_windows).withColumnRenamed("id", "with_spans")
-
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -176,8 +174,7 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, len(data), int(removed.sum()), runs, units[~removed].tobytes()))
             yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.join(spans, F.col("id") == F.col("with_spans"), "left").select("id", "text", F.col("spans").cast(SPANS))
-    return joined.mapInPandas(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return repeated_spans(docs, BYTES, covered_windows).mapInPandas(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,15 @@ def test_repeated_words(docs, rows, empty):
     assert relative_parsing.without_repeated_words(texts(empty)).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    rng = random.Random(9)
+    passage, other = prose(rng, 20), prose(rng, 20)
+    made = [(1, passage), (2, f"{other} {passage}"), (2, passage), (2, "short"), (2, other), (None, passage), (3, other)]
+    found = relative_parsing.without_repeated_words(spark.createDataFrame(made, "id long, text string")).collect()
+    wanted = [(1, passage), (2, other), (2, ""), (2, "short"), (2, other), (None, passage), (3, "")]
+    assert sorted(map(str, ((r["id"], r["kept"]) for r in found))) == sorted(map(str, wanted))
+
+
 def test_groups_are_never_parted(monkeypatch):
     monkeypatch.setattr(repeated_windows, "TOGETHER", 4)
     keys = pd.DataFrame({"key": np.repeat([1, 2, 3, 4, 5], [1, 6, 2, 2, 7])})
