@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import uuid
 from collections.abc import Iterator
 
@@ -20,11 +21,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from airshed.llm.corpus import documents, texts
 
 #: Words are separated by Unicode white space, which the tokenizer drops.
 WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+#: Python's ``split`` takes these for white space too, the tokenizer does not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Western European letters, then punctuation that begins no contraction.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 #: Words in each of a worker's two tables, about 40 MB.
 TABLE_WORDS = 200_000
 
@@ -35,41 +41,53 @@ def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return f.read()
 
 
-class WordEncoder:
-    """A table of distinct words with their ids, as little-endian unsigned 32-bit numbers in bytes."""
+class WordEncoder(dict):
+    """A table of distinct words with their ids, as little-endian unsigned 32-bit numbers in bytes.
+
+    A full table becomes the earlier one, from which words still in use move
+    over to a new table.
+    """
 
     def __init__(self, definition: str, room: int = TABLE_WORDS):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.room = room
-        self.table: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        words = WORD.findall(text)
-        new = {w for w in words if w not in self.table}
-        if new:
-            if len(self.table) + len(new) > self.room:  # words still in use move over from the table before
-                self.earlier, self.table = self.table, {}
-                new = set(words)
-            self.learn(new)
-        return b"".join([self.table[w] for w in words])
-
-    def learn(self, new: set[str]) -> None:
-        kept = {w: self.earlier[w] for w in new if w in self.earlier}
-        self.table.update(kept)
-        new = [w for w in new if w not in kept]
-        # The vocabulary is lower case, and punctuation that closes a word after a plain letter is a token run
-        # of its own: "End.," is "end" and ".,".
-        stems = [w.rstrip(".,;:!?") for w in new]
-        stems = [s if s[-1:].isascii() and s[-1:].isalpha() else w for w, s in zip(new, stems)]
-        parts = [(s.lower() if s.isascii() and "<|" not in s else s, w[len(s):]) for w, s in zip(new, stems)]
-        missing = [p for p in {p for pair in parts for p in pair} if p not in self.table and p not in self.earlier]
-        for part, encoding in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.table[part] = np.array(encoding.ids, dtype="<u4").tobytes()
-        find = lambda part: self.table[part] if part in self.table else self.earlier[part]
-        self.table.update({w: find(stem) + find(end) for w, (stem, end) in zip(new, parts)})
+        words = WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+        return b"".join([self[w] for w in words])
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self.learned(word)
+        if len(self) >= self.room:
+            self.earlier = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def learned(self, word: str) -> bytes:
+        """The ids of a new word.
+
+        The vocabulary is lower case, and letters and the punctuation behind
+        them are merged apart: "End.," is "end" and ".,". A run of plain
+        letters needs no more than the merges.
+        """
+        plain = PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif plain[2] or not word.islower():
+            return self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
+        else:
+            ids = [token.id for token in self.merges.tokenize(word.translate(self.letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
