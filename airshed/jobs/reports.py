@@ -25,6 +25,7 @@ from airshed.operators import reports as rep
 from airshed.operators.cleaning import clean_measurements, for_year
 from airshed.operators.containment import RegionIndex, build_region_index, containment_join
 from airshed.operators.regions import with_bounds
+from airshed.session import scratch_path
 from airshed.sources.geojson import read_regions_geojson
 from airshed.sources.sinks import read_report_csv, show_report, write_report_csv
 from airshed.sources.tables import read_measurements, read_regions
@@ -45,13 +46,15 @@ def joined_for_years(index: RegionIndex, clean: DataFrame, *years: int) -> DataF
     return containment_join(clean.where(F.col("ReportingYear").isin(*years)), index)
 
 
-def report_lines(joined: DataFrame, year: int, base_year: int, next_year: int, n: int = 5) -> DataFrame:
-    """The three reports of the combined job as one table, ``report`` naming each."""
-    of_year = joined.where(F.col("ReportingYear") == year)
-    stats = rep.region_stats(of_year).select(
-        F.lit("region_stats").alias("report"), "*", F.lit(None).cast("double").alias("diff")
-    )
-    fifth = rep.nth_region(rep.region_country_average(of_year), n, descending=False).select(
+def report_lines(totals: DataFrame, year: int, base_year: int, next_year: int, n: int = 5) -> DataFrame:
+    """The three reports of the combined job as one table, ``report`` naming each.
+
+    All are derived from ``totals`` (see ``operators.reports.region_totals``).
+    """
+    average = F.col("total") / F.col("readings")
+    of_year = totals.where(F.col("ReportingYear") == year).withColumn("avg_pollution", average)
+    stats = of_year.select(F.lit("region_stats").alias("report"), "*", F.lit(None).cast("double").alias("diff"))
+    fifth = rep.nth_region(of_year, n, descending=False).select(
         F.lit("fifth_region").alias("report"),
         "CountryOrTerritory",
         "NUTS_ID",
@@ -60,10 +63,8 @@ def report_lines(joined: DataFrame, year: int, base_year: int, next_year: int, n
         F.lit(None).cast("double").alias("max_pollution"),
         F.lit(None).cast("double").alias("diff"),
     )
-    change = rep.yearly_change(
-        rep.region_year_average(joined.where(F.col("ReportingYear").isin(base_year, next_year))), base_year, next_year
-    )
-    top = rep.top_reduction(change).select(
+    pooled = totals.groupBy("NUTS_ID", "ReportingYear").agg((F.sum("total") / F.sum("readings")).alias("avg_pollution"))
+    top = rep.top_reduction(rep.yearly_change(pooled, base_year, next_year)).select(
         F.lit("top_reduction").alias("report"),
         F.lit(None).cast("string").alias("CountryOrTerritory"),
         "NUTS_ID",
@@ -77,11 +78,18 @@ def report_lines(joined: DataFrame, year: int, base_year: int, next_year: int, n
 
 def run_co_report(spark: SparkSession, regions_path: str, measurements_path: str, year: int = 2019,
                   base_year: int = 2018, next_year: int = 2019) -> DataFrame:
-    """All report lines of the combined job (lazy)."""
+    """All report lines of the combined job.
+
+    Readings are read and matched to regions once; their totals, a few rows
+    for each region and year, are stored for the three reports.
+    """
     y = check_year(year)
     base, nxt = check_year_pair(base_year, next_year)
     index, clean = _inputs(spark, regions_path, measurements_path, [y, base, nxt])
-    return report_lines(joined_for_years(index, clean, y, base, nxt), y, base, nxt)
+    totals = rep.region_totals(joined_for_years(index, clean, y, base, nxt))
+    path = scratch_path(spark, "region-totals")
+    totals.write.parquet(path)
+    return report_lines(spark.read.schema(totals.schema).parquet(path), y, base, nxt)
 
 
 def run_region_stats(spark: SparkSession, regions_path: str, measurements_path: str, output: str,
@@ -137,21 +145,15 @@ def _usage(argv: list[str], names: list[str], optional: list[str] | None = None)
 
 def main_co_report(argv: list[str] | None = None) -> None:
     regions_path, measurements_path = _usage(list(sys.argv[1:] if argv is None else argv), ["regions", "measurements"])
-    spark = _session()
-    index, clean = _inputs(spark, regions_path, measurements_path, [2018, 2019])
-    joined = joined_for_years(index, clean, 2018, 2019).persist()
-    try:
-        lines = report_lines(joined, 2019, 2018, 2019)
-        show_report(lines.where(F.col("report") == "region_stats").drop("report", "diff"), sort_by=["CountryOrTerritory", "NUTS_ID"])
-        show_report(lines.where(F.col("report") == "fifth_region").select("CountryOrTerritory", "NUTS_ID", "avg_pollution"),
-                    sort_by=["CountryOrTerritory", "NUTS_ID"])
-        top = lines.where(F.col("report") == "top_reduction").select("NUTS_ID").first()
-        if top is None:
-            print("No region has carbon monoxide readings in both 2018 and 2019")
-        else:
-            print(f"Highest CO reduction in: {top['NUTS_ID']}")
-    finally:
-        joined.unpersist()
+    lines = run_co_report(_session(), regions_path, measurements_path)
+    show_report(lines.where(F.col("report") == "region_stats").drop("report", "diff"), sort_by=["CountryOrTerritory", "NUTS_ID"])
+    show_report(lines.where(F.col("report") == "fifth_region").select("CountryOrTerritory", "NUTS_ID", "avg_pollution"),
+                sort_by=["CountryOrTerritory", "NUTS_ID"])
+    top = lines.where(F.col("report") == "top_reduction").select("NUTS_ID").first()
+    if top is None:
+        print("No region has carbon monoxide readings in both 2018 and 2019")
+    else:
+        print(f"Highest CO reduction in: {top['NUTS_ID']}")
 
 
 def main_region_stats(argv: list[str] | None = None) -> None:

@@ -70,7 +70,8 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _judged_data_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every data line that isn't empty, with its file's header and what is wrong with it (``problem``), if anything."""
     data = _lines(lines).where((F.col("line_no") > 1) & (F.col("_text") != F.lit("")))
     with_header = data.join(headers(lines), "file_name", "left")
     fields = split_fields(F.col("_text"))
@@ -79,15 +80,19 @@ def _judged_data_lines(lines: DataFrame) -> DataFrame:
         .when(~F.col("_text").rlike(WELL_FORMED_LINE), F.lit("open_quote"))
         .when(F.size(fields) != F.size("_header"), F.lit("field_count"))
     )
-    return with_header.select("file_name", "line_no", "line", "_text", "_header", problem.alias("problem"))
+    return with_header.select("file_name", "line_no", "line", "_header", problem.alias("problem"))
 
 
 def parse_report_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Well-formed data lines as text columns found by header name (missing column: null)."""
+    return parse_judged(judge_lines(lines), columns)
+
+
+def parse_judged(judged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """:func:`parse_report_lines` for lines that are judged already."""
     wanted = columns or REQUIRED_COLUMNS
-    judged = _judged_data_lines(lines).where(F.col("problem").isNull())
-    with_fields = judged.select(
-        "file_name", "line_no", "_header", F.transform(split_fields(F.col("_text")), unquote).alias("_fields")
+    with_fields = judged.where(F.col("problem").isNull()).select(
+        "file_name", "line_no", "_header", F.transform(split_fields(clean_line(F.col("line"))), unquote).alias("_fields")
     )
 
     def field(name: str) -> Column:
@@ -99,15 +104,22 @@ def parse_report_lines(lines: DataFrame, columns: list[str] | None = None) -> Da
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: data lines that cannot be parsed, with file, line number, text and reason."""
-    return _judged_data_lines(lines).where(F.col("problem").isNotNull()).select(
+    return malformed_judged(judge_lines(lines))
+
+
+def malformed_judged(judged: DataFrame) -> DataFrame:
+    """:func:`malformed_lines` for lines that are judged already."""
+    return judged.where(F.col("problem").isNotNull()).select(
         "file_name", "line_no", "line", F.col("problem").alias("reason")
     )
 
 
-def report_file_validation(lines: DataFrame) -> DataFrame:
-    """Per file: required columns its header lacks, non-empty data lines and malformed ones."""
-    judged = _judged_data_lines(lines)
-    counts = judged.groupBy("file_name").agg(
+def report_file_validation(lines: DataFrame, judged: DataFrame | None = None) -> DataFrame:
+    """Per file: required columns its header lacks, non-empty data lines and malformed ones.
+
+    ``judged`` is the result of :func:`judge_lines`, where it is there already.
+    """
+    counts = (judge_lines(lines) if judged is None else judged).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count(F.when(F.col("problem").isNotNull(), 1)).alias("bad_lines"),
     )

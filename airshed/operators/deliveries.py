@@ -6,8 +6,8 @@ statistics later with a newer ``UpdateTime``; nothing marks which delivery is
 current, so the latest one wins.
 
 All steps are aggregations with map-side combining, or joins on the
-statistic key that adaptive execution can split when one key is very hot;
-no step gathers a statistic's rows into a single task by a window.
+statistic key that read a statistic's rows one by one, however many it has;
+no step holds them together in memory, as a window would.
 """
 
 from __future__ import annotations
@@ -48,12 +48,15 @@ def latest_delivery_snapshot(df: DataFrame, columns: list[str] | None = None, ke
     rows count as latest. Identical rows are kept once; different rows
     sharing the latest time are each kept. Applying it to its own output
     changes nothing.
+
+    The time is no join key, so one shuffle of the rows by statistic serves
+    the join, the removal of repeats and a table clustered by statistic.
     """
     k = key or STATISTIC_KEY
-    distinct_rows = df.select(*(columns or SNAPSHOT_COLUMNS)).dropDuplicates()
-    latest = distinct_rows.groupBy(*k).agg(F.max("UpdateTime").alias("_latest"))
-    cond = [distinct_rows[c] == latest[c] for c in k] + [distinct_rows["UpdateTime"].eqNullSafe(latest["_latest"])]
-    return distinct_rows.join(latest, cond, "left_semi")
+    rows = df.select(*(columns or SNAPSHOT_COLUMNS))
+    latest = rows.groupBy(*k).agg(F.max("UpdateTime").alias("_latest"))
+    is_latest = latest["_latest"].isNull() | (rows["UpdateTime"] >= latest["_latest"])
+    return rows.join(latest, [*[rows[c] == latest[c] for c in k], is_latest], "left_semi").dropDuplicates()
 
 
 def late_corrections(df: DataFrame, key: list[str] | None = None) -> DataFrame:

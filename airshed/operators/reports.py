@@ -37,6 +37,14 @@ def region_stats_pooled(joined: DataFrame) -> DataFrame:
     return joined.groupBy("NUTS_ID").agg(*_stats(), F.count(F.lit(1)).alias("readings"))
 
 
+def region_totals(joined: DataFrame) -> DataFrame:
+    """Sum, count, least and greatest value per year, country and region: enough for every average over them."""
+    return joined.groupBy("ReportingYear", "CountryOrTerritory", "NUTS_ID").agg(
+        F.sum("AQValue").alias("total"), F.count("AQValue").alias("readings"),
+        F.min("AQValue").alias("min_pollution"), F.max("AQValue").alias("max_pollution"),
+    )
+
+
 def region_country_average(joined: DataFrame) -> DataFrame:
     """Mean value per reporting country and region."""
     return joined.groupBy("CountryOrTerritory", "NUTS_ID").agg(F.avg("AQValue").alias("avg_pollution"))

@@ -10,12 +10,18 @@ from airshed.session import scratch_path
 
 
 def scan_measurements_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered lines parsed by header; malformed lines and per-file checks are written aside."""
+    """Delivered lines parsed by header; malformed lines and per-file checks are written aside.
+
+    Lines are judged once and stored; all three results start from there.
+    """
     lines = common.report_lines(spark, data_dir)
     base = scratch_path(spark, "scan-csv")
-    delivered.malformed_lines(lines).write.parquet(f"{base}/quarantine")
-    delivered.report_file_validation(lines).write.parquet(f"{base}/files")
-    return delivered.parse_report_lines(lines)
+    judged = delivered.judge_lines(lines)
+    judged.write.parquet(f"{base}/judged")
+    judged = spark.read.schema(judged.schema).parquet(f"{base}/judged")
+    delivered.malformed_judged(judged).write.parquet(f"{base}/quarantine")
+    delivered.report_file_validation(lines, judged).write.parquet(f"{base}/files")
+    return delivered.parse_judged(judged)
 
 
 def malformed_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from airshed.operators.cleaning import for_year
+from airshed.operators.deliveries import STATISTIC_KEY, latest_delivery_snapshot
 from airshed.plans import common, reports
 
 
@@ -29,3 +31,15 @@ def test_region_report_plan_has_no_python_and_no_nested_loop(spark, small_dir):
     plan = _plan(reports.region_stats(spark, small_dir))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
+
+
+def test_snapshot_shuffles_whole_rows_once(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        snapshot = latest_delivery_snapshot(common.statistics(spark, small_dir)).repartition(*STATISTIC_KEY)
+        plan = _plan(snapshot)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    details = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", plan, re.M)
+    assert len([columns for columns in details if "AQValue" in columns]) == 1
