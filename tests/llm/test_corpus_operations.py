@@ -146,6 +146,17 @@ def test_encoding_and_decoding_equal_the_tokenizer(docs, rows, spark):
         assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_words_of_odd_characters_are_encoded_as_by_the_tokenizer():
+    definition = word_encoding.tokenizer_json()
+    tokenizer, encoder = Tokenizer.from_str(definition), word_encoding.WordEncoder(definition, room=50)
+    parts = [*"abZÀÖ×ßéÿµªñİıſΣσς'`<|>&.,-_\x1c\x1f\x85\xa0 \t\n\u200b\u0301ＡŠ日1²½", "'s", "'RE", "<|endoftext|>"]
+    pick = random.Random(5)
+    for _ in range(5000):
+        text = "".join(pick.choices(parts, k=pick.randint(0, 9)))
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == np.array(ids, dtype="<u4").tobytes(), repr(text)
+
+
 def test_packing_places_every_token_once(docs, rows, empty):
     definition = word_encoding.tokenizer_json()
     encoder = word_encoding.WordEncoder(definition)
