@@ -134,6 +134,17 @@ def test_near_copies(docs, rows, empty):
     assert weighted_minhash.near_copies(texts(empty)).count() == 0
 
 
+def test_near_copies_are_joined_over_a_chain(spark):
+    # Each of the first forty is like the middle one, which is like the last; the last is like none of the forty.
+    rng = random.Random(3)
+    middle = prose(rng, 400).split()
+    first = [" ".join([*middle[:i], *prose(rng, 20).split(), *middle[i + 20:]]) for i in range(0, 360, 9)]
+    last = " ".join([*middle[:-20], *prose(rng, 20).split()])
+    made = list(enumerate([*first, " ".join(middle), last]))
+    found = weighted_minhash.near_copies(spark.createDataFrame(made, "id long, text string")).collect()
+    assert {r["id"]: r["class_id"] for r in found} == {i: 0 for i, _ in made}
+
+
 def test_encoding_and_decoding_equal_the_tokenizer(docs, rows, spark):
     definition = word_encoding.tokenizer_json()
     tokenizer = Tokenizer.from_str(definition)
