@@ -91,7 +91,8 @@ def text_words(text: str) -> tuple[list[str], np.ndarray]:
     return words, np.fromiter(map(_HASHES.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
-WORDS = Units(WINDOW_WORDS, GRAM_WORDS, text_words, lambda words, a, b: " ".join(words[a:b]).encode())
+WORDS = Units(WINDOW_WORDS, GRAM_WORDS, text_words, lambda words, a, b: " ".join(words[a:b]).encode(),
+              lambda content: content.split(b" "), b" ".join)
 
 
 def without_repeated_words(docs: DataFrame) -> DataFrame:

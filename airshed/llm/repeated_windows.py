@@ -5,6 +5,11 @@ may repeat. Around these, the text that an anchor's windows cover is cut out as
 a context. Equal contexts are reduced to one with the smallest id that has it,
 and the different contexts of an anchor are compared by the caller's method.
 What it finds goes back to every document that holds the context.
+
+A common phrase is an anchor with other text around it in every document. Its
+contexts are compared in parts of bounded size. The windows that no part has
+found repeated are then dealt by their content, so that equal ones of different
+parts meet, and compared again.
 """
 
 from __future__ import annotations
@@ -26,18 +31,24 @@ from airshed.llm.window_anchors import anchored_windows
 FILTER_BITS = 28
 #: Contexts whose content a task remembers to have given.
 REMEMBERED = 200_000
-#: Contexts that are compared side by side, at least.
+#: Contexts that are compared side by side, at least. An anchor that occurs more often is compared in parts of about so many.
 TOGETHER = 20_000
 SPANS = "array<struct<start: int, stop: int>>"
+WINDOWS = "array<struct<start: int, content: binary>>"
 
 
 class Units(NamedTuple):
-    """How texts are cut: ``split`` gives a text's parts and a hash for each, ``cut`` the bytes of a range of parts."""
+    """How texts are cut: ``split`` gives a text's parts and a hash for each, ``cut`` the bytes of a range of parts.
+
+    ``parts`` gives the parts of bytes that ``cut`` has made, in a form that ``join`` makes bytes of again.
+    """
 
     window: int
     gram: int
     split: Callable[[str], tuple]
     cut: Callable[[object, int, int], bytes]
+    parts: Callable[[bytes], bytes | list[bytes]]
+    join: Callable[[bytes | list[bytes]], bytes]
 
 
 class Context(NamedTuple):
@@ -117,6 +128,18 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataF
         yield pd.concat(rest, ignore_index=True)
 
 
+def compared(frame: pd.DataFrame, covered: Callable) -> list[np.ndarray | None]:
+    """What ``covered`` finds for each context of whole groups by ``part``; None for one that is alone in its group."""
+    contexts = [Context(*c) for c in zip(frame["content"], frame["first"], frame["windows"])]
+    parts = frame["part"].to_numpy()
+    begins = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])).tolist()
+    groups = [(a, b) for a, b in zip(begins, [*begins[1:], len(frame)]) if b - a > 1]
+    found = [None] * len(contexts)
+    for (a, b), group in zip(groups, covered([contexts[a:b] for a, b in groups])):
+        found[a:b] = group
+    return found
+
+
 def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[Context]]], list[list[np.ndarray]]]) -> DataFrame:
     """``id`` and ``text`` of every row with ``spans``, the ranges of units that repeat a document with a smaller id.
 
@@ -131,22 +154,39 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
     distinct = places.groupBy("anchor", "digest").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.max("content").alias("content"), F.max("windows").alias("windows"))
 
+    # A part takes contexts by their digest; parts of different anchors may share a number, as their windows differ.
+    often = stored(places.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > TOGETHER), "common-anchors")
+    part = F.xxhash64("anchor", F.pmod("digest", F.ceil(F.col("n") / TOGETHER)))
+    dealt = distinct.join(often, "anchor", "left").select(
+        *distinct.columns, F.col("n").isNotNull().alias("parted"), F.when(F.col("n").isNull(), F.col("anchor")).otherwise(part).alias("part"))
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(batches, "anchor"):
-            contexts = [Context(*c) for c in zip(frame["content"], frame["first"], frame["windows"])]
-            anchors = frame["anchor"].to_numpy()
-            begins = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])).tolist()
-            groups = [(a, b) for a, b in zip(begins, [*begins[1:], len(frame)]) if b - a > 1]
-            spans = [[] for _ in contexts]
-            for (a, _), group in zip(groups, covered([contexts[a:b] for a, b in groups])):
-                for i, windows in enumerate(group):
+        for frame in whole_groups(batches, "part"):
+            spans, left = [[] for _ in range(len(frame))], [None] * len(frame)
+            for i, windows in enumerate(compared(frame, covered)):
+                if windows is not None:
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], windows.astype(np.int8), [0]])))
-                    spans[a + i] = [{"start": s, "stop": e - 1 + units.window} for s, e in edges.reshape(-1, 2).tolist()]
-            keep = [bool(s) or f < l for s, f, l in zip(spans, frame["first"], frame["last"])]
-            yield frame[["anchor", "digest", "first"]].assign(inner=spans)[keep]
-
-    by_anchor = distinct.repartition(F.col("anchor")).sortWithinPartitions("anchor", "first", "digest")
-    judged = stored(by_anchor.mapInPandas(compare, f"anchor long, digest long, first long, inner {SPANS}"), "judged-contexts")
+                    spans[i] = [{"start": s, "stop": e - 1 + units.window} for s, e in edges.reshape(-1, 2).tolist()]
+                if frame["parted"].iloc[i]:
+                    parts = units.parts(frame["content"].iloc[i])
+                    starts = range(frame["windows"].iloc[i]) if windows is None else np.flatnonzero(~windows).tolist()
+                    left[i] = [{"start": s, "content": units.join(parts[s:s + units.window])} for s in starts]
+            keep = [bool(s) or bool(w) or f < l for s, w, f, l in zip(spans, left, frame["first"], frame["last"])]
+            yield frame[["anchor", "digest", "first"]].assign(inner=spans, left=left)[keep]
+
+    def compare_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(batches, "part"):
+            keep = [windows is not None and bool(windows[0]) for windows in compared(frame, covered)]
+            yield frame[["anchor", "digest", "first", "start"]][keep]
+
+    by_part = dealt.repartition(F.col("part")).sortWithinPartitions("part", "first", "digest")
+    judged = stored(by_part.mapInPandas(compare, f"anchor long, digest long, first long, inner {SPANS}, left {WINDOWS}"), "judged-contexts")
+    single = judged.select("anchor", "digest", "first", F.inline("left")).select("*", F.lit(1).alias("windows"), F.xxhash64("content").alias("part"))
+    single = single.repartition(F.col("part")).sortWithinPartitions("part", "first", "digest")
+    across = single.mapInPandas(compare_windows, "anchor long, digest long, first long, start int")
+    span = F.struct("start", (F.col("start") + units.window).alias("stop"))
+    across = across.groupBy("anchor", "digest", "first").agg(F.collect_list(span).alias("inner"))
+    judged = judged.drop("left").unionByName(across)
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") - 1 + units.window).alias("stop")))
     found = places.drop("content").join(judged, ["anchor", "digest"]).select(
         "id", "version", "start", F.when(F.col("id") > F.col("first"), whole).otherwise(F.col("inner")).alias("inner"))

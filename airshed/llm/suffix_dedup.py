@@ -153,7 +153,7 @@ def text_bytes(text: str) -> tuple[bytes, np.ndarray]:
     return data, np.frombuffer(data, dtype=np.uint8)
 
 
-BYTES = Units(WINDOW_BYTES, GRAM_BYTES, text_bytes, lambda data, a, b: data[a:b])
+BYTES = Units(WINDOW_BYTES, GRAM_BYTES, text_bytes, lambda data, a, b: data[a:b], bytes, bytes)
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:

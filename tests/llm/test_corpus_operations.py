@@ -92,6 +92,26 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     assert sorted(map(str, ((r["id"], r["kept"]) for r in found))) == sorted(map(str, wanted))
 
 
+@pytest.mark.parametrize("module, units, split", [
+    (suffix_dedup, suffix_dedup.BYTES, str.encode), (relative_parsing, relative_parsing.WORDS, str.split)])
+def test_a_common_phrase_is_compared_in_bounded_parts(spark, monkeypatch, module, units, split):
+    monkeypatch.setattr(repeated_windows, "TOGETHER", 20)
+    rng, method = random.Random(12), module.covered_windows
+    phrase = prose(rng, 9)
+    made = [(i, f"{prose(rng, 12)} {phrase} {prose(rng, 12)}") for i in range(200)]
+    made += [(200 + i, f"{prose(rng, 5)} {made[i][1][20:-20]} {prose(rng, 5)}") for i in range(0, 200, 7)]
+
+    def bounded(groups):
+        assert max(map(len, groups), default=0) <= 60
+        return method(groups)
+
+    expected = removed_by_brute_force(made, split, units.window)
+    found = repeated_windows.repeated_spans(spark.createDataFrame(made, "id long, text string"), units, bounded).collect()
+    assert len(found) == len(made)
+    for row in found:
+        assert (repeated_windows.removed_units(len(expected[row["id"]]), row["spans"]) == expected[row["id"]]).all()
+
+
 def test_groups_are_never_parted(monkeypatch):
     monkeypatch.setattr(repeated_windows, "TOGETHER", 4)
     keys = pd.DataFrame({"key": np.repeat([1, 2, 3, 4, 5], [1, 6, 2, 2, 7])})
