@@ -91,7 +91,8 @@ def read_latest_stats(spark: SparkSession, target: str) -> DataFrame:
     return published.where(F.col("batch") == newest).drop("batch")
 
 
-def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch_id: int, buckets: int = 16) -> None:
+def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch_id: int, buckets: int = 16,
+                       query_id: str = "none") -> None:
     """Merge arriving statistics into the keyed current table, the latest delivery winning.
 
     The table is split into ``buckets`` partitions by a hash of the statistic
@@ -99,7 +100,9 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch
     The merge keeps, per statistic, the rows with the greatest time, so it is
     order-independent and a replayed batch changes nothing. Partition names
     end with the number of buckets; a table split into another number is
-    refused, as its rows would be looked for in the wrong partitions.
+    refused, as its rows would be looked for in the wrong partitions. Batches
+    are told apart by ``query_id`` and ``epoch_id``, as a stream with a new
+    checkpoint counts from 0 again.
     """
     number = F.pmod(F.xxhash64(*STATISTIC_KEY), F.lit(buckets))
     keyed = batch.select(*SNAPSHOT_COLUMNS).withColumn("_bucket", F.concat(number, F.lit(f"-of-{buckets}")))
@@ -110,7 +113,7 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch
     stored = spark.read.parquet(target).select("_bucket").first() if exists else None
     if stored is not None and not str(stored["_bucket"]).endswith(f"-of-{buckets}"):
         raise ValueError(f"{target} is not split into {buckets} buckets: it has a partition {stored['_bucket']}")
-    staging = f"{target.rstrip('/')}.staging/epoch={epoch_id}"
+    staging = f"{target.rstrip('/')}.staging/query={query_id}/epoch={epoch_id}"
     # A batch that stopped while replacing buckets left the merged rows complete in staging, and perhaps only there.
     if not write_finished(spark, staging):
         combined = keyed
@@ -127,9 +130,15 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch
 def start_merge_stream(raw: DataFrame, target: str, checkpoint: str, buckets: int = 16,
                        available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     spark = raw.sparkSession
-    writer = raw.writeStream.foreachBatch(
-        lambda batch, epoch_id: merge_into_current(spark, batch, target, epoch_id, buckets)
-    ).option("checkpointLocation", checkpoint)
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        # The id is stored in the checkpoint, so it stays the same when the stream is started again from there.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not query_id:
+            raise RuntimeError("the batch does not name its streaming query")
+        merge_into_current(spark, batch, target, epoch_id, buckets, query_id)
+
+    writer = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 

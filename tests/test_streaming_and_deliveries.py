@@ -113,6 +113,17 @@ def test_merge_after_a_stop_between_removing_and_replacing_a_bucket(spark, workd
         sp.merge_into_current(spark, raw, target, 1, buckets=2)
 
 
+def test_merge_with_a_new_checkpoint_on_an_existing_table(spark, workdir):
+    raw = deliveries(spark)
+    later = stats_frame(spark, [dict(raw_row(3, 11, SamplingPointLocalId="A"), UpdateTime=T0 + dt.timedelta(days=500)),
+                                dict(raw_row(4, 14, SamplingPointLocalId="D"), UpdateTime=T0)])
+    for run, rows in enumerate([raw, later]):
+        rows.write.parquet(f"{workdir}/in{run}")
+        sp.start_merge_stream(_stream(spark, f"{workdir}/in{run}", raw.schema), f"{workdir}/cur", f"{workdir}/ck{run}",
+                              buckets=4, available_now=True).awaitTermination()
+    assert _values(sp.read_current(spark, f"{workdir}/cur")) == _values(dl.latest_delivery_snapshot(raw.unionByName(later)))
+
+
 def test_region_stats_stream_counts_every_row_once(spark, workdir):
     rows = [dict(raw_row(v, 11), UpdateTime=T0) for v in (1, 1, 4)] + [dict(raw_row(8, 16), UpdateTime=T0)]
     raw = stats_frame(spark, rows)
