@@ -96,9 +96,21 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those whose text is identical to that of a document with a greater id."""
-    copies = find_copies(texts(docs)).where("id <> keep_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The documents without those whose text is identical to that of a document with a greater id.
+
+    Where rows repeat an id, each goes or stays for its own text; of rows that
+    repeat both id and text, one stays.
+    """
+    found = find_copies(texts(docs))
+    others = found.where("id <> keep_id").select(F.col("id").alias("_other"), F.col("digest").alias("_other_digest")).distinct()
+    repeated = found.where("id = keep_id").groupBy(F.col("id").alias("_other"), F.col("digest").alias("_other_digest")).count()
+    repeated = stored(repeated.where("count > 1").drop("count"), "repeated-rows")
+    same = (docs["doc_id"] == F.col("_other")) & (sha256(F.coalesce(docs["text"], F.lit(""))) == F.col("_other_digest"))
+    if repeated.isEmpty():
+        return docs.join(others, same, "left_anti")
+    return docs.join(others.unionByName(repeated), same, "left_anti").unionByName(
+        docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    )
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

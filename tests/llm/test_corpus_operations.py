@@ -165,6 +165,43 @@ def test_near_copies_are_joined_over_a_chain(spark):
     assert {r["id"]: r["class_id"] for r in found} == {i: 0 for i, _ in made}
 
 
+def test_near_copies_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(8)
+    made = []
+    for _ in range(25):  # copies of an original that are more like it than like each other, and unrelated texts
+        original = prose(rng, 300).split()
+        made.append(" ".join(original))
+        for _ in range(rng.randint(0, 8)):
+            at, n = rng.randrange(250), rng.randint(1, 60)
+            made.append(" ".join([*original[:at], *prose(rng, n).split(), *original[at + n:]]))
+    rng.shuffle(made)
+    frame = spark.createDataFrame(list(enumerate(made)), "id long, text string")
+    weights, hashes = weighted_minhash.word_weights(frame), weighted_minhash.WordHashes()
+    sets = [weighted_minhash.shingles(hashes.of(text), weights) for text in made]
+    expected = list(range(len(made)))
+    for a in range(len(made)):
+        for b in range(a):
+            if expected[a] != expected[b] and weighted_minhash.weighted_jaccard(sets[a], sets[b]) >= 0.8:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    found = {r["id"]: r["class_id"] for r in weighted_minhash.near_copies(frame).collect()}
+    joined = len(made) - len(set(expected))
+    assert joined > 30 and len(made) - len(set(found.values())) >= 0.95 * joined
+    assert all(expected[i] == expected[c] for i, c in found.items())
+
+
+def test_stages_judge_repeated_ids_by_their_text(spark):
+    long = prose(random.Random(1), 100)
+    rows = [(1, "same", 1), (2, "same", 2), (1, "unique", 3), (3, None, 4), (3, None, 5), (None, "same", 6), (5, long, 7), (6, long + " more", 8), (5, "other", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int").withColumn("key", F.lit("x")).withColumn("id", F.lit(0))
+    exact = exact_dedup.keep_one_of_each(docs)
+    assert exact.columns == docs.columns
+    assert sorted(r["digest"] for r in exact.collect() if r["digest"] not in (4, 5)) == [2, 3, 6, 7, 8, 9]
+    assert exact.where("doc_id = 3").count() == 1
+    near = weighted_minhash.keep_one_of_each_class(docs)
+    assert near.columns == docs.columns and sorted(r["digest"] for r in near.collect()) == [1, 3, 4, 5, 6, 7, 9]
+
+
 def test_encoding_and_decoding_equal_the_tokenizer(docs, rows, spark):
     definition = word_encoding.tokenizer_json()
     tokenizer = Tokenizer.from_str(definition)
