@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MEASUREMENTS = "aq_statistics"
 REPORT_LINES = "aq_report_lines"
+STATION_REGISTER = "aq_station_register"
 REGIONS = "nuts_regions"
 FEATURES = "nuts_features"
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["aq_statistics", "nuts_regions", "nuts_features", "aq_report_lines"]
+TABLES = ["aq_statistics", "nuts_regions", "nuts_features", "aq_report_lines", "aq_station_register"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
