@@ -50,7 +50,8 @@ def run_region_stats_history(spark: SparkSession, regions_path: str, measurement
     """Recompute all years and replace their partitions of ``table``; return the table."""
     stats = region_stats_history(read_regions(spark, regions_path), read_measurements(spark, measurements_path))
     write_partitioned(stats, table, ["ReportingYear"], mode="overwrite")
-    return spark.read.schema(stats.schema).parquet(table).select(*HISTORY_COLUMNS)
+    # A row without a region marks a year that has no statistics any more.
+    return spark.read.schema(stats.schema).parquet(table).where("NUTS_ID is not null").select(*HISTORY_COLUMNS)
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine: str, file_report: str | None = None) -> None:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.jobs import history as history_jobs
+from airshed.jobs import maps as map_jobs
 from airshed.jobs import reports as report_jobs
 from airshed.jobs import tables as table_jobs
 from airshed.plans import reports as report_plans
@@ -37,6 +39,21 @@ def region_stats_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def region_stats_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly average and its change against the year before, stored beside the yearly statistics."""
+    base = scratch_path(spark, "history-changes")
+    return history_jobs.run_history_changes(
+        spark, table_path(data_dir, REGIONS), table_path(data_dir, MEASUREMENTS), f"{base}/history", f"{base}/changes"
+    )
+
+
+def region_map_job(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """A year's statistics as GeoJSON files, each region's boundary carrying its figures."""
+    return map_jobs.run_region_map(
+        spark, table_path(data_dir, FEATURES), table_path(data_dir, MEASUREMENTS), scratch_path(spark, "region-map"), year
+    )
+
+
 def ingest_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines as a typed table, with malformed lines in quarantine and a report on each file."""
     base = scratch_path(spark, "ingest")

@@ -186,6 +186,9 @@ SELECT CAST(row_number() OVER (ORDER BY diff, NUTS_ID) AS INTEGER) AS position,
 YEARLY_CHANGE_ALL_YEARS_SQL = f"""{_YEAR_AVG}
 SELECT b.NUTS_ID, b.ReportingYear, b.avg_pollution, b.avg_pollution - a.avg_pollution AS diff
 FROM year_avg b JOIN year_avg a ON a.NUTS_ID = b.NUTS_ID AND a.ReportingYear = b.ReportingYear - 1"""
+REGION_STATS_HISTORY_CHANGES_SQL = f"""{_YEAR_AVG}
+SELECT b.ReportingYear, b.NUTS_ID, b.avg_pollution, a.avg_pollution AS previous_avg, b.avg_pollution - a.avg_pollution AS diff
+FROM year_avg b LEFT JOIN year_avg a ON a.NUTS_ID = b.NUTS_ID AND a.ReportingYear = b.ReportingYear - 1"""
 
 REGIONS_WITHOUT_DATA_SQL = f"""{_JOINED}
 SELECT DISTINCT NUTS_ID, CNTR_CODE FROM nuts_regions

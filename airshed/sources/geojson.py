@@ -82,8 +82,39 @@ def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     return collections.select(F.posexplode("features").alias("feature_id", "feature"))
 
 
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """``feature_id, feature`` from a Parquet table of feature strings or from FeatureCollection files."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_feature_collection(spark, path)
+
+
 def read_regions_geojson(spark: SparkSession, path: str) -> DataFrame:
     """Regions from GeoJSON: a Parquet table of feature strings or FeatureCollection files."""
-    if path.rstrip("/").endswith(".parquet"):
-        return features_to_regions(spark.read.parquet(path))
-    return features_to_regions(read_feature_collection(spark, path))
+    return features_to_regions(read_feature_table(spark, path))
+
+
+def with_properties(features: DataFrame, columns: list[str], feature_col: str = "feature") -> DataFrame:
+    """Write the columns into the properties of each feature, replacing those of the same names.
+
+    The feature is taken apart only as far as its properties; its other
+    members, the geometry among them, keep their values whatever they hold.
+    """
+    members = F.parse_json(feature_col).cast("map<string,variant>")
+    kept = F.map_filter(F.col("_members")["properties"].cast("map<string,variant>"), lambda name, _: ~name.isin(*columns))
+    added = F.create_map(*[part for c in columns for part in (F.lit(c), F.col(c).cast("variant"))])
+    properties = F.create_map(F.lit("properties"), F.to_variant_object(F.map_concat(kept, added)))
+    others = F.map_filter("_members", lambda name, _: name != "properties")
+    return features.withColumn("_members", members).withColumn(
+        feature_col, F.to_json(F.to_variant_object(F.map_concat(others, properties)))
+    ).drop("_members")
+
+
+def write_feature_collections(features: DataFrame, path: str, by: str) -> None:
+    """Write one GeoJSON FeatureCollection file for each value of ``by`` into a new folder, in folders named after it.
+
+    A collection is one text, so its features have to fit in a task's memory.
+    """
+    listed = F.transform(F.array_sort(F.collect_list(F.struct("feature_id", "feature"))), lambda f: f["feature"])
+    collection = F.concat(F.lit('{"type":"FeatureCollection","features":['), F.array_join(listed, ","), F.lit("]}"))
+    features.groupBy(by).agg(collection.alias("value")).write.mode("errorifexists").partitionBy(by).text(path)
