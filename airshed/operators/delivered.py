@@ -33,9 +33,10 @@ REQUIRED_COLUMNS = [
     "AQValue",
 ]
 
-# A quoted field (doubled quotes inside) or an unquoted field without quotes or commas.
+# Stretches without quotes or commas and stretches in quotes, which may hold commas, in any order.
 # Possessive repeats never step back, so a line's length is not limited by the matcher's stack.
-FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+FIELD = r'(?:[^,"]++|"[^"]*+")*+'
+QUOTED_FIELD = r'^"(?:[^"]++|"")*+"\z'
 WELL_FORMED_LINE = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+$"
 _FIELD_AFTER_COMMA = rf",({FIELD})"
 
@@ -50,9 +51,12 @@ def split_fields(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Field text without enclosing quotes and with doubled quotes undone; empty is null."""
+    """Field text, for a field in quotes without them and with doubled quotes undone; empty is null.
+
+    A field with quotes only around a part of it is text as it stands.
+    """
     inner = F.when(
-        field.startswith('"'), F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
+        field.rlike(QUOTED_FIELD), F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
     ).otherwise(field)
     return F.when(inner != F.lit(""), inner)
 

@@ -60,18 +60,24 @@ def latest_delivery_snapshot(df: DataFrame, columns: list[str] | None = None, ke
 
 
 def late_corrections(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Statistics re-delivered with a different value, and how many days later."""
+    """Statistics re-delivered with a different value, and how many days later.
+
+    Different values that all came at one and the same time are no correction,
+    and a missing value is no different one.
+    """
     k = key or STATISTIC_KEY
     timed = df.where(F.col("UpdateTime").isNotNull()).dropDuplicates()
+    valued = F.when(F.col("AQValue").isNotNull(), F.col("UpdateTime"))
     span = F.unix_micros(F.col("last_update")) - F.unix_micros(F.col("first_update"))
     return (
         timed.groupBy(*k)
         .agg(
             F.count_distinct("AQValue").alias("_values"),
+            (F.min(valued) < F.max(valued)).alias("_apart"),
             F.count(F.lit(1)).alias("deliveries"),
             F.min("UpdateTime").alias("first_update"),
             F.max("UpdateTime").alias("last_update"),
         )
-        .where(F.col("_values") >= 2)
+        .where((F.col("_values") >= 2) & F.col("_apart"))
         .select(*k, "deliveries", "first_update", "last_update", F.floor(span / F.lit(86_400_000_000)).alias("days_late"))
     )

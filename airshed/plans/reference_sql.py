@@ -135,7 +135,8 @@ LATE_CORRECTIONS_SQL = """SELECT SamplingPointLocalId, Pollutant, AggregationTyp
        CAST(floor((epoch_us(max(UpdateTime)) - epoch_us(min(UpdateTime))) / 86400000000) AS BIGINT) AS days_late
 FROM (SELECT DISTINCT * FROM aq_statistics WHERE UpdateTime IS NOT NULL)
 GROUP BY SamplingPointLocalId, Pollutant, AggregationType, ReportingYear
-HAVING count(DISTINCT AQValue) >= 2"""
+HAVING count(DISTINCT AQValue) >= 2
+   AND min(UpdateTime) FILTER (AQValue IS NOT NULL) < max(UpdateTime) FILTER (AQValue IS NOT NULL)"""
 
 CONTAINMENT_JOIN_SQL = f"{_JOINED} SELECT * FROM joined"
 REGION_STATS_SQL = f"{_JOINED} SELECT CountryOrTerritory, NUTS_ID, {_STATS} FROM joined WHERE ReportingYear = 2019 GROUP BY ALL"
@@ -270,7 +271,7 @@ SELECT NUTS_ID, CAST(parts AS INTEGER) AS parts, CAST(rings - parts AS INTEGER)
        CAST(vertices AS INTEGER) AS vertices, CAST(length(WKT) AS INTEGER) AS wkt_length FROM s"""
 
 # Delivered CSV lines parsed by header.
-_FIELD = '"[^"]*(?:""[^"]*)*"|[^,"]*'
+_FIELD = '(?:[^,"]|"[^"]*")*'
 _LINES = rf"""WITH lines AS (
   SELECT file_name, line_no, line,
          regexp_replace(regexp_replace(line, '^\x{{FEFF}}', ''), '\r$', '') AS t
@@ -279,14 +280,14 @@ _LINES = rf"""WITH lines AS (
 hdr AS (
   SELECT file_name,
          list_transform(regexp_extract_all(',' || t, ',({_FIELD})', 1),
-                        lambda f: CASE WHEN f LIKE '"%' THEN replace(regexp_extract(f, '^"(.*)"$', 1), '""', '"') ELSE f END)
+                        lambda f: CASE WHEN regexp_full_match(f, '"(?:[^"]|"")*"') THEN replace(regexp_extract(f, '^"(.*)"$', 1), '""', '"') ELSE f END)
            AS header
   FROM lines WHERE line_no = 1
 ),
 data AS (
   SELECT l.file_name, l.line_no, l.line, l.t, h.header,
          list_transform(regexp_extract_all(',' || l.t, ',({_FIELD})', 1),
-                        lambda f: nullif(CASE WHEN f LIKE '"%' THEN replace(regexp_extract(f, '^"(.*)"$', 1), '""', '"')
+                        lambda f: nullif(CASE WHEN regexp_full_match(f, '"(?:[^"]|"")*"') THEN replace(regexp_extract(f, '^"(.*)"$', 1), '""', '"')
                                          ELSE f END, '')) AS fields
   FROM lines l LEFT JOIN hdr h USING (file_name)
   WHERE l.line_no > 1 AND l.t <> ''

@@ -56,4 +56,5 @@ def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _table_stream(spark, data_dir, REPORT_LINES)
     sp.start_ingest_stream(lines, f"{base}/staging", f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
                            available_now=True).awaitTermination()
+    sp.quarantine_headless_files(spark, f"{base}/staging", f"{base}/quarantine")
     return read_ingested(spark, f"{base}/table")

@@ -184,6 +184,17 @@ def ingest_arrived_lines(spark: SparkSession, batch: DataFrame, epoch_id: int, s
     append_new(spark, rejected, quarantine, LINE_KEY, ["_file_bucket"], stored_filter=in_touched)
 
 
+def quarantine_headless_files(spark: SparkSession, staging: str, quarantine: str, buckets: int = FILE_BUCKETS) -> None:
+    """Quarantine the staged lines of files without a header, once no more files will arrive.
+
+    While a stream runs, such lines wait for their header. Running this again adds nothing.
+    """
+    staged = spark.read.parquet(staging).select("file_name", "line_no", "line").dropDuplicates(LINE_KEY)
+    headed = staged.where(F.col("line_no") == 1).select("file_name")
+    waiting = delivered.malformed_lines(staged.join(headed, "file_name", "left_anti"))
+    append_new(spark, waiting.withColumn("_file_bucket", _file_bucket(buckets)), quarantine, LINE_KEY, ["_file_bucket"])
+
+
 def start_ingest_stream(lines: DataFrame, staging: str, table: str, quarantine: str, checkpoint: str,
                         available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     spark = lines.sparkSession

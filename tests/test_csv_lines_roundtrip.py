@@ -8,7 +8,7 @@ import io
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airshed.operators.delivered import REQUIRED_COLUMNS, parse_report_lines
+from airshed.operators.delivered import REQUIRED_COLUMNS, malformed_lines, parse_report_lines
 
 text = st.text(alphabet=st.sampled_from(list('ab 1.,"é-')), max_size=6)
 
@@ -39,3 +39,12 @@ def test_lines_parse_back(spark, made):
     got = {(r["file_name"], r["line_no"]): tuple(r[c] for c in REQUIRED_COLUMNS)
            for r in parse_report_lines(df).collect()}
     assert got == expected
+
+
+def test_fields_with_quotes_around_a_part(spark):
+    # Made-up lines; only the last one leaves a quote open.
+    made = ["Pollutant,AQValue", '"x"y,b', '5" by 6" pipe,b', 'a "1,2" b,"c""d"', '"",""""', 'x,"b']
+    lines = spark.createDataFrame([("f.csv", n + 1, t) for n, t in enumerate(made)], "file_name string, line_no bigint, line string")
+    parsed = {r["line_no"]: (r["Pollutant"], r["AQValue"]) for r in parse_report_lines(lines).collect()}
+    assert parsed == {2: ('"x"y', "b"), 3: ('5" by 6" pipe', "b"), 4: ('a "1,2" b', 'c"d'), 5: (None, '"')}
+    assert [(r["line_no"], r["reason"]) for r in malformed_lines(lines).collect()] == [(6, "open_quote")]

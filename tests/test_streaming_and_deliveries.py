@@ -52,9 +52,9 @@ def test_duplicates_and_late_corrections(spark):
     dup = dl.exact_duplicate_rows(deliveries(spark)).collect()
     assert [(r["SamplingPointLocalId"], r["copies"]) for r in dup] == [("A", 2)]
     late = {r["SamplingPointLocalId"]: r for r in dl.late_corrections(deliveries(spark)).collect()}
-    assert set(late) == {"A", "C"}
+    # C has two values, but both came at the same time.
+    assert set(late) == {"A"}
     assert (late["A"]["deliveries"], late["A"]["days_late"]) == (2, 400)
-    assert (late["C"]["deliveries"], late["C"]["days_late"]) == (2, 0)
 
 
 def _split_into_files(df, path, pieces, seed, rows=None):
@@ -148,3 +148,13 @@ def test_ingest_stream_waits_for_headers(spark, workdir):
     assert keys == [("a.csv", 2), ("a.csv", 5), ("b.csv", 2), ("c.csv", 2)]
     bad = sorted((r["file_name"], r["line_no"]) for r in spark.read.parquet(f"{base}/quarantine").collect())
     assert bad == [("a.csv", 4), ("b.csv", 3)]
+
+
+def test_lines_without_a_header_end_in_quarantine(spark, workdir):
+    lines = spark.createDataFrame([("a.csv", 1, "AQValue"), ("a.csv", 2, "1"), ("b.csv", 2, "1"), ("b.csv", 3, "")],
+                                  "file_name string, line_no bigint, line string")
+    sp.ingest_arrived_lines(spark, lines, 0, *(f"{workdir}/{name}" for name in ("staging", "table", "quarantine")))
+    for _ in range(2):
+        sp.quarantine_headless_files(spark, f"{workdir}/staging", f"{workdir}/quarantine")
+    rows = spark.read.parquet(f"{workdir}/quarantine").collect()
+    assert [(r["file_name"], r["line_no"], r["reason"]) for r in rows] == [("b.csv", 2, "no_header")]
