@@ -6,6 +6,7 @@ program chooses how often to use each pattern (a set of lengths that fits one
 sequence), and a knapsack over the program's prices proposes better patterns
 until none is left. Only the histogram reaches the driver. The rests of each
 length are then ranked in Spark, and the rank decides pattern and sequence.
+Very short documents are bundled first, and a bundle is packed like one rest.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
 #: Lengths are packed in steps of so many tokens; the average loss is half a step for each piece.
 STEP = 16
+#: Pieces shorter than this would lose too much by that. They are lined up to bundles that nearly fill a sequence.
+SHORT = 64
 #: Pieces that are ranked together, in one task.
 RANKED_TOGETHER = 20_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -115,11 +118,36 @@ def pattern_usage(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[
     return chosen
 
 
+def bundled(pieces: DataFrame, size: int) -> DataFrame:
+    """The short pieces with ``part`` and ``bundle``, which hold up to ``size`` tokens together, and their place ``within`` it."""
+    short = pieces.where(F.col("length") < SHORT)
+    parts = short.count() // RANKED_TOGETHER + 1
+    dealt = short.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)))
+    line = Window.partitionBy("part").orderBy("doc_id", "start", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    lined = dealt.withColumn("begin", F.coalesce(F.sum("length").over(line), F.lit(0)))
+    # The last piece of a bundle begins before this many tokens, so it ends within the sequence.
+    whole = lined.withColumn("bundle", F.floor(F.col("begin") / (size - SHORT)))
+    first = F.min("begin").over(Window.partitionBy("part", "bundle"))
+    return stored(whole.withColumn("within", F.col("begin") - first).drop("begin"), "short-pieces")
+
+
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, step: int = STEP) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored pieces with ``doc_id``, ``start`` and ``length``.
+    """Add ``sequence_id`` and ``offset`` to stored pieces with ``doc_id``, ``start``, ``length`` and ``ids_crc32``.
 
     Offsets run without gaps from 0 within each sequence. No pieces give no rows.
     """
+    columns = [*pieces.columns, "sequence_id", "offset"]
+    short = bundled(pieces, size)
+    bundles = short.groupBy(F.col("part").alias("doc_id"), F.col("bundle").alias("start")).agg(F.sum("length").alias("length"))
+    single = pieces.where(F.col("length") >= SHORT).withColumn("is_bundle", F.lit(False))
+    units = single.unionByName(bundles.withColumn("is_bundle", F.lit(True)), allowMissingColumns=True)
+    placed = stored(_pack_units(units, size, step), "placed")
+    places = placed.where("is_bundle").select(F.col("doc_id").alias("part"), F.col("start").alias("bundle"), "sequence_id", F.col("offset").alias("_offset"))
+    inside = short.join(places, ["part", "bundle"]).withColumn("offset", F.col("_offset") + F.col("within"))
+    return placed.where("not is_bundle").select(columns).unionByName(inside.select(columns))
+
+
+def _pack_units(pieces: DataFrame, size: int, step: int) -> DataFrame:
     spark = pieces.sparkSession
     sized = pieces.withColumn("size", F.ceil(F.col("length") / step))
     histogram = sized.groupBy("size").agg(F.count("*").alias("n")).orderBy("size").toPandas()
@@ -141,7 +169,7 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, step: int = STEP
     grouped = sized.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     before = F.sum("n").over(Window.partitionBy("size").orderBy("part")) - F.col("n")
     shifts = grouped.groupBy("size", "part").agg(F.count("*").alias("n")).select("size", "part", before.alias("shift"))
-    in_part = Window.partitionBy("size", "part").orderBy("doc_id", "start", "ids_crc32")
+    in_part = Window.partitionBy("size", "part").orderBy("doc_id", "start", "ids_crc32", "is_bundle")
     ranks = (
         grouped.withColumn("rank_in_part", F.row_number().over(in_part) - 1).join(shifts, ["size", "part"])
         .withColumn("rank", F.col("rank_in_part") + F.col("shift"))
@@ -149,7 +177,7 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, step: int = STEP
     placed = ranks.join(F.broadcast(uses), "size").where("rank >= first_rank and rank < end_rank").withColumn(
         "sequence_id", F.col("first_sequence") + F.floor((F.col("rank") - F.col("first_rank")) / F.col("each"))
     )
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "rank")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "rank", "is_bundle")
     offset = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, -1))
     return placed.select(*pieces.columns, "sequence_id", F.coalesce(offset, F.lit(0)).cast("long").alias("offset"))
 

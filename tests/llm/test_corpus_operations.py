@@ -240,6 +240,18 @@ def test_packing_places_every_token_once(docs, rows, empty):
     assert set(packed["doc_id"]) == {i for i, _ in rows} and packing.pack_documents(texts(empty), definition).count() == 0
 
 
+@pytest.mark.parametrize("lengths", [[17], [20], range(5, 61), [63, 64, 2048]])
+def test_short_pieces_fill_sequences(spark, lengths):
+    pick = random.Random(6)
+    rows = [(i, 0, pick.choice(lengths), i, 0) for i in range(20_000)]
+    packed = packing.pack_pieces(spark.createDataFrame(rows, packing.PIECES)).toPandas()
+    assert sorted(packed["doc_id"]) == list(range(20_000))
+    ordered = packed.sort_values(["sequence_id", "offset"])
+    begins = ordered.groupby("sequence_id")["length"].cumsum() - ordered["length"]
+    assert (begins == ordered["offset"]).all() and (ordered["offset"] + ordered["length"]).max() <= 2048
+    assert packed["length"].sum() > 0.96 * 2048 * packed["sequence_id"].nunique()
+
+
 def test_patterns_waste_little():
     counts = np.random.default_rng(1).integers(50, 150, 128)
     used = packing.pattern_usage(np.arange(1, 129), counts, 128)
