@@ -101,6 +101,22 @@ def yearly_change_all_years(year_averages: DataFrame) -> DataFrame:
     )
 
 
+def like_for_like_change(joined: DataFrame, base_year: int, next_year: int) -> DataFrame:
+    """Change of each region's average between two years over the series that report in both.
+
+    A series is one statistic of one sampling point (``SamplingPointLocalId``,
+    ``AggregationType``) in a region; each counts once, with the mean of its
+    readings of a year. Stations that opened or closed in between change nothing.
+    """
+    base, nxt = check_year_pair(base_year, next_year)
+    of_year = [F.avg(F.when(F.col("ReportingYear") == year, F.col("AQValue"))).alias(name) for year, name in ((base, "_base"), (nxt, "_next"))]
+    series = joined.groupBy("SamplingPointLocalId", "AggregationType", "NUTS_ID").agg(*of_year)
+    averages = series.where("_base is not null and _next is not null").groupBy("NUTS_ID").agg(
+        F.count(F.lit(1)).alias("series"), F.avg("_base").alias("base_avg"), F.avg("_next").alias("next_avg")
+    )
+    return averages.withColumn("diff", F.col("next_avg") - F.col("base_avg"))
+
+
 def reduction_ranking(changes: DataFrame) -> DataFrame:
     """All regions ordered by change, largest fall first; ties ordered by region code.
 

@@ -41,8 +41,8 @@ _CLEAN_SELECT = f"""SELECT {_X} AS x, {_Y} AS y, CountryOrTerritory, {_year('Rep
        Pollutant, {_V} AS AQValue"""
 
 
-def _clean_from(source: str, pollutant_rule: str = "Pollutant = 'Carbon monoxide (air)'") -> str:
-    return f"""{_CLEAN_SELECT}
+def _clean_from(source: str, pollutant_rule: str = "Pollutant = 'Carbon monoxide (air)'", extra: str = "") -> str:
+    return f"""{_CLEAN_SELECT}{extra}
 FROM {source}
 WHERE {_COV} >= 90 AND Validity = 'Valid' AND Verification = 'Verified' AND {pollutant_rule}
   AND {_V} > 0 AND {_X} IS NOT NULL AND {_Y} IS NOT NULL AND {_year('ReportingYear')} IS NOT NULL"""
@@ -348,6 +348,29 @@ SELECT p.AirQualityStationType, p.CountryOrTerritory, i.NUTS_ID, avg(p.AQValue)
        min(p.AQValue) AS min_pollution, max(p.AQValue) AS max_pollution
 FROM inside i JOIN pts p USING (rid) WHERE p.ReportingYear = 2019 GROUP BY ALL"""
 
+LIKE_FOR_LIKE_CHANGE_JOB_SQL = f"""WITH clean AS ({_clean_from('aq_statistics', extra=', SamplingPointLocalId, AggregationType')}),
+{_contained('clean')},
+yearly AS (SELECT SamplingPointLocalId, AggregationType, NUTS_ID, ReportingYear, avg(AQValue) AS v FROM inside JOIN pts USING (rid) GROUP BY ALL)
+SELECT NUTS_ID, count(*) AS series, avg(a.v) AS base_avg, avg(b.v) AS next_avg, avg(b.v) - avg(a.v) AS diff
+FROM yearly a JOIN yearly b USING (SamplingPointLocalId, AggregationType, NUTS_ID)
+WHERE a.ReportingYear = 2018 AND b.ReportingYear = 2019 GROUP BY ALL"""
+LIMIT_EXCEEDANCE_JOB_SQL = f"""WITH limits (Pollutant, AggregationType, Unit, most) AS (VALUES
+  ('Carbon monoxide (air)', 'Maximum daily 8-hour mean / 1 calendar year', 'mg.m-3', 10),
+  ('Nitrogen dioxide (air)', 'Annual mean / 1 calendar year', 'µg.m-3', 40),
+  ('Particulate matter < 10 µm (aerosol)', 'Annual mean / 1 calendar year', 'µg.m-3', 40),
+  ('Particulate matter < 2.5 µm (aerosol)', 'Annual mean / 1 calendar year', 'µg.m-3', 25),
+  ('Benzene (air)', 'Annual mean / 1 calendar year', 'µg.m-3', 5)),
+latest AS (
+  SELECT * FROM aq_statistics
+  QUALIFY UpdateTime IS NOT DISTINCT FROM
+    max(UpdateTime) OVER (PARTITION BY SamplingPointLocalId, Pollutant, AggregationType, ReportingYear)
+),
+clean AS ({_clean_from('latest', 'true', ', SamplingPointLocalId, AggregationType, Unit')}),
+{_contained('clean')}
+SELECT p.Pollutant, p.ReportingYear, i.NUTS_ID, count(DISTINCT p.SamplingPointLocalId) AS sampling_points,
+       count(DISTINCT p.SamplingPointLocalId) FILTER (p.AQValue > l.most) AS above
+FROM inside i JOIN pts p USING (rid) JOIN limits l USING (Pollutant, AggregationType, Unit) GROUP BY ALL"""
+
 # Boundaries as nested lists: polygons -> rings -> vertices -> [x, y].
 _GEOMETRY = r"""list_transform(
     CASE WHEN upper(regexp_extract(WKT, '^\s*([A-Za-z]+)', 1)) = 'MULTIPOLYGON'

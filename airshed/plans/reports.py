@@ -14,6 +14,7 @@ from airshed.functions.numbers import check_year, check_year_pair
 from airshed.operators import reports as rep
 from airshed.operators.cleaning import CARBON_MONOXIDE, for_year, for_years, location_ok, with_point
 from airshed.operators.containment import containment_join
+from airshed.operators.limits import LEGAL_LIMITS, Limit, limit_exceedance
 from airshed.plans import common
 
 
@@ -204,3 +205,16 @@ def station_type_region_stats(spark: SparkSession, data_dir: str, year: int | st
     """
     joined = _joined_year(spark, data_dir, year, extra_columns=["AirQualityStationType"])
     return rep.region_stats_by(joined, "AirQualityStationType", "CountryOrTerritory", "NUTS_ID")
+
+
+def like_for_like_change_job(spark: SparkSession, data_dir: str, base_year: int | str = 2018,
+                             next_year: int | str = 2019) -> DataFrame:
+    """Change of each region's average over sampling points that report in both years."""
+    years = list(check_year_pair(base_year, next_year))
+    clean = common.clean(spark, data_dir, extra_columns=["SamplingPointLocalId", "AggregationType"], years=years)
+    return rep.like_for_like_change(containment_join(clean, common.region_index(spark, data_dir)), *years)
+
+
+def limit_exceedance_job(spark: SparkSession, data_dir: str, limits: tuple[Limit, ...] = LEGAL_LIMITS) -> DataFrame:
+    """How many sampling points of each region and year are above the legal limit of a pollutant."""
+    return limit_exceedance(common.statistics(spark, data_dir), common.region_index(spark, data_dir), limits)

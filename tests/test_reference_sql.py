@@ -40,6 +40,8 @@ CASES = {
     "regions_without_data": (reports.regions_without_data, ref.REGIONS_WITHOUT_DATA_SQL),
     "region_station_counts": (reports.region_station_counts, ref.REGION_STATION_COUNTS_SQL),
     "station_type_region_stats": (reports.station_type_region_stats, ref.STATION_TYPE_REGION_STATS_SQL),
+    "like_for_like_change_job": (reports.like_for_like_change_job, ref.LIKE_FOR_LIKE_CHANGE_JOB_SQL),
+    "limit_exceedance_job": (reports.limit_exceedance_job, ref.LIMIT_EXCEEDANCE_JOB_SQL),
     "cross_border_measurements": (reports.cross_border_measurements, ref.CROSS_BORDER_MEASUREMENTS_SQL),
     "unmatched_measurements": (reports.unmatched_measurements, ref.UNMATCHED_MEASUREMENTS_SQL),
     "multi_region_measurements": (reports.multi_region_measurements, ref.MULTI_REGION_MEASUREMENTS_SQL),
