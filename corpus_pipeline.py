@@ -24,18 +24,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without those whose text one with a greater id has too."""
     return exact_dedup.keep_one_of_each(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without those that are near copies of one with a smaller id."""
     return weighted_minhash.keep_one_of_each_class(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with passwords, keys and tokens in their texts masked."""
     return secret_scan.mask_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pieces of all documents with their places in sequences of 2,048 tokens."""
     return packing.pack_documents(texts(docs), tokenizer_json())
 
 
