@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from airshed.llm.corpus import documents, stored, texts
 
+#: Matches of a text whose spans are listed one by one.
+LISTED_TOGETHER = 256
+
 
 class Rule(NamedTuple):
     """``kind`` of a secret, its ``pattern``, and the least length of the pattern's ``group``.
@@ -102,13 +105,13 @@ def spans_of(rule: Rule, order: int) -> Column:
     """All matches of one rule in column ``text`` as structs of start, order, end and kind, in code points.
 
     Spark returns the matches and the text between them, not positions: these
-    are the running sums of both lengths.
+    are the running sums of both lengths. Adding to a list copies it, so spans
+    are listed for a few hundred matches at a time, and the lists joined last.
     """
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all("text", pattern, F.lit(0))
     between = F.split(F.col("text"), rule.pattern, -1)
     state = "struct<at: int, spans: array<struct<start: int, rank: int, stop: int, kind: string>>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(state)
 
     def add(total: Column, pair: Column) -> Column:
         begin = total["at"] + F.length(pair["before"])
@@ -119,7 +122,20 @@ def spans_of(rule: Rule, order: int) -> Column:
         return F.struct(end.alias("at"), spans.alias("spans")).cast(state)
 
     pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda b, m: F.struct(b.alias("before"), m.alias("found")))
-    found = F.aggregate(pairs, start, add, lambda total: total["spans"])
+    numbers = F.sequence(F.lit(0), F.floor(F.size(matches) / LISTED_TOGETHER).cast("int"))
+    # Within an array of one, the pairs are made once and not again for each part.
+    parts = F.flatten(F.transform(F.array(pairs), lambda made: F.transform(
+        numbers, lambda i: F.slice(made, i * LISTED_TOGETHER + 1, F.lit(LISTED_TOGETHER)))))
+    lists = "struct<at: int, lists: array<array<struct<start: int, rank: int, stop: int, kind: string>>>>"
+
+    def add_part(total: Column, part: Column) -> Column:
+        begin = F.struct(total["at"].alias("at"), F.array().alias("spans")).cast(state)
+        done = F.aggregate(part, begin, add)
+        return F.transform(F.array(done), lambda d: F.struct(
+            d["at"].alias("at"), F.concat(total["lists"], F.array(d["spans"])).alias("lists")).cast(lists))[0]
+
+    none = F.struct(F.lit(0).alias("at"), F.array().alias("lists")).cast(lists)
+    found = F.aggregate(parts, none, add_part, lambda total: F.flatten(total["lists"]))
     return F.when(F.col("text").rlike(rule.pattern), found)
 
 

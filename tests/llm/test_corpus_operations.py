@@ -319,3 +319,15 @@ def test_toxicity_learns_disguised_insults():
         assert scorer.score(text) >= toxicity.THRESHOLD, text
     clean = [scorer.score(prose(rng, 40)) for _ in range(50)]
     assert np.mean(np.array(clean) >= toxicity.THRESHOLD) <= 0.04 and scorer.score("") < toxicity.THRESHOLD
+
+
+def test_spans_of_many_secrets(spark):
+    # Made-up keys, every third one too short to count, with characters of several bytes between them.
+    counts = [0, 1, 255, 256, 257, 900]
+    made = ["é ".join(f"AKIA{'X' * (5 if i % 3 == 0 else 20)}{i}" for i in range(n)) for n in counts]
+    rule = next(i for i, r in enumerate(secret_scan.RULES) if r.kind == "access")
+    frame = spark.createDataFrame(list(enumerate(made)), "id long, text string")
+    found = frame.select("id", secret_scan.spans_of(secret_scan.RULES[rule], rule).alias("spans")).collect()
+    for row in found:
+        matches = [m for m in re.finditer("AKIA[A-Z0-9]+", made[row["id"]]) if len(m.group()) >= 20]
+        assert [(s["start"], s["stop"]) for s in row["spans"] or []] == [m.span() for m in matches]
