@@ -1,10 +1,11 @@
 """Find the parts of documents that repeat windows of documents with smaller ids.
 
 Anchors (see ``window_anchors``) that occur in two documents mark where texts
-may repeat. Around these, the text that an anchor's windows cover is cut out as
-a context. Equal contexts are reduced to one with the smallest id that has it,
-and the different contexts of an anchor are compared by the caller's method.
-What it finds goes back to every document that holds the context.
+may repeat. Around these, the text that an anchor's windows cover is a context.
+Most contexts are the only one of their anchor: all texts around it are equal,
+and every document but the first repeats them. The different contexts of other
+anchors are compared by the caller's method, each once. What it finds goes
+back to every document that holds the context.
 
 A common phrase is an anchor with other text around it in every document. Its
 contexts are compared in parts of bounded size. The windows that no part has
@@ -29,6 +30,9 @@ from airshed.llm.window_anchors import anchored_windows
 #: Bits of the filter that remembers shared anchors. A fuller filter lets more
 #: anchors through, which costs time and changes no result.
 FILTER_BITS = 28
+#: Anchors are told apart by 32 bits of their hash; the leading ones choose a range, which one task judges with the others.
+RANGE_BITS = 10
+RANGE_SIZE = 1 << (32 - RANGE_BITS)
 #: Contexts whose content a task remembers to have given.
 REMEMBERED = 200_000
 #: Contexts that are compared side by side, at least. An anchor that occurs more often is compared in parts of about so many.
@@ -60,24 +64,47 @@ class Context(NamedTuple):
 
 
 def shared_anchors(docs: DataFrame, units: Units) -> np.ndarray:
-    """A bit set over the leading hash bits of all anchors that occur in two documents."""
+    """A bit set over the leading hash bits of all anchors that occur in two documents.
+
+    Anchors travel as packed numbers, a few bytes each. Whoever judges a range
+    of them needs memory for the range and not for the anchors in it.
+    """
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.unique(anchored_windows(units.split(t)[1], units.window, units.gram)[0] >> np.uint64(32)) for t in batch["text"]]
             if found:
-                ids = np.repeat(batch["id"].to_numpy(), [len(f) for f in found])
-                yield pd.DataFrame({"anchor": np.concatenate(found).astype(np.uint32).view(np.int32), "id": ids})
+                all_found = np.sort(np.concatenate(found).astype(np.uint32))
+                ends = np.searchsorted(all_found, np.arange(1, 1 << RANGE_BITS) * RANGE_SIZE)
+                parts = [(i, part.tobytes()) for i, part in enumerate(np.split(all_found, ends)) if len(part)]
+                yield pd.DataFrame(parts, columns=["range", "anchors"])
+
+    def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, once, twice = None, None, None
 
-    twice = docs.mapInPandas(anchors, "anchor int, id long").groupBy("anchor").agg(
-        F.min("id").alias("least"), F.max("id").alias("greatest")).where("least < greatest")
-    bit = F.shiftrightunsigned("anchor", 32 - FILTER_BITS)
-    words = twice.groupBy(F.shiftright(bit, 5).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {32 - FILTER_BITS}) & 31 as int))")).alias("bits"))
-    words = stored(words, "shared-anchors").toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return bits
+        def judged() -> pd.DataFrame:
+            bits = np.packbits(twice.reshape(-1, 1 << (32 - FILTER_BITS)).any(axis=1), bitorder="little")
+            return pd.DataFrame({"range": [current], "bits": [bits.tobytes()]})
+
+        for batch in batches:
+            for number, packed in zip(batch["range"], batch["anchors"]):
+                if number != current:
+                    if current is not None:
+                        yield judged()
+                    current, once, twice = number, np.zeros(RANGE_SIZE, dtype=bool), np.zeros(RANGE_SIZE, dtype=bool)
+                held = np.frombuffer(packed, dtype=np.uint32) & np.uint32(RANGE_SIZE - 1)
+                twice[held[1:][held[1:] == held[:-1]]] = True
+                twice[held[once[held]]] = True
+                once[held] = True
+        if current is not None:
+            yield judged()
+
+    by_range = docs.mapInPandas(anchors, "range int, anchors binary").repartition(F.col("range")).sortWithinPartitions("range")
+    found = stored(by_range.mapInPandas(shared, "range int, bits binary"), "shared-anchors").toArrow()
+    bits = np.zeros((1 << RANGE_BITS, (1 << (FILTER_BITS - RANGE_BITS)) // 8), dtype=np.uint8)
+    for number, part in zip(found["range"].to_pylist(), found["bits"]):
+        bits[number] = np.frombuffer(part.as_buffer(), dtype=np.uint8)
+    return bits.reshape(-1)
 
 
 def find_contexts(docs: DataFrame, units: Units) -> DataFrame:
@@ -95,15 +122,15 @@ def find_contexts(docs: DataFrame, units: Units) -> DataFrame:
                 parts, hashes = units.split(text)
                 anchors, first, last = anchored_windows(hashes, units.window, units.gram)
                 bit = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                held = np.flatnonzero((bits[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1))
+                held = np.flatnonzero((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & np.uint8(1))
                 anchors, first, last = anchors[held].view(np.int64), first[held], last[held]
                 found.append((anchors, np.full(len(held), doc_id), np.full(len(held), version), first, last - first + 1))
-                for anchor, a, b in zip(anchors.tolist(), first.tolist(), last.tolist()):
+                for a, b in zip(first.tolist(), last.tolist()):
                     content = units.cut(parts, a, b + units.window)
                     digest = xxhash.xxh3_64_intdigest(content) - (1 << 63)
                     digests.append(digest)
-                    contents.append(None if anchor ^ digest in seen else content)
-                    seen.add(anchor ^ digest)
+                    contents.append(None if digest in seen else content)
+                    seen.add(digest)
             if digests:
                 columns = dict(zip(("anchor", "id", "version", "start", "windows"), map(np.concatenate, zip(*found))))
                 yield pd.DataFrame({**columns, "digest": digests, "content": contents})
@@ -151,14 +178,17 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
     """
     docs = docs.select("id", "text", F.hash("text").alias("version"))
     places = stored(find_contexts(docs.where("id is not null"), units), "contexts")
-    distinct = places.groupBy("anchor", "digest").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.max("content").alias("content"), F.max("windows").alias("windows"))
+    # Equal contexts have the same anchor, so the digest alone tells contexts apart.
+    distinct = stored(places.groupBy("digest").agg(
+        F.min("anchor").alias("anchor"), F.min("id").alias("first"), F.max("id").alias("last")), "distinct-contexts")
+    several = distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor")
+    contents = places.where("content is not null").select("digest", "windows", "content")
 
     # A part takes contexts by their digest; parts of different anchors may share a number, as their windows differ.
-    often = stored(places.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > TOGETHER), "common-anchors")
+    parted = F.col("n") > TOGETHER
     part = F.xxhash64("anchor", F.pmod("digest", F.ceil(F.col("n") / TOGETHER)))
-    dealt = distinct.join(often, "anchor", "left").select(
-        *distinct.columns, F.col("n").isNotNull().alias("parted"), F.when(F.col("n").isNull(), F.col("anchor")).otherwise(part).alias("part"))
+    dealt = several.join(contents, "digest").dropDuplicates(["digest"]).select(
+        "digest", "first", "windows", "content", parted.alias("parted"), F.when(parted, part).otherwise(F.col("anchor")).alias("part"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, "part"):
@@ -171,27 +201,30 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
                     parts = units.parts(frame["content"].iloc[i])
                     starts = range(frame["windows"].iloc[i]) if windows is None else np.flatnonzero(~windows).tolist()
                     left[i] = [{"start": s, "content": units.join(parts[s:s + units.window])} for s in starts]
-            keep = [bool(s) or bool(w) or f < l for s, w, f, l in zip(spans, left, frame["first"], frame["last"])]
-            yield frame[["anchor", "digest", "first"]].assign(inner=spans, left=left)[keep]
+            keep = [bool(s) or bool(w) for s, w in zip(spans, left)]
+            yield frame[["digest", "first"]].assign(inner=spans, left=left)[keep]
 
     def compare_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, "part"):
             keep = [windows is not None and bool(windows[0]) for windows in compared(frame, covered)]
-            yield frame[["anchor", "digest", "first", "start"]][keep]
+            yield frame[["digest", "start"]][keep]
 
     by_part = dealt.repartition(F.col("part")).sortWithinPartitions("part", "first", "digest")
-    judged = stored(by_part.mapInPandas(compare, f"anchor long, digest long, first long, inner {SPANS}, left {WINDOWS}"), "judged-contexts")
-    single = judged.select("anchor", "digest", "first", F.inline("left")).select("*", F.lit(1).alias("windows"), F.xxhash64("content").alias("part"))
+    judged = stored(by_part.mapInPandas(compare, f"digest long, first long, inner {SPANS}, left {WINDOWS}"), "judged-contexts")
+    single = judged.select("digest", "first", F.inline("left")).select("*", F.lit(1).alias("windows"), F.xxhash64("content").alias("part"))
     single = single.repartition(F.col("part")).sortWithinPartitions("part", "first", "digest")
-    across = single.mapInPandas(compare_windows, "anchor long, digest long, first long, start int")
+    across = single.mapInPandas(compare_windows, "digest long, start int")
     span = F.struct("start", (F.col("start") + units.window).alias("stop"))
-    across = across.groupBy("anchor", "digest", "first").agg(F.collect_list(span).alias("inner"))
-    judged = judged.drop("left").unionByName(across)
+    across = across.groupBy("digest").agg(F.collect_list(span).alias("inner"))
+    inner = judged.select("digest", "inner").where(F.size("inner") > 0).unionByName(across)
+
+    repeated = distinct.drop("anchor").join(inner, "digest", "left").where("first < last or inner is not null")
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") - 1 + units.window).alias("stop")))
-    found = places.drop("content").join(judged, ["anchor", "digest"]).select(
+    found = places.select("digest", "id", "version", "start", "windows").join(repeated, "digest").select(
         "id", "version", "start", F.when(F.col("id") > F.col("first"), whole).otherwise(F.col("inner")).alias("inner"))
-    moved = F.transform("inner", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["stop"] + F.col("start")).alias("stop")))
-    spans = found.where(F.size("inner") > 0).groupBy("id", "version").agg(F.flatten(F.collect_list(moved)).alias("spans"))
+    found = found.select("id", "version", F.col("start").alias("at"), F.inline("inner"))
+    moved = F.struct((F.col("start") + F.col("at")).alias("start"), (F.col("stop") + F.col("at")).alias("stop"))
+    spans = stored(found.groupBy("id", "version").agg(F.collect_list(moved).alias("spans")), "repeated-spans")
     return docs.join(spans, ["id", "version"], "left").select("id", "text", F.col("spans").cast(SPANS))
 
 
