@@ -1,7 +1,8 @@
 """Find the parts of documents that repeat windows of documents with smaller ids.
 
-Anchors (see ``window_anchors``) that occur in two documents mark where texts
-may repeat. Around these, the text that an anchor's windows cover is a context.
+Anchors (see ``window_anchors``) that occur in two documents, with the same text
+on one side, mark where texts may repeat. Around these, the text that an anchor's
+windows cover is a context.
 Most contexts are the only one of their anchor: all texts around it are equal,
 and every document but the first repeats them. The different contexts of other
 anchors are compared by the caller's method, each once. What it finds goes
@@ -28,9 +29,9 @@ from airshed.llm.corpus import stored
 from airshed.llm.window_anchors import anchored_windows
 
 #: Bits of the filter that remembers shared anchors. A fuller filter lets more
-#: anchors through, which costs time and changes no result.
+#: of them through, which costs time and changes no result.
 FILTER_BITS = 28
-#: Anchors are told apart by 32 bits of their hash; the leading ones choose a range, which one task judges with the others.
+#: Shared anchors are found by 32 bits of a hash; the leading ones choose a range of hashes, which are judged together.
 RANGE_BITS = 10
 RANGE_SIZE = 1 << (32 - RANGE_BITS)
 #: Contexts whose content a task remembers to have given.
@@ -63,21 +64,21 @@ class Context(NamedTuple):
     windows: int
 
 
-def shared_anchors(docs: DataFrame, units: Units) -> np.ndarray:
-    """A bit set over the leading hash bits of all anchors that occur in two documents.
+def shared_sides(docs: DataFrame, units: Units) -> np.ndarray:
+    """A bit set over the leading hash bits of all anchors that occur with the same text beside them in two documents.
 
-    Anchors travel as packed numbers, a few bytes each. Whoever judges a range
-    of them needs memory for the range and not for the anchors in it.
+    Hashes travel as packed numbers, a few bytes each. Whoever judges a range
+    of them needs memory for the range and not for the hashes in it.
     """
 
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(anchored_windows(units.split(t)[1], units.window, units.gram)[0] >> np.uint64(32)) for t in batch["text"]]
+            found = [np.unique(anchored_windows(units.split(t)[1], units.window, units.gram).sides() >> np.uint64(32)) for t in batch["text"]]
             if found:
                 all_found = np.sort(np.concatenate(found).astype(np.uint32))
                 ends = np.searchsorted(all_found, np.arange(1, 1 << RANGE_BITS) * RANGE_SIZE)
                 parts = [(i, part.tobytes()) for i, part in enumerate(np.split(all_found, ends)) if len(part)]
-                yield pd.DataFrame(parts, columns=["range", "anchors"])
+                yield pd.DataFrame(parts, columns=["range", "sides"])
 
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, once, twice = None, None, None
@@ -87,7 +88,7 @@ def shared_anchors(docs: DataFrame, units: Units) -> np.ndarray:
             return pd.DataFrame({"range": [current], "bits": [bits.tobytes()]})
 
         for batch in batches:
-            for number, packed in zip(batch["range"], batch["anchors"]):
+            for number, packed in zip(batch["range"], batch["sides"]):
                 if number != current:
                     if current is not None:
                         yield judged()
@@ -99,8 +100,8 @@ def shared_anchors(docs: DataFrame, units: Units) -> np.ndarray:
         if current is not None:
             yield judged()
 
-    by_range = docs.mapInPandas(anchors, "range int, anchors binary").repartition(F.col("range")).sortWithinPartitions("range")
-    found = stored(by_range.mapInPandas(shared, "range int, bits binary"), "shared-anchors").toArrow()
+    by_range = docs.mapInPandas(sides, "range int, sides binary").repartition(F.col("range")).sortWithinPartitions("range")
+    found = stored(by_range.mapInPandas(shared, "range int, bits binary"), "shared-sides").toArrow()
     bits = np.zeros((1 << RANGE_BITS, (1 << (FILTER_BITS - RANGE_BITS)) // 8), dtype=np.uint8)
     for number, part in zip(found["range"].to_pylist(), found["bits"]):
         bits[number] = np.frombuffer(part.as_buffer(), dtype=np.uint8)
@@ -112,19 +113,21 @@ def find_contexts(docs: DataFrame, units: Units) -> DataFrame:
 
     ``content`` is given once for equal contexts of a partition, or a few times, and is null for the others.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, units))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_sides(docs, units))
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits, seen = shared.value, set()
+
+        def held(hashes: np.ndarray) -> np.ndarray:
+            bit = hashes >> np.uint64(64 - FILTER_BITS)
+            return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
+
         for batch in batches:
             found, digests, contents = [], [], []
             for doc_id, version, text in zip(batch["id"], batch["version"], batch["text"]):
                 parts, hashes = units.split(text)
-                anchors, first, last = anchored_windows(hashes, units.window, units.gram)
-                bit = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                held = np.flatnonzero((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & np.uint8(1))
-                anchors, first, last = anchors[held].view(np.int64), first[held], last[held]
-                found.append((anchors, np.full(len(held), doc_id), np.full(len(held), version), first, last - first + 1))
+                anchors, first, last = anchored_windows(hashes, units.window, units.gram).shared(held)
+                found.append((anchors.view(np.int64), np.full(len(first), doc_id), np.full(len(first), version), first, last - first + 1))
                 for a, b in zip(first.tolist(), last.tolist()):
                     content = units.cut(parts, a, b + units.window)
                     digest = xxhash.xxh3_64_intdigest(content) - (1 << 63)
@@ -222,7 +225,7 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") - 1 + units.window).alias("stop")))
     found = places.select("digest", "id", "version", "start", "windows").join(repeated, "digest").select(
         "id", "version", "start", F.when(F.col("id") > F.col("first"), whole).otherwise(F.col("inner")).alias("inner"))
-    found = found.select("id", "version", F.col("start").alias("at"), F.inline("inner"))
+    found = stored(found.select("id", "version", F.col("start").alias("at"), F.inline("inner")), "found-repeats")
     moved = F.struct((F.col("start") + F.col("at")).alias("start"), (F.col("stop") + F.col("at")).alias("stop"))
     spans = stored(found.groupBy("id", "version").agg(F.collect_list(moved).alias("spans")), "repeated-spans")
     return docs.join(spans, ["id", "version"], "left").select("id", "text", F.col("spans").cast(SPANS))

@@ -9,6 +9,9 @@ cost of comparing the windows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -45,11 +48,42 @@ def gram_hashes(units: np.ndarray, gram: int) -> np.ndarray:
     return total
 
 
-def anchored_windows(units: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of a text: gram hash, and first and last start of the windows that each one stands for."""
+class Anchors(NamedTuple):
+    """The anchors of a text: gram hash, and first and last start of the windows that each one stands for.
+
+    A window reaches far beyond its anchor on at least one side. ``left`` and
+    ``right`` are hashes of the anchor with what lies on that side of it, where
+    one of its windows holds as much; equal windows have one of them in common.
+    ``leftmost`` and ``rightmost`` bound the windows that hold no such side.
+    """
+
+    hashes: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    has_left: np.ndarray
+    has_right: np.ndarray
+    rightmost: np.ndarray
+    leftmost: np.ndarray
+
+    def sides(self) -> np.ndarray:
+        return np.concatenate([self.left[self.has_left], self.right[self.has_right]])
+
+    def shared(self, held: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Anchors, first and last window starts, of those windows alone whose sides are ``held`` elsewhere too."""
+        left, right = self.has_left & held(self.left), self.has_right & held(self.right)
+        first = np.where(left, self.first, np.maximum(self.first, self.leftmost))
+        last = np.where(right, self.last, np.minimum(self.last, self.rightmost))
+        some = np.flatnonzero((left | right) & (first <= last))
+        return self.hashes[some], first[some], last[some]
+
+
+def anchored_windows(units: np.ndarray, window: int, gram: int) -> Anchors:
     if len(units) < window:
         empty = np.zeros(0, dtype=np.int64)
-        return empty.astype(np.uint64), empty, empty
+        hashes, never = empty.astype(np.uint64), empty.astype(bool)
+        return Anchors(hashes, empty, empty, hashes, hashes, never, never, empty, empty)
     hashes = gram_hashes(units, gram)
     span = window - gram + 1
     # The position in the low bits makes the leftmost of equal grams the lowest.
@@ -62,4 +96,13 @@ def anchored_windows(units: np.ndarray, window: int, gram: int) -> tuple[np.ndar
         lowest = np.minimum(lowest[:size - span], lowest[span - size:])
     position = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.append(True, position[1:] != position[:-1]))
-    return hashes[position[first]], first, np.append(first[1:], len(position)) - 1
+    last, at = np.append(first[1:], len(position)) - 1, position[first]
+
+    # Of a window's units beside its anchor, at least half lie on one side.
+    beside = span // 2
+    own = hashes[at]
+    right = (own * PRIME) ^ hashes[np.minimum(at + beside, len(hashes) - 1)]
+    left = (hashes[np.maximum(at - beside, 0)] * PRIME) ^ own
+    left, right = ((h ^ (h >> np.uint64(29))) * PRIME for h in (left, right))
+    leftmost, rightmost = at - beside + 1, at + beside - span
+    return Anchors(own, first, last, left, right, first < leftmost, last > rightmost, rightmost, leftmost)
