@@ -17,6 +17,7 @@ parts meet, and compared again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,8 @@ RANGE_SIZE = 1 << (32 - RANGE_BITS)
 REMEMBERED = 200_000
 #: Contexts that are compared side by side, at least. An anchor that occurs more often is compared in parts of about so many.
 TOGETHER = 20_000
+#: Contexts go back to their places in so many shares, one after the other, so that less lies on disk at a time.
+SHARES = 2
 SPANS = "array<struct<start: int, stop: int>>"
 WINDOWS = "array<struct<start: int, content: binary>>"
 
@@ -111,7 +114,7 @@ def shared_sides(docs: DataFrame, units: Units) -> np.ndarray:
 def find_contexts(docs: DataFrame, units: Units) -> DataFrame:
     """Each place where an anchor shared with another document occurs.
 
-    ``content`` is given once for equal contexts of a partition, or a few times, and is null for the others.
+    ``anchor`` and ``content`` are given once for equal contexts of a partition, or a few times, and are null for the others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(shared_sides(docs, units))
 
@@ -123,24 +126,25 @@ def find_contexts(docs: DataFrame, units: Units) -> DataFrame:
             return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
 
         for batch in batches:
-            found, digests, contents = [], [], []
+            found, digests, contents, told = [], [], [], []
             for doc_id, version, text in zip(batch["id"], batch["version"], batch["text"]):
                 parts, hashes = units.split(text)
                 anchors, first, last = anchored_windows(hashes, units.window, units.gram).shared(held)
-                found.append((anchors.view(np.int64), np.full(len(first), doc_id), np.full(len(first), version), first, last - first + 1))
-                for a, b in zip(first.tolist(), last.tolist()):
+                found.append((np.full(len(first), doc_id), np.full(len(first), version), first, last - first + 1))
+                for anchor, a, b in zip(anchors.view(np.int64).tolist(), first.tolist(), last.tolist()):
                     content = units.cut(parts, a, b + units.window)
                     digest = xxhash.xxh3_64_intdigest(content) - (1 << 63)
                     digests.append(digest)
                     contents.append(None if digest in seen else content)
+                    told.append(None if digest in seen else anchor)
                     seen.add(digest)
             if digests:
-                columns = dict(zip(("anchor", "id", "version", "start", "windows"), map(np.concatenate, zip(*found))))
-                yield pd.DataFrame({**columns, "digest": digests, "content": contents})
+                columns = dict(zip(("id", "version", "start", "windows"), map(np.concatenate, zip(*found))))
+                yield pd.DataFrame({**columns, "anchor": pd.array(told, dtype="Int64"), "digest": digests, "content": contents})
             if len(seen) > REMEMBERED:
                 seen = set()
 
-    return docs.mapInPandas(contexts, "anchor long, digest long, id long, version int, start int, windows int, content binary")
+    return docs.mapInPandas(contexts, "digest long, id long, version int, start int, windows int, anchor long, content binary")
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
@@ -184,7 +188,7 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
     # Equal contexts have the same anchor, so the digest alone tells contexts apart.
     distinct = stored(places.groupBy("digest").agg(
         F.min("anchor").alias("anchor"), F.min("id").alias("first"), F.max("id").alias("last")), "distinct-contexts")
-    several = distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor")
+    several = stored(distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor"), "compared-contexts")
     contents = places.where("content is not null").select("digest", "windows", "content")
 
     # A part takes contexts by their digest; parts of different anchors may share a number, as their windows differ.
@@ -223,9 +227,15 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
 
     repeated = distinct.drop("anchor").join(inner, "digest", "left").where("first < last or inner is not null")
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") - 1 + units.window).alias("stop")))
-    found = places.select("digest", "id", "version", "start", "windows").join(repeated, "digest").select(
-        "id", "version", "start", F.when(F.col("id") > F.col("first"), whole).otherwise(F.col("inner")).alias("inner"))
-    found = stored(found.select("id", "version", F.col("start").alias("at"), F.inline("inner")), "found-repeats")
+
+    def placed(share: int) -> DataFrame:
+        """The repeats of every ``SHARES``-th context, in all places that hold it."""
+        own = F.pmod("digest", F.lit(SHARES)) == share
+        inner = F.when(F.col("id") > F.col("first"), whole).otherwise(F.col("inner")).alias("inner")
+        held = places.where(own).select("digest", "id", "version", "start", "windows").join(repeated.where(own), "digest")
+        return stored(held.select("id", "version", F.col("start").alias("at"), inner).select("id", "version", "at", F.inline("inner")), "repeats")
+
+    found = reduce(DataFrame.unionByName, map(placed, range(SHARES)))
     moved = F.struct((F.col("start") + F.col("at")).alias("start"), (F.col("stop") + F.col("at")).alias("stop"))
     spans = stored(found.groupBy("id", "version").agg(F.collect_list(moved).alias("spans")), "repeated-spans")
     return docs.join(spans, ["id", "version"], "left").select("id", "text", F.col("spans").cast(SPANS))
