@@ -223,7 +223,7 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
     across = single.mapInPandas(compare_windows, "digest long, start int")
     span = F.struct("start", (F.col("start") + units.window).alias("stop"))
     across = across.groupBy("digest").agg(F.collect_list(span).alias("inner"))
-    inner = judged.select("digest", "inner").where(F.size("inner") > 0).unionByName(across)
+    inner = stored(judged.select("digest", "inner").where(F.size("inner") > 0).unionByName(across), "repeated-windows")
 
     repeated = distinct.drop("anchor").join(inner, "digest", "left").where("first < last or inner is not null")
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") - 1 + units.window).alias("stop")))
