@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.corpus import stored
@@ -39,7 +39,7 @@ RANGE_SIZE = 1 << (32 - RANGE_BITS)
 REMEMBERED = 200_000
 #: Contexts that are compared side by side, at least. An anchor that occurs more often is compared in parts of about so many.
 TOGETHER = 20_000
-#: Contexts go back to their places in so many shares, one after the other, so that less lies on disk at a time.
+#: Contexts meet their contents and their places in so many shares, one after the other, so that less lies on disk at a time.
 SHARES = 2
 SPANS = "array<struct<start: int, stop: int>>"
 WINDOWS = "array<struct<start: int, content: binary>>"
@@ -194,8 +194,11 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
     # A part takes contexts by their digest; parts of different anchors may share a number, as their windows differ.
     parted = F.col("n") > TOGETHER
     part = F.xxhash64("anchor", F.pmod("digest", F.ceil(F.col("n") / TOGETHER)))
-    dealt = several.join(contents, "digest").dropDuplicates(["digest"]).select(
-        "digest", "first", "windows", "content", parted.alias("parted"), F.when(parted, part).otherwise(F.col("anchor")).alias("part"))
+    parts = ["digest", "first", "windows", "content", parted.alias("parted"), F.when(parted, part).otherwise(F.col("anchor")).alias("part")]
+    shares = [F.pmod("digest", F.lit(SHARES)) == share for share in range(SHARES)]
+    dealt = reduce(DataFrame.unionByName, [
+        stored(several.where(own).join(contents.where(own), "digest").dropDuplicates(["digest"]).select(*parts), "dealt-contexts")
+        for own in shares])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, "part"):
@@ -228,14 +231,13 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
     repeated = distinct.drop("anchor").join(inner, "digest", "left").where("first < last or inner is not null")
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") - 1 + units.window).alias("stop")))
 
-    def placed(share: int) -> DataFrame:
-        """The repeats of every ``SHARES``-th context, in all places that hold it."""
-        own = F.pmod("digest", F.lit(SHARES)) == share
+    def placed(own: Column) -> DataFrame:
+        """The repeats of one share of the contexts, in all places that hold them."""
         inner = F.when(F.col("id") > F.col("first"), whole).otherwise(F.col("inner")).alias("inner")
         held = places.where(own).select("digest", "id", "version", "start", "windows").join(repeated.where(own), "digest")
         return stored(held.select("id", "version", F.col("start").alias("at"), inner).select("id", "version", "at", F.inline("inner")), "repeats")
 
-    found = reduce(DataFrame.unionByName, map(placed, range(SHARES)))
+    found = reduce(DataFrame.unionByName, map(placed, shares))
     moved = F.struct((F.col("start") + F.col("at")).alias("start"), (F.col("stop") + F.col("at")).alias("stop"))
     spans = stored(found.groupBy("id", "version").agg(F.collect_list(moved).alias("spans")), "repeated-spans")
     return docs.join(spans, ["id", "version"], "left").select("id", "text", F.col("spans").cast(SPANS))
