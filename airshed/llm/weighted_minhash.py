@@ -7,7 +7,9 @@ draw the same one with the probability of their weighted Jaccard similarity.
 Draws are joined into bands; documents that agree in two bands form a group,
 and are compared by their exact similarity with one member of it: the most
 typical one at first, then others in the smaller groups that further bands
-give. So the work grows with the members of a group, not with their pairs.
+give. Most near copies are connected by then. Every two texts of a group that
+are still in different components are compared at last, so no similar pair is
+left out; pairs inside a component need no comparison.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 10, 3
 #: Bands that documents have to share to be grouped, in the first and in later rounds.
 SHARED_BANDS = (2, 3, 4)
+#: The weight of a text's shingles is kept in so many sums by hash; they bound how similar two texts can be.
+WEIGHT_SUMS = 64
 #: Words are counted in so many hashed classes, which bounds the table of weights.
 WORD_CLASSES = 1 << 18
 NOT_A_WORD = re.compile(r"[\W_]+")
@@ -125,8 +129,19 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return both / max(1e-9, float(a[1].sum()) + float(b[1].sum()) - both)
 
 
+def weight_sums(shingle: np.ndarray, weight: np.ndarray) -> bytes:
+    sums = np.bincount((shingle % np.uint64(WEIGHT_SUMS)).astype(np.int64), weights=weight, minlength=WEIGHT_SUMS)
+    return sums.astype(np.float32).tobytes()
+
+
+def similarity_bounds(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For rows of weight sums, what the weighted Jaccard similarity of the texts cannot exceed."""
+    both = np.minimum(a, b).sum(axis=1, dtype=np.float64)
+    return both / np.maximum(1e-9, a.sum(axis=1, dtype=np.float64) + b.sum(axis=1, dtype=np.float64) - both)
+
+
 def sketches(keyed: DataFrame, weights) -> DataFrame:
-    """``id``, ``key`` and the ``bands`` of each text, null for one without words."""
+    """``id``, ``key``, the ``bands`` and the weight ``sums`` of each text, null for one without words."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -135,13 +150,15 @@ def sketches(keyed: DataFrame, weights) -> DataFrame:
                 part = batch.iloc[begin:begin + 200]
                 words = [hashes.of(t) for t in part["text"]]
                 bands: list = [None] * len(part)
+                sums: list = [None] * len(part)
                 held = [i for i, w in enumerate(words) if len(w)]
                 if held:
-                    for i, sampled in zip(held, sampled_bands([shingles(words[i], weights.value) for i in held])):
-                        bands[i] = sampled
-                yield pd.DataFrame({"id": part["id"].to_numpy(), "key": part["key"].to_numpy(), "bands": bands})
+                    sets = [shingles(words[i], weights.value) for i in held]
+                    for i, weighted, sampled in zip(held, sets, sampled_bands(sets)):
+                        bands[i], sums[i] = sampled, weight_sums(*weighted)
+                yield pd.DataFrame({"id": part["id"].to_numpy(), "key": part["key"].to_numpy(), "bands": bands, "sums": sums})
 
-    return keyed.select("id", "key", "text").mapInPandas(sketch, "id long, key binary, bands array<long>")
+    return keyed.select("id", "key", "text").mapInPandas(sketch, "id long, key binary, bands array<long>, sums binary")
 
 
 def similarities(pairs: DataFrame, candidates: DataFrame, weights) -> DataFrame:
@@ -182,6 +199,31 @@ def open_groups(member: DataFrame, components: DataFrame) -> DataFrame:
     return stored(known.join(several.select("group"), "group", "left_semi"), "open-groups")
 
 
+def open_pairs(member: DataFrame, components: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    """Every two texts ``a``, ``b`` that share a group, are in different components and may be similar.
+
+    At least one of them is outside the group's largest component, so the join
+    starts from those texts alone. Their weight sums tell most dissimilar
+    pairs before any text is moved.
+    """
+
+    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[c]), dtype=np.float32).reshape(-1, WEIGHT_SUMS) for c in ("sums_a", "sums_b"))
+            yield batch.loc[similarity_bounds(a, b) >= similarity - 0.001, ["a", "b"]]  # sums are rounded
+
+    known = open_groups(member, components)
+    counted = known.groupBy("group", "component").agg(F.count("*").alias("n"))
+    largest = counted.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    known = known.join(largest, "group").join(sketched.select("key", "sums"), "key")
+    known = stored(known.select("group", "key", "component", "largest", "sums"), "open-members")
+    outside = known.where("component <> largest").select("group", *(F.col(c).alias(f"{c}_a") for c in ("key", "component", "sums")))
+    others = known.select("group", "largest", *(F.col(c).alias(f"{c}_b") for c in ("key", "component", "sums")))
+    pairs = outside.join(others, "group").where("component_a <> component_b and (component_b = largest or key_a < key_b)")
+    pairs = pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"), "sums_a", "sums_b")
+    return pairs.mapInPandas(possible, "a binary, b binary").distinct()
+
+
 def text_key(text: Column) -> Column:
     """What stands for a text: equal for equal texts alone."""
     return F.unhex(F.md5(text))
@@ -196,7 +238,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     partners: copies of one original are less like each other than like the
     original, and that is the member it finds. Texts of groups that stay
     unconnected are grouped again by more bands and compared with a member
-    chosen at random there, unless they are in its component.
+    chosen at random there, unless they are in its component. What is still
+    apart in the first groups after that is compared pair by pair.
 
     Rows that repeat an id are judged each by its own text. Texts without
     words, and rows with a null id, are like no other and kept.
@@ -204,10 +247,10 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     keyed = docs.select("id", text_key(F.col("text")).alias("key"), "text").where("id is not null")
     weights = docs.sparkSession.sparkContext.broadcast(word_weights(keyed))
     rows = stored(sketches(keyed, weights), "sketches")
-    sketched = rows.where("bands is not null").groupBy("key").agg(F.min("id").alias("id"), F.min_by("bands", "id").alias("bands"))
+    sketched = rows.where("bands is not null").groupBy("key").agg(F.min("id").alias("id"), F.min_by("bands", "id").alias("bands"), F.min_by("sums", "id").alias("sums"))
     sketched = stored(sketched, "distinct-texts")
 
-    member = groups(sketched, SHARED_BANDS[0])
+    grouped = member = groups(sketched, SHARED_BANDS[0])
     first = sketched.join(member.select("key").distinct(), "key", "left_semi").select("id", "key")
     candidates = stored(keyed.join(first, ["id", "key"], "left_semi").dropDuplicates(["key"]).select("key", "text"), "candidates")
     partners = member.groupBy("key").agg(F.sum("size").alias("partners"))
@@ -217,6 +260,10 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     similar = F.col("similarity") >= similarity
     components = connected_components(judged.where(similar).select("a", "b"))
 
+    def connected(found: DataFrame) -> DataFrame:
+        links = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        return connected_components(links.unionByName(found.where(similar).select("a", "b")))
+
     for shared in SHARED_BANDS[1:]:
         left = open_groups(member, components).select("key").distinct()
         member = groups(sketched.join(left, "key", "left_semi"), shared)
@@ -226,8 +273,11 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         pairs = pairs.select(F.col("key").alias("a"), F.col("chosen.key").alias("b")).distinct()
         found = stored(similarities(pairs.join(judged, ["a", "b"], "left_anti"), candidates, weights), "judged")
         judged = judged.unionByName(found)
-        links = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        components = connected_components(links.unionByName(found.where(similar).select("a", "b")))
+        components = connected(found)
+
+    compared = judged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = open_pairs(grouped, components, sketched, similarity).join(compared, ["a", "b"], "left_anti")
+    components = connected(stored(similarities(pairs, candidates, weights), "judged"))
 
     # A text without words is a component of its own in each row; others belong to that of their text.
     placed = rows.select("id", "key", F.col("bands").isNotNull().alias("_worded")).join(

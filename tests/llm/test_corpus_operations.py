@@ -190,6 +190,34 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     assert all(expected[i] == expected[c] for i, c in found.items())
 
 
+def test_near_copies_of_other_members_than_the_typical_one_are_found(spark):
+    # Texts share most of a long template and are not near copies for that; every second one has a near copy.
+    rng = random.Random(12)
+    template = prose(rng, 300).split()
+    made = []
+    for i in range(120):
+        own = [*template[:110], *prose(rng, 50).split(), *template[160:]]
+        made.append(" ".join(own))
+        if i % 2:
+            at = rng.randrange(160, 280)
+            made.append(" ".join([*own[:at], *prose(rng, 12).split(), *own[at + 12:]]))
+    frame = spark.createDataFrame(list(enumerate(made)), "id long, text string")
+    weights, hashes = weighted_minhash.word_weights(frame), weighted_minhash.WordHashes()
+    sets = [weighted_minhash.shingles(hashes.of(text), weights) for text in made]
+    sums = np.stack([np.frombuffer(weighted_minhash.weight_sums(*s), dtype=np.float32) for s in sets])
+    links = []
+    for a in range(len(made)):
+        bounds = weighted_minhash.similarity_bounds(sums[a:a + 1], sums[:a])
+        for b in range(a):
+            alike = weighted_minhash.weighted_jaccard(sets[a], sets[b])
+            assert alike <= bounds[b] + 0.001
+            if alike >= 0.8:
+                links.append((a, b))
+    found = {r["id"]: r["class_id"] for r in weighted_minhash.near_copies(frame).collect()}
+    assert len(links) >= 60 and len(set(found.values())) > 50
+    assert [(a, b) for a, b in links if found[a] != found[b]] == []
+
+
 def test_stages_judge_repeated_ids_by_their_text(spark):
     long = prose(random.Random(1), 100)
     rows = [(1, "same", 1), (2, "same", 2), (1, "unique", 3), (3, None, 4), (3, None, 5), (None, "same", 6), (5, long, 7), (6, long + " more", 8), (5, "other", 9)]
