@@ -30,10 +30,25 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
+def compact_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of every row, with a digest in place of all other texts.
+
+    Rows are equal here exactly if they are equal in ``df``, and telling them
+    apart takes a fraction of the memory. Each text goes into the digest with
+    its length, so that neither nulls nor shifted borders make rows alike.
+    Columns of other types stay as they are.
+    """
+    digested = [c for c, kind in df.dtypes if kind == "string" and c not in columns]
+    others = [c for c in df.columns if c not in digested and c not in columns]
+    marked = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in digested]
+    return df.select(*columns, *others, F.unhex(F.sha2(F.concat(F.lit(""), *marked), 256)).alias("_others"))
+
+
 def exact_duplicate_rows(df: DataFrame) -> DataFrame:
     """Distinct rows occurring at least twice (nulls equal to nulls), with their count."""
+    rows = compact_rows(df, [*STATISTIC_KEY, "UpdateTime"])
     return (
-        df.groupBy(*df.columns)
+        rows.groupBy(*rows.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("SamplingPointLocalId", "Pollutant", "AggregationType", "ReportingYear", "UpdateTime", "copies")

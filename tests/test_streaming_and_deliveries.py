@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 
@@ -158,3 +159,19 @@ def test_lines_without_a_header_end_in_quarantine(spark, workdir):
         sp.quarantine_headless_files(spark, f"{workdir}/staging", f"{workdir}/quarantine")
     rows = spark.read.parquet(f"{workdir}/quarantine").collect()
     assert [(r["file_name"], r["line_no"], r["reason"]) for r in rows] == [("b.csv", 2, "no_header")]
+
+
+def grouping_columns(df):
+    """The columns by which the first aggregation of a query groups whole rows."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return re.findall(r"Aggregate \[(.*?)\]", plan)[-1]
+
+
+def test_duplicate_rows_are_told_apart_by_a_digest_of_their_other_texts(spark):
+    columns = "SamplingPointLocalId string, Pollutant string, AggregationType string, ReportingYear string, UpdateTime timestamp, Unit string, Validity string, AQValue string"
+    key, time = ("p", "CO", "mean", "2019"), T0
+    others = [("ab", "c", "1"), ("a", "bc", "1"), (None, "", "1"), ("", None, "1"), (None, None, "1"), (None, None, "1"), ("1:a", None, "1"), ("a", "-", "1")]
+    df = spark.createDataFrame([(*key, time, *o) for o in others], columns)
+    found = dl.exact_duplicate_rows(df)
+    assert [r["copies"] for r in found.collect()] == [2]
+    assert "Validity" not in grouping_columns(found)
