@@ -81,7 +81,7 @@ def late_corrections(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     and a missing value is no different one.
     """
     k = key or STATISTIC_KEY
-    timed = df.where(F.col("UpdateTime").isNotNull()).dropDuplicates()
+    timed = compact_rows(df.where(F.col("UpdateTime").isNotNull()), [*k, "UpdateTime", "AQValue"]).dropDuplicates()
     valued = F.when(F.col("AQValue").isNotNull(), F.col("UpdateTime"))
     span = F.unix_micros(F.col("last_update")) - F.unix_micros(F.col("first_update"))
     return (

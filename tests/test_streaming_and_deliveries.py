@@ -175,3 +175,12 @@ def test_duplicate_rows_are_told_apart_by_a_digest_of_their_other_texts(spark):
     found = dl.exact_duplicate_rows(df)
     assert [r["copies"] for r in found.collect()] == [2]
     assert "Validity" not in grouping_columns(found)
+
+
+def test_late_corrections_count_distinct_rows_without_holding_them_whole(spark):
+    columns = "SamplingPointLocalId string, Pollutant string, AggregationType string, ReportingYear string, UpdateTime timestamp, Unit string, Validity string, AQValue string"
+    key, later = ("p", "CO", "mean", "2019"), T0 + dt.timedelta(days=3)
+    rows = [(*key, T0, "ab", "c", "1"), (*key, T0, "a", "bc", "1"), (*key, T0, "a", "bc", "1"), (*key, later, None, "", "2"), (*key, later, "", None, "2")]
+    found = dl.late_corrections(spark.createDataFrame(rows, columns))
+    assert [(r["deliveries"], r["days_late"]) for r in found.collect()] == [(4, 3)]
+    assert "Validity" not in grouping_columns(found)
