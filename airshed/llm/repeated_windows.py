@@ -147,14 +147,14 @@ def find_contexts(docs: DataFrame, units: Units) -> DataFrame:
     return docs.mapInPandas(contexts, "digest long, id long, version int, start int, windows int, anchor long, content binary")
 
 
-def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """The same rows, sorted by ``key`` already, in frames that never part the rows of one key."""
+def whole_groups(batches: Iterator[pd.DataFrame], key: str, least: int = TOGETHER) -> Iterator[pd.DataFrame]:
+    """The same rows, sorted by ``key`` already, in frames of ``least`` rows or more that never part the rows of one key."""
     rest = []
     for batch in batches:
         if len(batch):
             last = int(np.searchsorted(batch[key].to_numpy(), batch[key].iloc[-1]))
             whole = last > 0 or (rest and rest[-1][key].iloc[-1] != batch[key].iloc[0])
-            if whole and sum(map(len, rest)) + last >= TOGETHER:
+            if whole and sum(map(len, rest)) + last >= least:
                 yield pd.concat([*rest, batch.iloc[:last]], ignore_index=True)
                 rest, batch = [], batch.iloc[last:]
             rest.append(batch)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.components import connected_components
 from airshed.llm.corpus import documents, stored, texts
+from airshed.llm.repeated_windows import whole_groups
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -35,6 +36,8 @@ BANDS, ROWS = 10, 3
 SHARED_BANDS = (2, 3, 4)
 #: The weight of a text's shingles is kept in so many sums by hash; they bound how similar two texts can be.
 WEIGHT_SUMS = 64
+#: Texts outside a group's largest component, and members they are compared with, that meet in one task at most on average.
+TOGETHER = 1000
 #: Words are counted in so many hashed classes, which bounds the table of weights.
 WORD_CLASSES = 1 << 18
 NOT_A_WORD = re.compile(r"[\W_]+")
@@ -129,6 +132,16 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return both / max(1e-9, float(a[1].sum()) + float(b[1].sum()) - both)
 
 
+def similarities_to(one: tuple[np.ndarray, np.ndarray], others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The weighted Jaccard similarity of one text with each of several others."""
+    shingle, weight = (np.concatenate(parts) for parts in zip(*others))
+    starts = np.cumsum([0, *(len(s) for s, _ in others[:-1])])
+    at = np.minimum(np.searchsorted(one[0], shingle), len(one[0]) - 1)
+    shared = np.where(one[0][at] == shingle, np.minimum(one[1][at], weight), 0)
+    both = np.add.reduceat(shared, starts, dtype=np.float64)
+    return both / np.maximum(1e-9, one[1].sum(dtype=np.float64) + np.add.reduceat(weight, starts, dtype=np.float64) - both)
+
+
 def weight_sums(shingle: np.ndarray, weight: np.ndarray) -> bytes:
     sums = np.bincount((shingle % np.uint64(WEIGHT_SUMS)).astype(np.int64), weights=weight, minlength=WEIGHT_SUMS)
     return sums.astype(np.float32).tobytes()
@@ -180,13 +193,16 @@ def similarities(pairs: DataFrame, candidates: DataFrame, weights) -> DataFrame:
 
 
 def groups(sketched: DataFrame, shared: int) -> DataFrame:
-    """``group``, ``key`` and ``size`` of the groups of texts that agree in so many bands, without groups of one."""
+    """``group``, ``key`` and ``size`` of the groups of texts that agree in so many bands, without groups of one.
+
+    ``next`` is the place behind the last of these bands.
+    """
     member = sketched.select("key", "bands", F.lit(0).alias("next"), F.lit(0).cast("long").alias("group"))
     for _ in range(shared):  # one more band from those behind the last one chosen
         member = member.select("key", "bands", "next", "group", F.posexplode(F.slice("bands", F.col("next") + 1, F.lit(BANDS))).alias("skipped", "band"))
         place = F.col("next") + F.col("skipped") + 1
         member = member.select("key", "bands", place.alias("next"), F.xxhash64("group", place, "band").alias("group"))
-    member = member.select("key", "group")
+    member = member.select("key", "group", "next")
     sizes = member.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     return stored(member.join(sizes, "group"), "groups")
 
@@ -199,29 +215,90 @@ def open_groups(member: DataFrame, components: DataFrame) -> DataFrame:
     return stored(known.join(several.select("group"), "group", "left_semi"), "open-groups")
 
 
-def open_pairs(member: DataFrame, components: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
-    """Every two texts ``a``, ``b`` that share a group, are in different components and may be similar.
+def open_cells(member: DataFrame, components: DataFrame) -> DataFrame:
+    """Groups that are not all connected yet, dealt into ``cell``s of bounded size, in which their texts are compared.
 
-    At least one of them is outside the group's largest component, so the join
-    starts from those texts alone. Their weight sums tell most dissimilar
-    pairs before any text is moved.
+    Of two texts in different components at least one is ``outside`` the
+    group's largest component. A cell holds some of those texts and some of
+    all members, and every such pair of a group meets in one. A text that is
+    in the largest component is ``inside``.
     """
-
-    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c]), dtype=np.float32).reshape(-1, WEIGHT_SUMS) for c in ("sums_a", "sums_b"))
-            yield batch.loc[similarity_bounds(a, b) >= similarity - 0.001, ["a", "b"]]  # sums are rounded
-
     known = open_groups(member, components)
     counted = known.groupBy("group", "component").agg(F.count("*").alias("n"))
-    largest = counted.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
-    known = known.join(largest, "group").join(sketched.select("key", "sums"), "key")
-    known = stored(known.select("group", "key", "component", "largest", "sums"), "open-members")
-    outside = known.where("component <> largest").select("group", *(F.col(c).alias(f"{c}_a") for c in ("key", "component", "sums")))
-    others = known.select("group", "largest", *(F.col(c).alias(f"{c}_b") for c in ("key", "component", "sums")))
-    pairs = outside.join(others, "group").where("component_a <> component_b and (component_b = largest or key_a < key_b)")
-    pairs = pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"), "sums_a", "sums_b")
-    return pairs.mapInPandas(possible, "a binary, b binary").distinct()
+    largest = counted.groupBy("group").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), (F.sum("n") - F.max("n")).alias("others"))
+    known = known.join(largest, "group").withColumn("inside", F.col("component") == F.col("largest"))
+
+    def dealt(rows: DataFrame, outside: bool) -> DataFrame:
+        parts = {True: F.ceil(F.col("others") / TOGETHER), False: F.ceil(F.col("size") / TOGETHER)}
+        own, other = F.pmod(F.xxhash64("key"), parts[outside]), F.explode(F.sequence(F.lit(0).cast("long"), parts[not outside] - 1))
+        rows = rows.select("group", "next", "key", "component", "inside", F.lit(outside).alias("outside"), own.alias("own"), other.alias("other"))
+        return rows.withColumn("cell", F.xxhash64("group", *(("own", "other") if outside else ("other", "own")))).drop("group", "own", "other")
+
+    return dealt(known.where("not inside"), True).unionByName(dealt(known, False))
+
+
+def apart(frame: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text outside its group's largest component, with the members of its cell that it has to be compared with.
+
+    Both are places in ``frame``, which holds whole cells. Two texts outside
+    are compared once, in the order of their components.
+    """
+    cells, outside, inside = (frame[c].to_numpy() for c in ("cell", "outside", "inside"))
+    component = pd.factorize(frame["component"], sort=True)[0]
+    begins = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])).tolist()
+    for begin, end in zip(begins, [*begins[1:], len(frame)]):
+        members = begin + np.flatnonzero(~outside[begin:end])
+        for text in begin + np.flatnonzero(outside[begin:end]):
+            yield text, members[inside[members] | (component[members] > component[text])]
+
+
+def open_links(member: DataFrame, components: DataFrame, sketched: DataFrame, candidates: DataFrame, weights, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect all components with similar texts in a common group.
+
+    Every two texts that share a group and are in different components are
+    compared, in one of the groups they share. Bands and weight sums tell first
+    which texts have a partner that may be similar, and only those are moved.
+    Pairs never leave the task that compares them: what comes out are links
+    between components, fewer than there are texts.
+    """
+
+    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(batches, "cell", TOGETHER):
+            bands, place = np.stack(frame["bands"]), frame["next"].to_numpy()
+            sums = np.frombuffer(b"".join(frame["sums"]), dtype=np.float32).reshape(-1, WEIGHT_SUMS)
+            keep = np.zeros(len(frame), dtype=bool)
+            for text, others in apart(frame):
+                # Texts may share several groups; the one of the first bands they share compares them.
+                first = bands[others, :place[text]] == bands[text, :place[text]]
+                others = others[first.sum(axis=1) == SHARED_BANDS[0]]
+                others = others[similarity_bounds(sums[text:text + 1], sums[others]) >= similarity - 0.001]  # sums are rounded
+                keep[others] = True
+                keep[text] |= len(others) > 0
+            yield frame.loc[keep, ["cell", "key", "component", "inside", "outside"]]
+
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for frame in whole_groups(batches, "cell", TOGETHER):
+            sets = [shingles(hashes.of(text), weights.value) for text in frame["text"]]
+            component, names = pd.factorize(frame["component"])
+            joined, links = component.copy(), []
+            for text, others in apart(frame):
+                others = others[joined[others] != joined[text]]
+                if len(others):
+                    for other in others[similarities_to(sets[text], [sets[i] for i in others]) >= similarity]:
+                        if joined[other] != joined[text]:
+                            links.append((names[component[text]], names[component[other]]))
+                            joined[joined == joined[other]] = joined[text]
+            yield pd.DataFrame(links, columns=["a", "b"])
+
+    def by_cell(rows: DataFrame) -> DataFrame:
+        return rows.repartition(F.col("cell")).sortWithinPartitions("cell")
+
+    columns = "cell long, key binary, component binary, inside boolean, outside boolean"
+    cells = open_cells(member, components).join(sketched.select("key", "bands", "sums"), "key")
+    left = stored(by_cell(cells).mapInPandas(possible, columns), "open-texts")
+    return stored(by_cell(left.join(candidates, "key")).mapInPandas(connect, "a binary, b binary"), "open-links")
 
 
 def text_key(text: Column) -> Column:
@@ -262,7 +339,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     def connected(found: DataFrame) -> DataFrame:
         links = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        return connected_components(links.unionByName(found.where(similar).select("a", "b")))
+        return connected_components(links.unionByName(found))
 
     for shared in SHARED_BANDS[1:]:
         left = open_groups(member, components).select("key").distinct()
@@ -273,11 +350,9 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         pairs = pairs.select(F.col("key").alias("a"), F.col("chosen.key").alias("b")).distinct()
         found = stored(similarities(pairs.join(judged, ["a", "b"], "left_anti"), candidates, weights), "judged")
         judged = judged.unionByName(found)
-        components = connected(found)
+        components = connected(found.where(similar).select("a", "b"))
 
-    compared = judged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = open_pairs(grouped, components, sketched, similarity).join(compared, ["a", "b"], "left_anti")
-    components = connected(stored(similarities(pairs, candidates, weights), "judged"))
+    components = connected(open_links(grouped, components, sketched, candidates, weights, similarity))
 
     # A text without words is a component of its own in each row; others belong to that of their text.
     placed = rows.select("id", "key", F.col("bands").isNotNull().alias("_worded")).join(
