@@ -218,6 +218,27 @@ def test_near_copies_of_other_members_than_the_typical_one_are_found(spark):
     assert [(a, b) for a, b in links if found[a] != found[b]] == []
 
 
+def test_a_large_group_of_similar_texts_needs_no_row_for_each_pair(spark, monkeypatch):
+    # All texts share a template, which is not enough for near copies; every tenth has one that is like it alone.
+    rng = random.Random(21)
+    template = prose(rng, 300).split()
+    made = [[*template[:100], *prose(rng, 36).split(), *template[136:]] for _ in range(120)]
+    made += [[*text[:200], *prose(rng, 4).split(), *text[204:]] for text in made[::10]]
+    frame = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(made)], "id long, text string")
+    expected = {i: 10 * (i - 120) if i >= 120 else i for i in range(len(made))}
+    written = []
+
+    def counted(df, name, stored=weighted_minhash.stored):
+        table = stored(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(weighted_minhash, "stored", counted)
+    monkeypatch.setattr(weighted_minhash, "TOGETHER", 40)  # the group is compared in several parts
+    assert {r["id"]: r["class_id"] for r in weighted_minhash.near_copies(frame).collect()} == expected
+    assert written[-1] < len(made)
+
+
 def test_stages_judge_repeated_ids_by_their_text(spark):
     long = prose(random.Random(1), 100)
     rows = [(1, "same", 1), (2, "same", 2), (1, "unique", 3), (3, None, 4), (3, None, 5), (None, "same", 6), (5, long, 7), (6, long + " more", 8), (5, "other", 9)]
