@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.corpus import documents, texts
-from airshed.llm.repeated_windows import Context, Units, removed_units, repeated_spans
+from airshed.llm.repeated_windows import Context, Units, covered_units, repeated_spans
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 6
@@ -106,13 +106,15 @@ def without_repeated_words(docs: DataFrame) -> DataFrame:
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["id"], batch["text"], batch["spans"]):
+            for doc_id, text, starts, stops in zip(batch["id"], batch["text"], batch["starts"], batch["stops"]):
                 words = WORD.findall(text)
-                removed = removed_units(len(words), found)
+                removed = covered_units(len(words), starts, stops)
                 rows.append((doc_id, len(words), int(removed.sum()), " ".join([words[i] for i in np.flatnonzero(~removed)])))
             yield pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept"])
 
-    return repeated_spans(docs, WORDS, covered_windows).mapInPandas(remove, "id long, n_words long, n_removed long, kept string")
+    spans = repeated_spans(docs, WORDS, covered_windows)
+    found = spans.select("id", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
+    return found.mapInPandas(remove, "id long, n_words long, n_removed long, kept string")
 
 
 def repeated_word_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,25 +16,27 @@ parts meet, and compared again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.corpus import stored
-from airshed.llm.window_anchors import anchored_windows
+from airshed.llm.window_anchors import Anchors, anchored_windows, range_hashes
 
 #: Bits of the filter that remembers shared anchors. A fuller filter lets more
 #: of them through, which costs time and changes no result.
 FILTER_BITS = 28
-#: Shared anchors are found by 32 bits of a hash; the leading ones choose a range of hashes, which are judged together.
+#: Shared anchors are found by the leading bits of a hash: some choose a range of hashes, which are judged together,
+#: and 32 more tell them apart there, so that few meet by chance even in a large corpus.
 RANGE_BITS = 10
-RANGE_SIZE = 1 << (32 - RANGE_BITS)
+TEXT_BITS = 32 - RANGE_BITS
+#: Units of small texts that are searched for anchors together.
+SIDE_BY_SIDE = 32_000
 #: Contexts whose content a task remembers to have given.
 REMEMBERED = 200_000
 #: Contexts that are compared side by side, at least. An anchor that occurs more often is compared in parts of about so many.
@@ -67,39 +69,68 @@ class Context(NamedTuple):
     windows: int
 
 
+def anchored_texts(texts: Iterable[str], units: Units) -> Iterator[tuple[int, list, np.ndarray, Anchors]]:
+    """Groups of texts with their anchors: number of the first text, the parts of each, where each ends, and the anchors."""
+    number, parts, hashes, size = 0, [], [], 0
+    for text in texts:
+        if size >= SIDE_BY_SIDE:
+            ends = np.cumsum([len(h) for h in hashes])
+            yield number, parts, ends, anchored_windows(np.concatenate(hashes), units.window, units.gram, ends.tolist())
+            number, parts, hashes, size = number + len(parts), [], [], 0
+        cut, own = units.split(text)
+        parts.append(cut)
+        hashes.append(own)
+        size += len(own)
+    if parts:
+        ends = np.cumsum([len(h) for h in hashes])
+        yield number, parts, ends, anchored_windows(np.concatenate(hashes), units.window, units.gram, ends.tolist())
+
+
 def shared_sides(docs: DataFrame, units: Units) -> np.ndarray:
     """A bit set over the leading hash bits of all anchors that occur with the same text beside them in two documents.
 
     Hashes travel as packed numbers, a few bytes each. Whoever judges a range
-    of them needs memory for the range and not for the hashes in it.
+    of them keeps each different one at most twice.
     """
 
     def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(anchored_windows(units.split(t)[1], units.window, units.gram).sides() >> np.uint64(32)) for t in batch["text"]]
+            found = []
+            for number, _, ends, anchors in anchored_texts(batch["text"], units):
+                hashes, at = anchors.sides()
+                # The text's number in the low bits lets a text count once for each side.
+                owner = (number + np.searchsorted(ends, at, side="right")).astype(np.uint64)
+                found.append(hashes >> np.uint64(TEXT_BITS) << np.uint64(TEXT_BITS) | owner)
             if found:
-                all_found = np.sort(np.concatenate(found).astype(np.uint32))
-                ends = np.searchsorted(all_found, np.arange(1, 1 << RANGE_BITS) * RANGE_SIZE)
-                parts = [(i, part.tobytes()) for i, part in enumerate(np.split(all_found, ends)) if len(part)]
+                held = np.sort(np.concatenate(found))
+                held = held[np.append(True, held[1:] != held[:-1])[:len(held)]]
+                ends = np.searchsorted(held, np.arange(1, 1 << RANGE_BITS, dtype=np.uint64) << np.uint64(64 - RANGE_BITS))
+                packed = (held >> np.uint64(TEXT_BITS)).astype(np.uint32)
+                parts = [(i, part.tobytes()) for i, part in enumerate(np.split(packed, ends)) if len(part)]
                 yield pd.DataFrame(parts, columns=["range", "sides"])
 
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, once, twice = None, None, None
+        current, held, waiting, size = None, np.zeros(0, dtype=np.uint32), [], 0
+
+        def merged() -> np.ndarray:
+            every = np.sort(np.concatenate([held, *waiting]))
+            return every[np.append([True, True], every[2:] != every[:-2])[:len(every)]]
 
         def judged() -> pd.DataFrame:
-            bits = np.packbits(twice.reshape(-1, 1 << (32 - FILTER_BITS)).any(axis=1), bitorder="little")
-            return pd.DataFrame({"range": [current], "bits": [bits.tobytes()]})
+            every, bits = merged(), np.zeros(1 << (FILTER_BITS - RANGE_BITS), dtype=bool)
+            bits[every[1:][every[1:] == every[:-1]] >> np.uint32(32 - FILTER_BITS + RANGE_BITS)] = True
+            return pd.DataFrame({"range": [current], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
         for batch in batches:
             for number, packed in zip(batch["range"], batch["sides"]):
                 if number != current:
                     if current is not None:
                         yield judged()
-                    current, once, twice = number, np.zeros(RANGE_SIZE, dtype=bool), np.zeros(RANGE_SIZE, dtype=bool)
-                held = np.frombuffer(packed, dtype=np.uint32) & np.uint32(RANGE_SIZE - 1)
-                twice[held[1:][held[1:] == held[:-1]]] = True
-                twice[held[once[held]]] = True
-                once[held] = True
+                    current, held, waiting, size = number, held[:0], [], 0
+                waiting.append(np.frombuffer(packed, dtype=np.uint32))
+                size += len(waiting[-1])
+                if size > max(len(held), 1 << 20):
+                    held, waiting, size = merged(), [], 0
         if current is not None:
             yield judged()
 
@@ -126,30 +157,35 @@ def find_contexts(docs: DataFrame, units: Units) -> DataFrame:
             return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
 
         for batch in batches:
-            found, digests, contents, told = [], [], [], []
-            for doc_id, version, text in zip(batch["id"], batch["version"], batch["text"]):
-                parts, hashes = units.split(text)
-                anchors, first, last = anchored_windows(hashes, units.window, units.gram).shared(held)
-                found.append((np.full(len(first), doc_id), np.full(len(first), version), first, last - first + 1))
-                for anchor, a, b in zip(anchors.view(np.int64).tolist(), first.tolist(), last.tolist()):
-                    content = units.cut(parts, a, b + units.window)
-                    digest = xxhash.xxh3_64_intdigest(content) - (1 << 63)
-                    digests.append(digest)
-                    contents.append(None if digest in seen else content)
-                    told.append(None if digest in seen else anchor)
-                    seen.add(digest)
-            if digests:
-                columns = dict(zip(("id", "version", "start", "windows"), map(np.concatenate, zip(*found))))
-                yield pd.DataFrame({**columns, "anchor": pd.array(told, dtype="Int64"), "digest": digests, "content": contents})
+            texts, places = [], []
+            for number, parts, ends, found in anchored_texts(batch["text"], units):
+                anchors, first, last = found.shared(held)
+                owner = np.searchsorted(ends, first, side="right")
+                digests = range_hashes(found.grams, first, last, units.window, units.gram)
+                texts += parts
+                places.append((digests, anchors, number + owner, first - np.append(0, ends)[owner], last - first + 1))
+            if places:
+                digests, anchors, owner, start, windows = map(np.concatenate, zip(*places))
+                digests = digests.view(np.int64)
+                different, at = np.unique(digests, return_index=True)
+                new = at[[digest not in seen for digest in different.tolist()]]
+                seen.update(different.tolist())
+                contents, untold = np.full(len(digests), None), np.ones(len(digests), dtype=bool)
+                untold[new] = False
+                stop = start + windows - 1 + units.window
+                contents[new] = [units.cut(texts[i], a, b) for i, a, b in zip(owner[new].tolist(), start[new].tolist(), stop[new].tolist())]
+                yield pd.DataFrame({
+                    "digest": digests, "id": batch["id"].to_numpy()[owner], "version": batch["version"].to_numpy()[owner],
+                    "start": start, "windows": windows, "anchor": pd.arrays.IntegerArray(anchors.view(np.int64), untold), "content": contents})
             if len(seen) > REMEMBERED:
                 seen = set()
 
     return docs.mapInPandas(contexts, "digest long, id long, version int, start int, windows int, anchor long, content binary")
 
 
-def whole_groups(batches: Iterator[pd.DataFrame], key: str, least: int = TOGETHER) -> Iterator[pd.DataFrame]:
+def whole_groups(batches: Iterator[pd.DataFrame], key: str, least: int | None = None) -> Iterator[pd.DataFrame]:
     """The same rows, sorted by ``key`` already, in frames of ``least`` rows or more that never part the rows of one key."""
-    rest = []
+    least, rest = TOGETHER if least is None else least, []
     for batch in batches:
         if len(batch):
             last = int(np.searchsorted(batch[key].to_numpy(), batch[key].iloc[-1]))
@@ -245,8 +281,12 @@ def repeated_spans(docs: DataFrame, units: Units, covered: Callable[[list[list[C
 
 def removed_units(n: int, spans) -> np.ndarray:
     """Which of ``n`` units the spans cover."""
-    depth = np.zeros(n + 1, dtype=np.int32)
-    if spans is not None and len(spans):
-        np.add.at(depth, [s["start"] for s in spans], 1)
-        np.add.at(depth, [s["stop"] for s in spans], -1)
-    return np.cumsum(depth[:-1]) > 0
+    spans = [] if spans is None else spans
+    return covered_units(n, [s["start"] for s in spans], [s["stop"] for s in spans])
+
+
+def covered_units(n: int, starts, stops) -> np.ndarray:
+    """Which of ``n`` units lie in one of the ranges from ``starts`` to ``stops``; null where there are none."""
+    if starts is None or not len(starts):
+        return np.zeros(n, dtype=bool)
+    return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(stops, minlength=n + 1))[:-1] > 0

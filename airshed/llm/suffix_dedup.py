@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.corpus import documents, texts
-from airshed.llm.repeated_windows import Context, Units, removed_units, repeated_spans
+from airshed.llm.repeated_windows import Context, Units, covered_units, repeated_spans
+from airshed.llm.window_anchors import anchored_windows
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 24
+#: The contexts of an anchor that has more of them are cut at anchors of ``LONG_GRAM_BYTES`` before they are sorted.
+LARGE_GROUP = 100
+LONG_GRAM_BYTES = 32
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -119,32 +123,66 @@ def sorted_suffixes(symbols: np.ndarray, text: np.ndarray) -> np.ndarray:
     return order
 
 
+def pieces(groups: list[list[Context]], data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What to sort together: context, begin in ``data``, number of windows and number of the text of each piece.
+
+    Sorting takes a step for each group of suffixes, so one large text takes
+    far longer than many small ones. The contexts of a common phrase are
+    therefore cut at longer anchors; equal windows still meet in one text.
+    Pieces that would be alone there are left out.
+    """
+    sizes = np.array([len(g) for g in groups])
+    windows = np.array([c.windows for group in groups for c in group])
+    key = np.repeat(np.arange(len(groups), dtype=np.uint64), sizes)
+    large = np.repeat(sizes > LARGE_GROUP, sizes)
+    context, begin = np.flatnonzero(~large), begins[~large]
+    key, count = key[~large], windows[~large]
+    if large.any():
+        cut = np.flatnonzero(large)
+        lengths = windows[cut] + WINDOW_BYTES - 1
+        ends = np.cumsum(lengths)
+        anchors = anchored_windows(data[ranges(begins[cut], lengths)], WINDOW_BYTES, LONG_GRAM_BYTES, ends.tolist())
+        owner = np.searchsorted(ends, anchors.first, side="right")
+        context = np.append(context, cut[owner])
+        begin = np.append(begin, begins[cut[owner]] + anchors.first - (ends - lengths)[owner])
+        count = np.append(count, anchors.last - anchors.first + 1)
+        key = np.append(key, anchors.hashes)
+    _, text, members = np.unique(key, return_inverse=True, return_counts=True)
+    order = np.argsort(text, kind="stable")
+    order = order[members[text[order]] > 1]
+    return context[order], begin[order], count[order], text[order]
+
+
 def covered_windows(groups: list[list[Context]]) -> list[list[np.ndarray]]:
     """For each context, which of its 50-byte windows start in a context of the same group with a smaller ``first``."""
     contexts = [c for group in groups for c in group]
     if not contexts:
         return []
-    symbols = np.frombuffer(b"".join(c.content + b"\0" for c in contexts), dtype=np.uint8).astype(np.int16)
-    lengths = np.array([len(c.content) + 1 for c in contexts])
-    begins = np.cumsum(lengths) - lengths
-    symbols += 1
-    symbols[begins + lengths - 1] = 0
-    text = np.repeat(np.repeat(np.arange(len(groups)), [len(g) for g in groups]), lengths)
-    windows = np.array([c.windows for c in contexts])
-    starts_window = np.zeros(len(symbols), dtype=bool)
-    starts_window[ranges(begins, windows)] = True
-    order = sorted_suffixes(symbols, text)
-    order = order[starts_window[order]]
-    same = np.append(False, text[order[1:]] == text[order[:-1]])
-    for i in range(WINDOW_BYTES):
-        check = np.flatnonzero(same)
-        same[check] = symbols[order[check] + i] == symbols[order[check - 1] + i]
-    runs = np.flatnonzero(~same)
-    first = np.repeat(np.array([c.first for c in contexts]), lengths)
-    least = np.repeat(np.minimum.reduceat(first[order], runs), np.diff(np.append(runs, len(order))))
-    covered = np.zeros(len(symbols), dtype=bool)
-    covered[order] = least < first[order]
-    flat = iter([covered[b:b + w] for b, w in zip(begins.tolist(), windows.tolist())])
+    data = np.frombuffer(b"".join(c.content for c in contexts), dtype=np.uint8)
+    sizes = np.array([len(c.content) for c in contexts])
+    begins = np.cumsum(sizes) - sizes
+    covered = np.zeros(len(data), dtype=bool)
+    context, begin, windows, text = pieces(groups, data, begins)
+    if len(context):
+        lengths = windows + WINDOW_BYTES  # with a 0 at the end
+        at = np.cumsum(lengths) - lengths
+        source = ranges(begin, lengths)
+        symbols = data[np.minimum(source, len(data) - 1)].astype(np.int16) + 1
+        symbols[at + lengths - 1] = 0
+        starts_window = np.zeros(len(symbols), dtype=bool)
+        starts_window[ranges(at, windows)] = True
+        text = np.repeat(text, lengths)
+        order = sorted_suffixes(symbols, text)
+        order = order[starts_window[order]]
+        same = np.append(False, text[order[1:]] == text[order[:-1]])
+        for i in range(WINDOW_BYTES):
+            check = np.flatnonzero(same)
+            same[check] = symbols[order[check] + i] == symbols[order[check - 1] + i]
+        runs = np.flatnonzero(~same)
+        first = np.repeat(np.array([c.first for c in contexts])[context], lengths)[order]
+        least = np.repeat(np.minimum.reduceat(first, runs), np.diff(np.append(runs, len(order))))
+        covered[source[order]] = least < first
+    flat = iter([covered[b:b + c.windows] for b, c in zip(begins.tolist(), contexts)])
     return [[next(flat) for _ in group] for group in groups]
 
 
@@ -167,14 +205,16 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["id"], batch["text"], batch["spans"]):
+            for doc_id, text, starts, stops in zip(batch["id"], batch["text"], batch["starts"], batch["stops"]):
                 data, units = text_bytes(text)
-                removed = removed_units(len(units), found)
+                removed = covered_units(len(units), starts, stops)
                 runs = int(np.count_nonzero(removed[1:] & ~removed[:-1])) + int(removed[:1].sum())
                 rows.append((doc_id, len(data), int(removed.sum()), runs, units[~removed].tobytes()))
             yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return repeated_spans(docs, BYTES, covered_windows).mapInPandas(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    spans = repeated_spans(docs, BYTES, covered_windows)
+    found = spans.select("id", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
+    return found.mapInPandas(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ cost of comparing the windows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +55,7 @@ class Anchors(NamedTuple):
     ``right`` are hashes of the anchor with what lies on that side of it, where
     one of its windows holds as much; equal windows have one of them in common.
     ``leftmost`` and ``rightmost`` bound the windows that hold no such side.
+    ``grams`` are the hashes of all grams of the text.
     """
 
     hashes: np.ndarray
@@ -66,9 +67,12 @@ class Anchors(NamedTuple):
     has_right: np.ndarray
     rightmost: np.ndarray
     leftmost: np.ndarray
+    grams: np.ndarray
 
-    def sides(self) -> np.ndarray:
-        return np.concatenate([self.left[self.has_left], self.right[self.has_right]])
+    def sides(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all sides, and a position in the text of each."""
+        return (np.concatenate([self.left[self.has_left], self.right[self.has_right]]),
+                np.concatenate([self.first[self.has_left], self.first[self.has_right]]))
 
     def shared(self, held: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Anchors, first and last window starts, of those windows alone whose sides are ``held`` elsewhere too."""
@@ -79,11 +83,19 @@ class Anchors(NamedTuple):
         return self.hashes[some], first[some], last[some]
 
 
-def anchored_windows(units: np.ndarray, window: int, gram: int) -> Anchors:
-    if len(units) < window:
+def anchored_windows(units: np.ndarray, window: int, gram: int, ends: Sequence[int] = ()) -> Anchors:
+    """The anchors of all windows of a text, or of several that follow each other in ``units`` and end at ``ends``.
+
+    Small texts take much less time together than one by one.
+    """
+    inside = np.ones(max(len(units) - window + 1, 0), dtype=bool)
+    for end in ends:
+        inside[max(end - window + 1, 0):end] = False
+    starts = np.flatnonzero(inside)
+    if not len(starts):
         empty = np.zeros(0, dtype=np.int64)
         hashes, never = empty.astype(np.uint64), empty.astype(bool)
-        return Anchors(hashes, empty, empty, hashes, hashes, never, never, empty, empty)
+        return Anchors(hashes, empty, empty, hashes, hashes, never, never, empty, empty, hashes)
     hashes = gram_hashes(units, gram)
     span = window - gram + 1
     # The position in the low bits makes the leftmost of equal grams the lowest.
@@ -94,9 +106,9 @@ def anchored_windows(units: np.ndarray, window: int, gram: int) -> Anchors:
         size *= 2
     if size < span:
         lowest = np.minimum(lowest[:size - span], lowest[span - size:])
-    position = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.append(True, position[1:] != position[:-1]))
-    last, at = np.append(first[1:], len(position)) - 1, position[first]
+    position = (lowest[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    new = np.flatnonzero(np.append(True, position[1:] != position[:-1]))
+    first, last, at = starts[new], starts[np.append(new[1:], len(starts)) - 1], position[new]
 
     # Of a window's units beside its anchor, at least half lie on one side.
     beside = span // 2
@@ -105,4 +117,14 @@ def anchored_windows(units: np.ndarray, window: int, gram: int) -> Anchors:
     left = (hashes[np.maximum(at - beside, 0)] * PRIME) ^ own
     left, right = ((h ^ (h >> np.uint64(29))) * PRIME for h in (left, right))
     leftmost, rightmost = at - beside + 1, at + beside - span
-    return Anchors(own, first, last, left, right, first < leftmost, last > rightmost, rightmost, leftmost)
+    return Anchors(own, first, last, left, right, first < leftmost, last > rightmost, rightmost, leftmost, hashes)
+
+
+def range_hashes(grams: np.ndarray, first: np.ndarray, last: np.ndarray, window: int, gram: int) -> np.ndarray:
+    """Hashes of all that the windows from ``first`` to ``last`` of an anchor hold, made of grams that cover it."""
+    end = last + window - gram
+    total = (end - first).astype(np.uint64)
+    for offset in range(0, 2 * window - gram, gram):
+        total = (total ^ grams[np.minimum(first + offset, end)]) * PRIME
+        total ^= total >> np.uint64(32)
+    return total

@@ -112,6 +112,27 @@ def test_a_common_phrase_is_compared_in_bounded_parts(spark, monkeypatch, module
         assert (repeated_windows.removed_units(len(expected[row["id"]]), row["spans"]) == expected[row["id"]]).all()
 
 
+def test_contexts_of_a_common_phrase_are_sorted_as_small_texts(monkeypatch):
+    rng, method, largest = random.Random(4), suffix_dedup.sorted_suffixes, []
+    letters = lambda n: bytes(rng.choices(range(97, 123), k=n))
+    phrase, contexts = letters(24), []
+    for i in range(400):  # random letters around one phrase; every third context repeats what an earlier one has before it
+        left = contexts[rng.randrange(i)].content[:26] if i % 3 == 2 else letters(26)
+        contexts.append(repeated_windows.Context(left + phrase + letters(26), i, 27))
+
+    def measured(symbols, text):
+        largest.append(int(np.bincount(text).max()))
+        return method(symbols, text)
+
+    monkeypatch.setattr(suffix_dedup, "sorted_suffixes", measured)
+    found, seen = suffix_dedup.covered_windows([contexts])[0], set()
+    for context, windows in zip(contexts, found):
+        held = [context.content[i:i + 50] for i in range(27)]
+        assert windows.tolist() == [w in seen for w in held]
+        seen.update(held)
+    assert max(largest) < sum(len(c.content) for c in contexts) / 10
+
+
 def test_groups_are_never_parted(monkeypatch):
     monkeypatch.setattr(repeated_windows, "TOGETHER", 4)
     keys = pd.DataFrame({"key": np.repeat([1, 2, 3, 4, 5], [1, 6, 2, 2, 7])})
