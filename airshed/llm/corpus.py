@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed.session import scratch_path
 
@@ -42,5 +45,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows of plain values as a constant of the query.
+
+    ``createDataFrame`` would have every executor start further Python
+    processes to read such rows, and these stay in memory for a while.
+    """
+    named = [dict(zip(StructType.fromDDL(schema).names, row, strict=True)) for row in rows]
+    constant = F.from_json(F.lit(json.dumps(named)), f"array<struct<{schema}>>")
+    return spark.range(1).select(F.inline(constant))
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")

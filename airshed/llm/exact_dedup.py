@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.llm.corpus import documents, stored, texts
+from airshed.llm.corpus import documents, small_table, stored, texts
 from airshed.session import scratch_path
 
 FINGERPRINTS = "id long, digest string, location string"
@@ -76,7 +76,7 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     arrived, target, checkpoint = (scratch_path(spark, name) for name in ("fingerprints", "seen", "seen-state"))
     marked = docs.withColumn("digest", digest(F.col("text")))
     marked.select("id", "digest", F.input_file_name().alias("location")).write.parquet(arrived)
-    spark.createDataFrame([], SEEN).write.parquet(f"{target}/batch=none")
+    small_table(spark, [], SEEN).write.parquet(f"{target}/batch=none")
     start_seen_stream(spark.readStream.schema(FINGERPRINTS).parquet(arrived), target, checkpoint).awaitTermination()
 
     seen = stored(read_seen(spark, target), "groups")

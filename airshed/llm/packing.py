@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.corpus import documents, stored, texts
+from airshed.llm.corpus import documents, small_table, stored, texts
 from airshed.llm.word_encoding import share_encoder, tokenizer_json, worker_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -163,7 +163,7 @@ def _pack_units(pieces: DataFrame, size: int, step: int) -> DataFrame:
                 ranges.append((int(sizes[i]), int(ranked[i]), int(ranked[i]) + each * n, each, sequences))
                 ranked[i] += each * n
             sequences += n
-    uses = spark.createDataFrame(ranges, "size long, first_rank long, end_rank long, each long, first_sequence long")
+    uses = small_table(spark, ranges, "size long, first_rank long, end_rank long, each long, first_sequence long")
 
     # A size may hold most pieces, so its ranks are counted in groups and then shifted by the groups before.
     grouped = sized.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))

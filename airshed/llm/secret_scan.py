@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm.corpus import documents, stored, texts
+from airshed.llm.corpus import documents, small_table, stored, texts
 
 #: Matches of a text whose spans are listed one by one.
 LISTED_TOGETHER = 256
@@ -93,7 +93,7 @@ def candidate_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
         (f"{rule.kind}:{i}", rule.kind, trigram, len(clause))
         for rule in rules for i, clause in enumerate(trigram_query(rule.pattern)) for trigram in sorted(clause)
     ]
-    asked = docs.sparkSession.createDataFrame(clauses, "clause string, kind string, trigram string, needed int")
+    asked = small_table(docs.sparkSession, clauses, "clause string, kind string, trigram string, needed int")
     postings = stored(trigram_postings(docs, sorted({c[2] for c in clauses})), "trigram-postings")
     held = postings.join(F.broadcast(asked), "trigram").groupBy("id", "clause", "kind", "needed")
     # Counted distinctly, as rows may repeat an id.

@@ -44,7 +44,8 @@ def _word_weights(length: int) -> np.ndarray:
 WORD_WEIGHTS = np.array([_word_weights(n) for n in range(PART + 1)], dtype=np.float32)
 LETTERS = re.compile(r"[^\W\d_]+")
 SPELLED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_][^\w\n]{1,3}){3,}[^\W\d_](?!\w)")
-REMEMBERED = 500_000
+#: Words whose margins are kept in memory, by each task that scores texts and while a machine is trained.
+REMEMBERED, REMEMBERED_IN_TRAINING = 100_000, 500_000
 
 
 class Machine(NamedTuple):
@@ -140,7 +141,7 @@ def train(labelled: pd.DataFrame, landmarks: int = LANDMARKS) -> Machine:
         weights = np.zeros(CODES, dtype=np.float32)
         for share, c, v in zip(to_features @ w[:-1], *triples(chosen)):
             np.add.at(weights, c, share * v)
-        scores = Scorer(Machine(weights, 1.0, 0.0, 0.0))
+        scores = Scorer(Machine(weights, 1.0, 0.0, 0.0), REMEMBERED_IN_TRAINING)
         worst = [max(bag, key=scores.margin, default="") for bag in bags if not scores.learn(bag)]
         found = {word for word, t in zip(worst, toxic) if t and word not in in_clean and scores.margin(word) > -w[-1]}
         bad = list(dict.fromkeys([*bad, *sorted(found)]))
@@ -160,13 +161,13 @@ def train(labelled: pd.DataFrame, landmarks: int = LANDMARKS) -> Machine:
 class Scorer:
     """Applies a machine, remembering the margins of words between texts."""
 
-    def __init__(self, machine: Machine):
-        self.machine = machine
+    def __init__(self, machine: Machine, remembered: int = REMEMBERED):
+        self.machine, self.remembered = machine, remembered
         self.margins: dict[str, float] = {}
 
     def learn(self, words) -> None:
         new = [w for w in words if w not in self.margins]
-        if len(self.margins) + len(new) > REMEMBERED:
+        if len(self.margins) + len(new) > self.remembered:
             self.margins = {}
             new = list(words)
         pieces = [(w, p) for w in new for p in parts(w)]

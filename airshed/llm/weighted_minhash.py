@@ -40,6 +40,8 @@ WEIGHT_SUMS = 64
 TOGETHER = 1000
 #: Words are counted in so many hashed classes, which bounds the table of weights.
 WORD_CLASSES = 1 << 18
+#: Words whose hashes each task keeps in memory.
+REMEMBERED = 100_000
 NOT_A_WORD = re.compile(r"[\W_]+")
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 DRAWS = 1 << 16
@@ -53,7 +55,7 @@ class WordHashes(dict):
     """Hashes of words as written, equal for words that differ in case or punctuation; 0 for punctuation alone."""
 
     def __missing__(self, written: str) -> int:
-        if len(self) > 500_000:
+        if len(self) >= REMEMBERED:
             self.clear()
         word = NOT_A_WORD.sub("", written.lower())
         self[written] = value = xxhash.xxh3_64_intdigest(word) | 1 if word else 0

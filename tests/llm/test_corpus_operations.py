@@ -17,7 +17,7 @@ from airshed.llm import (
     weighted_minhash, word_encoding,
 )
 from airshed.llm.components import connected_components
-from airshed.llm.corpus import texts
+from airshed.llm.corpus import small_table, texts
 
 SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "sta", "ver", "zo", "pé", "ü"]
 
@@ -401,3 +401,26 @@ def test_spans_of_many_secrets(spark):
     for row in found:
         matches = [m for m in re.finditer("AKIA[A-Z0-9]+", made[row["id"]]) if len(m.group()) >= 20]
         assert [(s["start"], s["stop"]) for s in row["spans"] or []] == [m.span() for m in matches]
+
+
+def test_small_tables_need_no_python(spark):
+    rows = [(1, 'quoted "é"', None), (None, "", 2.5)]
+    schema = "id long, name string, share double"
+    made = small_table(spark, rows, schema)
+    assert made.dtypes == spark.createDataFrame([], schema).dtypes and [tuple(r) for r in made.collect()] == rows
+    assert small_table(spark, [], schema).count() == 0
+    candidates = secret_scan.candidate_rules(spark.range(3).select("id", F.lit("").alias("text")), secret_scan.RULES[:1])
+    # Rows that Python has to read for Spark are shown as an existing RDD.
+    assert "ExistingRDD" not in candidates._jdf.queryExecution().toString()
+
+
+def test_word_memory_is_bounded():
+    words = [f"w{i}" for i in range(250_000)]
+    hashes = weighted_minhash.WordHashes()
+    scorer = toxicity.Scorer(toxicity.Machine(np.zeros(toxicity.CODES, dtype=np.float32), 1.0, 0.0, 0.0))
+    expected = weighted_minhash.WordHashes().of(" ".join(words[:1000]))
+    for begin in range(0, len(words), 1000):
+        part = " ".join(words[begin:begin + 1000])
+        assert len(hashes.of(part)) == 1000 and scorer.score(part) == 0.5
+        assert max(len(hashes), len(scorer.margins)) <= 100_000
+    assert (hashes.of(" ".join(words[:1000])) == expected).all()
