merge_deliveries_stream: read an arriving batch once

Symptom: Loading statistics into a new current table read the batch three times and shuffled the statistic keys twice.
Evidence: Over 0.10 GB (2.33 million rows): 11.47 million rows read, 415 MB shuffled, 937 CPU seconds a GB, 268 MB in the largest task.
Fix: The merge ranks the rows of a statistic instead of joining them with its latest time, and looks for touched buckets only if the table exists; a batch for an existing table is still read twice, where it was three times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1185 -> 1002 s, shuffle 4.14 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.05 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 570 -> 604 MB; at 6 GB of input CPU 6088 -> 3819 s, shuffle 24.90 -> 16.56 GB, spill 0.00 -> 0.00 GB, read 29.43 -> 18.46 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 1023 -> 839 MB; with hot keys, at 1 GB of input CPU 1136 -> 792 s, shuffle 3.80 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.72 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -5,14 +5,15 @@ and reporting year. Deliveries repeat rows verbatim and re-deliver corrected
 statistics later with a newer ``UpdateTime``; nothing marks which delivery is
 current, so the latest one wins.
 
-All steps are aggregations with map-side combining, or joins on the
-statistic key that read a statistic's rows one by one, however many it has;
-no step holds them together in memory, as a window would.
+Most steps are aggregations with map-side combining, or joins on the
+statistic key that read a statistic's rows one by one, however many it has.
+The one window, of a snapshot in one pass, holds only the rows that share
+their statistic's latest time; older ones are dropped before they reach it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STATISTIC_KEY = ["SamplingPointLocalId", "Pollutant", "AggregationType", "ReportingYear"]
@@ -55,7 +56,8 @@ def exact_duplicate_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_delivery_snapshot(df: DataFrame, columns: list[str] | None = None, key: list[str] | None = None) -> DataFrame:
+def latest_delivery_snapshot(df: DataFrame, columns: list[str] | None = None, key: list[str] | None = None,
+                             one_pass: bool = False) -> DataFrame:
     """One current row per statistic: the rows with its greatest ``UpdateTime``.
 
     Rows are reduced to ``columns`` (by default :data:`SNAPSHOT_COLUMNS`)
@@ -66,9 +68,19 @@ def latest_delivery_snapshot(df: DataFrame, columns: list[str] | None = None, ke
 
     The time is no join key, so one shuffle of the rows by statistic serves
     the join, the removal of repeats and a table clustered by statistic.
+
+    The join reads ``df`` twice, but lets later filters reach the rows before
+    they are shuffled. ``one_pass`` ranks the rows instead and reads ``df``
+    once, which is cheaper when the whole snapshot is kept.
     """
     k = key or STATISTIC_KEY
     rows = df.select(*(columns or SNAPSHOT_COLUMNS))
+    if one_pass:
+        for c in k:
+            rows = rows.where(F.col(c).isNotNull())
+        rank = F.rank().over(Window.partitionBy(*k).orderBy(F.col("UpdateTime").desc_nulls_last()))
+        # Shuffled first, the rows are sorted once; else each map task would sort its rows as well.
+        return rows.repartition(*k).withColumn("_rank", rank).where("_rank = 1").drop("_rank").dropDuplicates()
     latest = rows.groupBy(*k).agg(F.max("UpdateTime").alias("_latest"))
     is_latest = latest["_latest"].isNull() | (rows["UpdateTime"] >= latest["_latest"])
     return rows.join(latest, [*[rows[c] == latest[c] for c in k], is_latest], "left_semi").dropDuplicates()

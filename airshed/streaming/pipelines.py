@@ -104,23 +104,24 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str, epoch
     are told apart by ``query_id`` and ``epoch_id``, as a stream with a new
     checkpoint counts from 0 again.
     """
-    number = F.pmod(F.xxhash64(*STATISTIC_KEY), F.lit(buckets))
-    keyed = batch.select(*SNAPSHOT_COLUMNS).withColumn("_bucket", F.concat(number, F.lit(f"-of-{buckets}")))
-    touched = [r["_bucket"] for r in keyed.select("_bucket").distinct().collect()]
-    if not touched:
+    bucket = F.concat(F.pmod(F.xxhash64(*STATISTIC_KEY), F.lit(buckets)), F.lit(f"-of-{buckets}")).alias("_bucket")
+    combined = arrived = batch.select(*SNAPSHOT_COLUMNS)
+    if table_exists(spark, target):
+        touched = [r["_bucket"] for r in arrived.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        current = spark.read.parquet(target)
+        stored = current.select("_bucket").first()
+        if stored is not None and not str(stored["_bucket"]).endswith(f"-of-{buckets}"):
+            raise ValueError(f"{target} is not split into {buckets} buckets: it has a partition {stored['_bucket']}")
+        combined = current.where(F.col("_bucket").isin(touched)).select(*SNAPSHOT_COLUMNS).unionByName(arrived)
+    elif arrived.isEmpty():
         return
-    exists = table_exists(spark, target)
-    stored = spark.read.parquet(target).select("_bucket").first() if exists else None
-    if stored is not None and not str(stored["_bucket"]).endswith(f"-of-{buckets}"):
-        raise ValueError(f"{target} is not split into {buckets} buckets: it has a partition {stored['_bucket']}")
     staging = f"{target.rstrip('/')}.staging/query={query_id}/epoch={epoch_id}"
     # A batch that stopped while replacing buckets left the merged rows complete in staging, and perhaps only there.
     if not write_finished(spark, staging):
-        combined = keyed
-        if exists:
-            current = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
-            combined = current.unionByName(keyed)
-        latest_delivery_snapshot(combined, columns=[*SNAPSHOT_COLUMNS, "_bucket"]).write.mode("overwrite").parquet(staging)
+        merged = latest_delivery_snapshot(combined, one_pass=True)
+        merged.select("*", bucket).write.mode("overwrite").parquet(staging)
     (
         spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket").parquet(target)

@@ -49,6 +49,19 @@ def test_latest_snapshot_rules_and_idempotence(spark):
     assert _values(dl.latest_delivery_snapshot(snap)) == _values(snap)
 
 
+def test_snapshot_in_one_pass_equals_the_snapshot_by_join(spark):
+    keyless = [dict(raw_row(1, 11, SamplingPointLocalId=None), UpdateTime=T0), dict(raw_row(1, 11, Pollutant=None), UpdateTime=None)]
+    odd = [dict(raw_row(v, 14, SamplingPointLocalId="D", Validity=None), UpdateTime=t) for v, t in ((None, T0), (None, T0), ("", T0), (3, None))]
+    raw = deliveries(spark).unionByName(stats_frame(spark, keyless + odd))
+    found = dl.latest_delivery_snapshot(raw, one_pass=True)
+    assert sorted(map(str, found.collect())) == sorted(map(str, dl.latest_delivery_snapshot(raw).collect()))
+    assert found.count() == 7
+    assert dl.latest_delivery_snapshot(raw.limit(0), one_pass=True).isEmpty()
+    # Rows of older deliveries must not pile up in the window.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Join" not in plan
+
+
 def test_duplicates_and_late_corrections(spark):
     dup = dl.exact_duplicate_rows(deliveries(spark)).collect()
     assert [(r["SamplingPointLocalId"], r["copies"]) for r in dup] == [("A", 2)]
@@ -114,6 +127,26 @@ def test_merge_after_a_stop_between_removing_and_replacing_a_bucket(spark, workd
         sp.merge_into_current(spark, raw, target, 1, buckets=2)
 
 
+def test_merge_reads_a_batch_once_for_a_new_table_and_twice_for_a_stored_one(spark, workdir):
+    raw = deliveries(spark)
+    rows, read = raw.collect() * 8, spark.sparkContext.accumulator(0)
+
+    def counted(part):
+        for row in part:
+            read.add(1)
+            yield row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8).mapPartitions(counted), raw.schema)
+    for epoch, times in enumerate([1, 2]):
+        before = read.value
+        sp.merge_into_current(spark, batch, f"{workdir}/cur", epoch, buckets=4)
+        # Asking whether a batch has rows reads its first partition.
+        assert read.value - before <= times * len(rows) + len(rows) // 8
+        assert _values(sp.read_current(spark, f"{workdir}/cur")) == _values(dl.latest_delivery_snapshot(raw))
+    sp.merge_into_current(spark, batch.limit(0), f"{workdir}/none", 0)
+    assert not os.path.exists(f"{workdir}/none")
+
+
 def test_merge_with_a_new_checkpoint_on_an_existing_table(spark, workdir):
     raw = deliveries(spark)
     later = stats_frame(spark, [dict(raw_row(3, 11, SamplingPointLocalId="A"), UpdateTime=T0 + dt.timedelta(days=500)),
