@@ -90,7 +90,8 @@ def late_corrections(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Statistics re-delivered with a different value, and how many days later.
 
     Different values that all came at one and the same time are no correction,
-    and a missing value is no different one.
+    and a missing value is no different one. Values differ if the least and the
+    greatest text do; counting distinct ones would shuffle all rows once more.
     """
     k = key or STATISTIC_KEY
     timed = compact_rows(df.where(F.col("UpdateTime").isNotNull()), [*k, "UpdateTime", "AQValue"]).dropDuplicates()
@@ -99,12 +100,12 @@ def late_corrections(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     return (
         timed.groupBy(*k)
         .agg(
-            F.count_distinct("AQValue").alias("_values"),
+            (F.min("AQValue") < F.max("AQValue")).alias("_differ"),
             (F.min(valued) < F.max(valued)).alias("_apart"),
             F.count(F.lit(1)).alias("deliveries"),
             F.min("UpdateTime").alias("first_update"),
             F.max("UpdateTime").alias("last_update"),
         )
-        .where((F.col("_values") >= 2) & F.col("_apart"))
+        .where(F.col("_differ") & F.col("_apart"))
         .select(*k, "deliveries", "first_update", "last_update", F.floor(span / F.lit(86_400_000_000)).alias("days_late"))
     )

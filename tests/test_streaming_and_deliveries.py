@@ -217,3 +217,24 @@ def test_late_corrections_count_distinct_rows_without_holding_them_whole(spark):
     found = dl.late_corrections(spark.createDataFrame(rows, columns))
     assert [(r["deliveries"], r["days_late"]) for r in found.collect()] == [(4, 3)]
     assert "Validity" not in grouping_columns(found)
+
+
+def test_late_corrections_shuffle_twice_and_take_missing_values_for_no_correction(spark):
+    later = T0 + dt.timedelta(hours=30)
+    given = {
+        "same": [("1", T0), ("1", later)],
+        "missing": [(None, T0), ("1", later)],
+        "none": [(None, T0), (None, later)],
+        "empty": [("", T0), ("1", later)],
+        "zeros": [("1.0", later), ("1", T0), (None, None)],
+        "timeless": [("1", None), ("2", T0)],
+        "at once": [(None, T0), ("1", later), ("2", later)],
+        None: [("1", T0), ("2", later)],
+    }
+    rows = [dict(raw_row(v, 11, SamplingPointLocalId=p, AQValue=v), UpdateTime=t) for p, vs in given.items() for v, t in vs]
+    found = dl.late_corrections(stats_frame(spark, rows))
+    got = {r["SamplingPointLocalId"]: (r["deliveries"], r["days_late"]) for r in found.collect()}
+    assert got == {"empty": (2, 1), "zeros": (2, 1), None: (2, 1)}
+    assert dl.late_corrections(stats_frame(spark, [])).isEmpty()
+    plan = dl.late_corrections(stats_frame(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
