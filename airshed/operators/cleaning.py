stream_clean_measurements: cache only the columns that cleaning uses

Symptom: Cleaning an arriving batch spent most of its time on the cached copy from which clean and rejected rows are written.
Evidence: The copy held all 20 columns, of which 11 are used; over 0.10 GB the query took 462 CPU seconds a GB.
Fix: The batch is reduced to the columns used before it is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 567 -> 499 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.81 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3124 -> 2115 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.80 -> 16.80 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 589 -> 522 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.79 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,6 +27,17 @@ CARBON_MONOXIDE = "Carbon monoxide (air)"
 MIN_COVERAGE = 90.0
 
 CLEAN_COLUMNS = ["x", "y", "CountryOrTerritory", "ReportingYear", "Pollutant", "AQValue"]
+REJECTED_COLUMNS = [
+    "CountryOrTerritory",
+    "ReportingYear",
+    "SamplingPointLocalId",
+    "Pollutant",
+    "AggregationType",
+    "DataCoverage",
+    "AQValue",
+]
+# All that clean readings and rejected rows are made of.
+RAW_COLUMNS = [*REJECTED_COLUMNS, "Validity", "Verification", "SamplingPoint_Longitude", "SamplingPoint_Latitude"]
 
 def coverage_ok(min_coverage: float = MIN_COVERAGE) -> Column:
     cov = parse_decimal("DataCoverage")
@@ -168,17 +179,8 @@ def rejected_measurements(
     columns: list[str] | None = None,
 ) -> DataFrame:
     """Rows that cleaning drops, with the first rule each one fails as ``reason``."""
-    keep = columns or [
-        "CountryOrTerritory",
-        "ReportingYear",
-        "SamplingPointLocalId",
-        "Pollutant",
-        "AggregationType",
-        "DataCoverage",
-        "AQValue",
-    ]
     reason = rejection_reason(pollutant, min_coverage)
-    return df.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return df.select(*(columns or REJECTED_COLUMNS), reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def cleaning_summary(

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.jobs.tables import LINE_KEY
 from airshed.operators import delivered
-from airshed.operators.cleaning import clean_measurements, for_year, rejected_measurements
+from airshed.operators.cleaning import RAW_COLUMNS, clean_measurements, for_year, rejected_measurements
 from airshed.operators.containment import RegionIndex, containment_join
 from airshed.operators.deliveries import SNAPSHOT_COLUMNS, STATISTIC_KEY, latest_delivery_snapshot
 from airshed.sources.sinks import append_new, table_exists, write_finished
@@ -40,15 +40,15 @@ def write_cleaned_batch(batch: DataFrame, epoch_id: int, target: str, quarantine
     """Write one batch's clean readings and rejected rows into folders of that batch.
 
     A replayed batch overwrites its own folders, so each row lands exactly
-    once. The batch is cached while both outputs are written, so the source
-    files are read once.
+    once. The columns used are cached while both outputs are written, so the
+    source files are read once.
     """
-    batch.persist()
+    raw = batch.select(*RAW_COLUMNS).persist()
     try:
-        clean_measurements(batch).write.mode("overwrite").parquet(f"{target}/batch={epoch_id}")
-        rejected_measurements(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={epoch_id}")
+        clean_measurements(raw).write.mode("overwrite").parquet(f"{target}/batch={epoch_id}")
+        rejected_measurements(raw).write.mode("overwrite").parquet(f"{quarantine}/batch={epoch_id}")
     finally:
-        batch.unpersist()
+        raw.unpersist()
 
 
 def start_clean_stream(raw: DataFrame, target: str, quarantine: str, checkpoint: str,

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from airshed.operators import deliveries as dl
-from airshed.operators.cleaning import clean_measurements
+from airshed.operators.cleaning import clean_measurements, rejected_measurements
 from airshed.operators.containment import build_region_index
 from airshed.streaming import pipelines as sp
 from tests.helpers import RAW_COLUMNS, raw_row, square
@@ -85,6 +85,38 @@ def _stream(spark, path, schema):
     return sp.stream_files(spark, f"{path}/*", schema, base_path=path, max_files_per_trigger=1)
 
 
+def counted_frame(spark, rows, schema):
+    """The rows in eight partitions, and a count of the rows read from them so far."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(part):
+        for row in part:
+            read.add(1)
+            yield row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 8).mapPartitions(counted), schema), read
+
+
+def test_cleaned_batch_is_read_once_and_only_its_used_columns_are_cached(spark, workdir, monkeypatch):
+    odd = [dict(raw_row(v, 12, **o), UpdateTime=None) for v, o in ((None, {}), (2, {"Validity": None}), (3, {"Pollutant": None}), (4, {"CountryOrTerritory": None}))]
+    raw = deliveries(spark).unionByName(stats_frame(spark, odd))
+    rows, cached = raw.collect(), []
+    batch, read = counted_frame(spark, rows, raw.schema)
+
+    def watched(df):
+        cached.append((df.storageLevel.useMemory, "UpdateTime" in df.columns))
+        return rejected_measurements(df)
+
+    monkeypatch.setattr(sp, "rejected_measurements", watched)
+    for _ in range(2):
+        sp.write_cleaned_batch(batch, 0, f"{workdir}/clean", f"{workdir}/rejected")
+    assert read.value == 2 * len(rows)
+    assert cached == [(True, False)] * 2
+    for name, want in (("clean", clean_measurements(raw)), ("rejected", rejected_measurements(raw))):
+        got = spark.read.parquet(f"{workdir}/{name}").select(*want.columns)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_clean_stream_survives_restart(spark, workdir):
     raw = stats_frame(spark, [dict(raw_row(v, 11 + (i % 3)), UpdateTime=T0) for i, v in enumerate(
         [1, 2, 2, "x", -1, 3, 4, 5, 6, 7, 8, 9])])
@@ -129,14 +161,8 @@ def test_merge_after_a_stop_between_removing_and_replacing_a_bucket(spark, workd
 
 def test_merge_reads_a_batch_once_for_a_new_table_and_twice_for_a_stored_one(spark, workdir):
     raw = deliveries(spark)
-    rows, read = raw.collect() * 8, spark.sparkContext.accumulator(0)
-
-    def counted(part):
-        for row in part:
-            read.add(1)
-            yield row
-
-    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8).mapPartitions(counted), raw.schema)
+    rows = raw.collect() * 8
+    batch, read = counted_frame(spark, rows, raw.schema)
     for epoch, times in enumerate([1, 2]):
         before = read.value
         sp.merge_into_current(spark, batch, f"{workdir}/cur", epoch, buckets=4)
